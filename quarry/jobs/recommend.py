@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quarry.jobs._io import run_folder, write_table
 from quarry.operators import factorize, recommend
-from quarry.sources import read_table
+from quarry.session import input_fingerprint, work_dir
+from quarry.sources import read_table, table_path
 
 RANK, ITERATIONS, REG = 10, 10, 0.01
 
@@ -61,7 +62,14 @@ def als_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.rmse(users, items, _split(spark, tables_dir, "validation"))
 
 
-def _search(spark, tables_dir, run_dir):
+def tuning_search(spark: SparkSession, tables_dir: str, run_dir: str | None = None):
+    """Run (or resume) the grid search.  Without ``run_dir`` the folder is named
+    after a fingerprint of the ratings input, so the jobs that need the search
+    (grid, sweep, hold-out evaluation, whole tuning run) share one search over
+    unchanged input and only the first one fits."""
+    if run_dir is None:
+        fingerprint = input_fingerprint(spark, table_path(tables_dir, "ratings"))
+        run_dir = work_dir(spark, "als_grid_search", fingerprint)
     state = run_folder(spark, "als_grid_search", run_dir)
     train = _split(spark, tables_dir, "train")
     val = _split(spark, tables_dir, "validation")
@@ -71,13 +79,13 @@ def _search(spark, tables_dir, run_dir):
 def als_grid_search(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """All 150 fits of the grid with their validation error and the winner marked;
     finished fits and the winner's factors are kept in the run folder."""
-    _, fits = _search(spark, tables_dir, run_dir)
+    _, fits = tuning_search(spark, tables_dir, run_dir)
     return fits.select("rank", "iterations", "reg", "val_rmse", "is_best")
 
 
 def als_param_sweep(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The winner's rank, iteration count and regularisation, one row each."""
-    _, fits = _search(spark, tables_dir, run_dir)
+    _, fits = tuning_search(spark, tables_dir, run_dir)
     best = fits.filter("is_best")
     return best.select(F.explode(F.array(
         F.struct(F.lit("rank").alias("param"), F.col("rank").cast("double").alias("value")),
@@ -88,8 +96,8 @@ def als_param_sweep(spark: SparkSession, tables_dir: str, run_dir: str | None =
 
 def als_holdout_eval(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Tune on validation, then score the winning factors on the test split."""
-    state, fits = _search(spark, tables_dir, run_dir)
-    users, items = recommend.best_factors(spark, state, fits)
+    state, fits = tuning_search(spark, tables_dir, run_dir)
+    users, items = recommend.factor_tables(recommend.best_model(state, fits))
     test = recommend.rmse(users, items, _split(spark, tables_dir, "test")).select(
         F.col("rmse").alias("test_rmse"))
     best = fits.filter("is_best").select("rank", "iterations", "reg", "val_rmse")

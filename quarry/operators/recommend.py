@@ -220,8 +220,8 @@ def grid_search(spark: SparkSession, train: DataFrame, validation: DataFrame, st
     Returns ``(trial, rank, iterations, reg, val_rmse, is_best)``; the best is the
     lowest ``val_rmse``, the first in nesting order on ties.  Each finished fit is
     recorded under ``state_dir/fits`` and skipped when the search is restarted.  The
-    factors of the best fit so far are written under ``state_dir/models/trial=t``
-    before its record, so the winner's factors are always on storage.  Fits run
+    best model so far is saved (``ALSModel`` format) under ``state_dir/models/trial=t``
+    before its record, so the winner is always on storage.  Fits run
     ``parallelism`` at a time from driver threads; each fit is itself a distributed
     job, and the two splits are cached once for all of them.
     """
@@ -251,7 +251,7 @@ def grid_search(spark: SparkSession, train: DataFrame, validation: DataFrame, st
             if improved:
                 best[:] = [(score, t)]
         if improved:
-            factors_long(model).write.mode("overwrite").parquet(f"{base}/models/trial={t}")
+            model.write().overwrite().save(f"{base}/models/trial={t}")
         (spark.createDataFrame([(t, rank, its, float(reg), float(score))],
                                "trial int, rank int, iterations int, reg double, val_rmse double")
          .coalesce(1).write.mode("overwrite").parquet(record_path(t)))
@@ -268,12 +268,10 @@ def grid_search(spark: SparkSession, train: DataFrame, validation: DataFrame, st
     return fits.withColumn("is_best", F.col("trial") == winner)
 
 
-def best_factors(spark: SparkSession, state_dir: str, fits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The winner's user and item factor tables, read from the search's storage."""
+def best_model(state_dir: str, fits: DataFrame) -> ALSModel:
+    """The winning model of a finished search, loaded from the search's storage."""
     t = fits.filter("is_best").first().trial
-    long = spark.read.parquet(f"{state_dir.rstrip('/')}/models/trial={t}")
-    return (long.filter(F.col("side") == "user").select("id", "features"),
-            long.filter(F.col("side") == "item").select("id", "features"))
+    return ALSModel.load(f"{state_dir.rstrip('/')}/models/trial={t}")
 
 
 RATINGS_SPLIT_SQL = """

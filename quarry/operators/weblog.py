@@ -161,3 +161,14 @@ GROUP BY page ORDER BY visitors DESC, page LIMIT 10
 WEBLOG_INGEST_SQL = f"""
 SELECT file, line_no, ip, page, fields FROM ({WEBLOG_RECORDS_SQL}) WHERE n_fields = 11
 """
+
+WEBLOG_PAGE_VIEWS_SQL = f"""
+SELECT page, count(*)::BIGINT AS views FROM ({WEBLOG_RECORDS_SQL}) WHERE n_fields = 11 GROUP BY page
+"""
+
+WEBLOG_HOURLY_VIEWS_SQL = f"""
+SELECT date_trunc('hour', ts) AS window_start, page, count(*)::BIGINT AS views FROM (
+  SELECT page, try_strptime(fields[1] || ' ' || fields[2], '%Y-%m-%d %H:%M:%S') AS ts
+  FROM ({WEBLOG_RECORDS_SQL}) WHERE n_fields = 11)
+WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

@@ -52,6 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if spark.sparkContext.master.startswith("local"):
+        # Local mode runs on one machine, so a local folder is shared by every
+        # task; it is created once and registered for the rest of the session.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root + "/rdd")
+        return root
     raise RuntimeError(
         "No checkpoint folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder shared by the cluster")
@@ -89,6 +97,23 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short hash of a file's or folder's path, sizes and modification times.
+
+    Jobs use it to name a run folder that a later call over unchanged input finds
+    again (and resumes), while changed input gets a new folder.
+    """
+    import hashlib
+
+    fs, jpath = _fs(spark, path)
+    parts = [path]
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
 def mark_done(spark: SparkSession, path: str) -> None:
     """Write an empty marker file; used to record a finished step."""
     fs, jpath = _fs(spark, path)
