@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import dot
-from quarry.session import mark_done, path_exists
+from quarry.session import ensure_checkpoint_dir, mark_done, path_exists
 
 SEED = 42
 SPLITS = ("train", "validation", "test")
@@ -73,14 +73,20 @@ def split_rows(ratings: DataFrame, which: str, seed: int = SEED) -> DataFrame:
 
 def fit(train: DataFrame, rank: int = 10, iterations: int = 10, reg: float = 0.01,
         seed: int = SEED, blocks: int | None = None) -> ALSModel:
-    """Explicit-feedback ALS on ``(user_id, item_id, rating)``.  ``blocks`` sets the
-    number of user and item blocks (default: Spark's); raise it with the data so
-    each block's normal equations fit in a task."""
+    """Explicit-feedback ALS on ``(user_id, item_id, rating)``.
+
+    ``blocks`` sets the number of user and item blocks; by default it follows the
+    cluster's parallelism (at least 10), so the per-block solves spread over every
+    executor instead of Spark's fixed 10 tasks.  Factors are checkpointed every 10
+    iterations to the shared checkpoint folder, which keeps long fits' lineage short.
+    """
+    spark = train.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_blocks = blocks or max(10, spark.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed,
               userCol="user_id", itemCol="item_id", ratingCol="rating",
-              coldStartStrategy="drop", implicitPrefs=False, nonnegative=False)
-    if blocks:
-        als = als.setNumBlocks(blocks)
+              coldStartStrategy="drop", implicitPrefs=False, nonnegative=False,
+              numUserBlocks=n_blocks, numItemBlocks=n_blocks, checkpointInterval=10)
     return als.fit(train.select("user_id", "item_id", "rating"))
 
 

@@ -57,3 +57,9 @@ def read_adjacency_lists(spark: SparkSession, path: str, separator: str = ",") -
     parts = F.split(F.col("value"), separator, 2)
     return spark.read.text(path).select(F.get(parts, 0).alias("person"),
                                         F.get(parts, 1).alias("friends"))
+
+
+def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Headerless CSV with a fixed schema (``"did int, dname string, loc string"``).
+    A row that does not fit the schema fails the read instead of becoming nulls."""
+    return spark.read.schema(ddl).option("header", "false").option("mode", "FAILFAST").csv(path)
