@@ -21,18 +21,19 @@ def _col(c: str | Column) -> Column:
 
 
 def whitespace_fields(line: str | Column) -> Column:
-    """Split a line at runs of ASCII white space, as Java's ``split("\\\\s+")`` does.
+    """Split a line at runs of ASCII white space, as Java's ``split("\\s+")`` does.
 
     Trailing empty fields are dropped, leading white space gives an empty first
     field, an empty line is one empty field and a line of only white space has no
-    field at all.  Spark's ``split`` keeps trailing empties, so trailing white
-    space is cut first.
+    field at all.  Runs are first collapsed to one space (one regex pass with a
+    pattern compiled once per task) and trailing spaces cut; the split on a single
+    space then takes the JVM's non-regex path instead of compiling a pattern per row.
     """
     line = _col(line)
-    trimmed = F.regexp_replace(line, ASCII_WHITESPACE + "\\z", "")
-    return (F.when((line != F.lit("")) & (trimmed == F.lit("")),
+    collapsed = F.rtrim(F.regexp_replace(line, ASCII_WHITESPACE, " "))
+    return (F.when((line != F.lit("")) & (collapsed == F.lit("")),
                    F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, ASCII_WHITESPACE, -1)))
+            .otherwise(F.split(collapsed, " ", -1)))
 
 
 def word_tokens(line: str | Column) -> Column:

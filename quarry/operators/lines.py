@@ -14,11 +14,19 @@ LINE_KEY = ["file", "line_no"]
 def distinct_lines(df: DataFrame) -> DataFrame:
     """Keep one row per ``(file, line_no)``.
 
-    Project the frame to the columns a job needs before calling this: the shuffle
-    then carries only those, and map-side partial aggregation drops copies that
-    share a task before anything moves.
+    Rows sharing ``(file, line_no)`` are copies, so every column computed from the
+    line is equal too and a plain ``distinct`` over the projected columns keeps one
+    row per line.  Unlike ``dropDuplicates`` on the key, it needs no ``first()``
+    buffers, so Spark uses a hash aggregate rather than sorting.  Project the frame
+    to the columns a job needs first: the shuffle then carries only those, and
+    map-side partial aggregation drops copies that share a task before anything moves.
+
+    On a stream the dedup state is keyed by ``(file, line_no)`` alone, so state
+    holds two small columns per line rather than whole lines.
     """
-    return df.dropDuplicates(LINE_KEY)
+    if df.isStreaming:
+        return df.dropDuplicates(LINE_KEY)
+    return df.distinct()
 
 
 def after_header(df: DataFrame, header_lines: int) -> DataFrame:
@@ -28,6 +36,11 @@ def after_header(df: DataFrame, header_lines: int) -> DataFrame:
 
 
 def with_fields(df: DataFrame) -> DataFrame:
-    """Add ``fields`` (white-space split, see ``whitespace_fields``) and ``n_fields``."""
-    fields = whitespace_fields("line")
-    return df.withColumn("fields", fields).withColumn("n_fields", F.size("fields"))
+    """Add ``fields`` (white-space split, see ``whitespace_fields``) and ``n_fields``.
+
+    The split is produced by a one-element ``explode``: a filter on the field count
+    cannot be pushed below a generator, so the split runs once per line instead of
+    once more inside every pushed-down predicate that reads it.
+    """
+    fields = F.explode(F.array(whitespace_fields("line"))).alias("fields")
+    return df.select("*", fields).withColumn("n_fields", F.size("fields"))

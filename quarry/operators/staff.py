@@ -23,9 +23,10 @@ DISTINCT_EMPLOYEES_SQL = "(SELECT DISTINCT ON (eid) * FROM employees ORDER BY ei
 
 
 def distinct_employees(employees: DataFrame, already_distinct: bool = False) -> DataFrame:
-    """One row per eid (rows sharing an eid are copies).  ``already_distinct`` skips
-    the shuffle for a caller that loaded the staff once and reuses them."""
-    return employees if already_distinct else employees.dropDuplicates(["eid"])
+    """One row per eid.  Rows sharing an eid are whole copies, so ``distinct`` keeps
+    one of each and runs as a hash aggregate.  ``already_distinct`` skips the
+    shuffle for a caller that loaded the staff once and reuses them."""
+    return employees if already_distinct else employees.distinct()
 
 
 def load_employees(employees: DataFrame) -> DataFrame:

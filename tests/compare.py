@@ -68,3 +68,13 @@ def close_rows(actual, expected, rel=1e-9, ordered=False):
                 assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-9), f"{x} != {y}"
             else:
                 assert u == v, f"{x} != {y}"
+
+
+def text_parts(folder: str) -> list[str]:
+    """Lines of a text output folder, part files taken in name order."""
+    out = []
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-"):
+            with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                out.extend(fh.read().splitlines())
+    return out

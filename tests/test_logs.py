@@ -5,7 +5,7 @@ from quarry.functions import whitespace_fields
 from quarry.jobs import logs
 from quarry.operators import searchlog, weblog
 
-from tests.compare import duck, rows_of, same_rows
+from tests.compare import duck, rows_of, same_rows, text_parts
 
 WEBLOG_CASES = [
     ("weblog_record_count", weblog.WEBLOG_RECORD_COUNT_SQL, True),
@@ -76,7 +76,7 @@ def test_small_log_reports(small_log):
 
 def test_first_hit_users_saves_sorted_text(spark, data_root, scratch_dir):
     got = logs.search_first_hit_users(spark, f"{data_root}/sf0.001", run_dir=scratch_dir)
-    text = [r.value for r in spark.read.text(f"{scratch_dir}/text").collect()]
+    text = text_parts(f"{scratch_dir}/text")
     assert text == [f"({u},{n})" for u, n in rows_of(got)]
     with pytest.raises(Exception):
         logs.search_first_hit_users(spark, f"{data_root}/sf0.001", run_dir=scratch_dir)

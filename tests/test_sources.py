@@ -3,7 +3,7 @@ import os
 from quarry.sources import (read_adjacency_lists, read_delimited, read_fixed_width,
                             read_text_lines, write_pairs_text)
 
-from tests.compare import rows_of
+from tests.compare import rows_of, text_parts
 
 
 def write_text(folder, name, lines):
@@ -40,7 +40,7 @@ def test_pairs_text_round_trip(spark, scratch_dir):
     df = spark.createDataFrame([("0001", 3), ("0002", 1)], "user_id string, n long")
     out = os.path.join(scratch_dir, "out")
     write_pairs_text(df, "user_id", "n", out)
-    assert [r.value for r in spark.read.text(out).collect()] == ["(0001,3)", "(0002,1)"]
+    assert text_parts(out) == ["(0001,3)", "(0002,1)"]
 
 
 def test_csv_reads_typed_and_fails_fast(spark, scratch_dir):
