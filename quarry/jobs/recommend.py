@@ -6,12 +6,13 @@ split, so every job of one run sees the same split and the same model parameters
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.jobs._io import run_folder, write_table
 from quarry.operators import factorize, recommend
-from quarry.session import input_fingerprint, work_dir
+from quarry.session import input_fingerprint, mark_done, path_exists, work_dir
 from quarry.sources import read_table, table_path
 
 RANK, ITERATIONS, REG = 10, 10, 0.01
@@ -25,8 +26,24 @@ def _split(spark, tables_dir, which):
     return recommend.split_rows(_ratings(spark, tables_dir), which)
 
 
-def _fixed_model(spark, tables_dir):
-    return recommend.fit(_split(spark, tables_dir, "train"), RANK, ITERATIONS, REG)
+def fixed_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None):
+    """The fixed-parameter model (rank 10, 10 iterations, λ 0.01) of the train split.
+
+    Fitted once per version of the ratings input: the model is saved in a folder
+    named after a fingerprint of the ratings files and the parameters, and later
+    jobs over unchanged input load it.  Every job of the family therefore scores
+    with the same factors, and a lost driver does not lose a finished fit.
+    """
+    if model_dir is None:
+        fingerprint = input_fingerprint(spark, table_path(tables_dir, "ratings"))
+        model_dir = work_dir(spark, "als_fixed", f"{fingerprint}-r{RANK}-i{ITERATIONS}-l{REG}")
+    if path_exists(spark, f"{model_dir}/_DONE"):
+        return ALSModel.load(f"{model_dir}/model")
+    model = recommend.fit(_split(spark, tables_dir, "train"), RANK, ITERATIONS, REG)
+    model.write().overwrite().save(f"{model_dir}/model")
+    mark_done(spark, f"{model_dir}/_DONE")
+    return ALSModel.load(f"{model_dir}/model")
+
 
 
 def ratings_load(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -43,7 +60,7 @@ def ratings_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def als_train(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Fit the fixed-parameter model and save user and item factors as two tables."""
     out = run_folder(spark, "als_train", run_dir)
-    users, items = recommend.factor_tables(_fixed_model(spark, tables_dir))
+    users, items = recommend.factor_tables(fixed_model(spark, tables_dir))
     users = write_table(users, f"{out}/user_factors")
     items = write_table(items, f"{out}/item_factors")
     return (users.select(F.lit("user").alias("side"), "id", "features")
@@ -52,13 +69,13 @@ def als_train(spark: SparkSession, tables_dir: str, run_dir: str | None = None)
 
 def als_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the distinct validation pairs with the fixed-parameter model."""
-    users, items = recommend.factor_tables(_fixed_model(spark, tables_dir))
+    users, items = recommend.factor_tables(fixed_model(spark, tables_dir))
     pairs = _split(spark, tables_dir, "validation").select("user_id", "item_id").distinct()
     return recommend.predict(users, items, pairs)
 
 
 def als_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    users, items = recommend.factor_tables(_fixed_model(spark, tables_dir))
+    users, items = recommend.factor_tables(fixed_model(spark, tables_dir))
     return recommend.rmse(users, items, _split(spark, tables_dir, "validation"))
 
 
@@ -105,15 +122,15 @@ def als_holdout_eval(spark: SparkSession, tables_dir: str, run_dir: str | None =
 
 
 def recommend_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recommend.recommend_items(_fixed_model(spark, tables_dir), 5)
+    return recommend.recommend_items(fixed_model(spark, tables_dir), 5)
 
 
 def recommend_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recommend.recommend_users(_fixed_model(spark, tables_dir), 5)
+    return recommend.recommend_users(fixed_model(spark, tables_dir), 5)
 
 
 def recommend_titled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = recommend.recommend_items(_fixed_model(spark, tables_dir), 10)
+    recs = recommend.recommend_items(fixed_model(spark, tables_dir), 10)
     return recommend.with_titles(recs, recommend.title_lookup(read_table(spark, tables_dir, "films")))
 
 
@@ -122,7 +139,7 @@ def fixed_als_recommend(spark: SparkSession, tables_dir: str, run_dir: str | Non
     """Fit the fixed model; return user ``user_id``'s top k titled films and write
     item ``item_id``'s top k users to ``<run>/item_users``."""
     out = run_folder(spark, "fixed_als_recommend", run_dir)
-    model = _fixed_model(spark, tables_dir)
+    model = fixed_model(spark, tables_dir)
     titles = recommend.title_lookup(read_table(spark, tables_dir, "films"))
     who = spark.createDataFrame([(user_id,)], "user_id long")
     films = recommend.with_titles(recommend.recommend_items(model, k, who), titles)
@@ -134,7 +151,7 @@ def fixed_als_recommend(spark: SparkSession, tables_dir: str, run_dir: str | Non
 def factor_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact user factors against the fixed model's item factors."""
     train = _split(spark, tables_dir, "train")
-    _, items = recommend.factor_tables(recommend.fit(train, RANK, ITERATIONS, REG))
+    _, items = recommend.factor_tables(fixed_model(spark, tables_dir))
     return factorize.refit(train, items, "user_id", "item_id", "rating", RANK, REG)
 
 
