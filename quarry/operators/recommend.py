@@ -149,11 +149,12 @@ def _top_k(model: ALSModel, k: int, by: str, subset: DataFrame | None = None) ->
     Candidates come from ALS's blocked recommender, which scores blocks of users
     against blocks of items and keeps a bounded queue per entity, so the full
     user x item product is never materialised.  It ranks by float scores and breaks
-    ties arbitrarily, so k + 1 candidates are taken, rescored in double, and ranked
-    by (score desc, id asc).  An entity whose (k+1)-th candidate comes within float
-    precision of its k-th may have more tied items beyond the candidates; those
-    entities (normally none) are re-ranked over every item of the other side, so
-    the result is exact.
+    ties arbitrarily, so k + 1 candidates are taken, rescored in double and ranked by
+    (score desc, id asc).  An entity whose last candidate comes within float
+    precision of its k-th may have more tied items beyond the candidates: only those
+    entities (normally none) are asked again for four times as many candidates, until
+    the last candidate falls clearly below the k-th or the whole other side is
+    covered, so the result is exact without scoring everything for everyone.
     """
     own, other = ("user_id", "item_id") if by == "user" else ("item_id", "user_id")
     users, items = factor_tables(model)
@@ -171,19 +172,29 @@ def _top_k(model: ALSModel, k: int, by: str, subset: DataFrame | None = None) ->
             own, "p", F.col(f"r.{other}").cast("long").alias(other),
             F.col("r.rating").alias("score_f"))
 
-    who = subset.select(F.col(own).cast("int").alias(own)) if subset is not None else None
-    cand = candidates(k + 1, who).persist()
-    edge = (cand.groupBy(own)
-            .agg(F.max(F.when(F.col("p") == k - 1, F.col("score_f"))).alias("kth"),
-                 F.max(F.when(F.col("p") == k, F.col("score_f"))).alias("next")))
-    near = F.col("kth") - F.col("next") <= 1e-5 * F.abs(F.col("kth")) + 1e-9
-    flagged = edge.filter(F.col("next").isNotNull() & near).select(own)
+    def unresolved(cand: DataFrame, m: int) -> DataFrame:
+        """Entities whose m-th candidate is within float precision of their k-th."""
+        edge = (cand.groupBy(own)
+                .agg(F.max(F.when(F.col("p") == k - 1, F.col("score_f"))).alias("kth"),
+                     F.max(F.when(F.col("p") == m - 1, F.col("score_f"))).alias("last")))
+        near = F.col("kth") - F.col("last") <= 1e-5 * F.abs(F.col("kth")) + 1e-9
+        return edge.filter(F.col("last").isNotNull() & near).select(own)
+
+    def as_ids(df: DataFrame) -> DataFrame:
+        return df.select(F.col(own).cast("int").alias(own))
+
+    who = as_ids(subset) if subset is not None else None
+    m = k + 1
+    cand = candidates(m, who).persist()
     chosen = cand.select(own, other)
-    if not flagged.isEmpty():
-        everything = other_f.count()
-        redo = candidates(int(everything), flagged.select(F.col(own).cast("int").alias(own)))
-        chosen = (chosen.join(flagged, own, "left_anti")
-                  .unionByName(redo.select(own, other)))
+    pending = unresolved(cand, m).persist()
+    total = None
+    while not pending.isEmpty():
+        total = total if total is not None else other_f.count()
+        m = min(4 * m, total)
+        wider = candidates(m, as_ids(pending)).persist()
+        chosen = chosen.join(pending, own, "left_anti").unionByName(wider.select(own, other))
+        pending = unresolved(wider, m).persist() if m < total else pending.limit(0)
     of = own_f.select(F.col("id").alias(own), F.col("features").alias("a"))
     tf = other_f.select(F.col("id").alias(other), F.col("features").alias("b"))
     scored = chosen.join(of, own).join(tf, other).select(own, other, dot("a", "b").alias("score"))

@@ -167,3 +167,23 @@ def test_grid_search_records_and_resumes(spark, small, scratch_dir):
     model = recommend.best_model(scratch_dir, fits)
     users, items = recommend.factor_tables(model)
     assert recommend.rmse(users, items, val).first().rmse == pytest.approx(best[0][4], rel=1e-9)
+
+
+def test_top_k_ties_go_to_lower_id(spark):
+    # Made-up ratings: films 1-20 share one rating pattern, so their factors are
+    # equal and their scores tie exactly for every user.
+    rows = [(u, i, float(1 + (u % 5)) if i <= 20 else float(1 + ((u + i) % 5)))
+            for u in range(1, 41) for i in range(1, 31)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    model = recommend.fit(df, 3, 5, 0.1)
+    users, items = recommend.factor_tables(model)
+    u, i = factors_np(users), factors_np(items)
+    ids = np.array(sorted(i))
+    mat = np.stack([i[j] for j in ids])
+    got = {}
+    for own, pos, other, score in rows_of(recommend.recommend_items(model, 5)):
+        got.setdefault(own, []).append((pos, other))
+    for uid, vec in u.items():
+        scores = np.round(mat @ vec, 6)
+        want = list(ids[np.lexsort((ids, -scores))[:5]])
+        assert [o for _, o in sorted(got[uid])] == want
