@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.session import work_dir
+from quarry.session import input_fingerprint, work_dir
+from quarry.sources import table_path
 
 
 def run_folder(spark: SparkSession, job: str, run_dir: str | None) -> str:
@@ -16,3 +17,17 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     later steps start from the written files instead of recomputing the lineage."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def input_run_folder(spark: SparkSession, job: str, tables_dir: str, tables: list[str],
+                     params: str, run_dir: str | None = None) -> str:
+    """A run folder named after the input tables' fingerprint and the parameters.
+
+    Jobs that keep finished rounds use it by default, so a later call over
+    unchanged input resumes the finished rounds instead of recomputing them, and a
+    changed input starts afresh.
+    """
+    if run_dir:
+        return run_dir.rstrip("/")
+    prints = "-".join(input_fingerprint(spark, table_path(tables_dir, t)) for t in tables)
+    return work_dir(spark, job, f"{prints}-{params}")

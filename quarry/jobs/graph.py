@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.jobs._io import run_folder, write_table
+from quarry.jobs._io import input_run_folder, run_folder, write_table
 from quarry.operators import graph
 from quarry.sources import read_table
 
@@ -14,8 +14,11 @@ DAMPING = 0.85
 
 
 def pagerank_trace(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Every page's rank after each round; finished rounds are kept in the run folder."""
-    state = run_folder(spark, "pagerank", run_dir)
+    """Every page's rank after each round.  Finished rounds are kept in a run folder
+    named after the links' fingerprint, so the final-rank and top-page jobs over
+    the same links reuse them."""
+    state = input_run_folder(spark, "pagerank", tables_dir, ["page_links"],
+                             f"r{ROUNDS}-d{DAMPING}", run_dir)
     return graph.pagerank_rounds(spark, read_table(spark, tables_dir, "page_links"), state,
                                  ROUNDS, DAMPING)
 

@@ -10,9 +10,9 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.jobs._io import run_folder, write_table
+from quarry.jobs._io import input_run_folder, run_folder, write_table
 from quarry.operators import factorize, recommend
-from quarry.session import input_fingerprint, mark_done, path_exists, work_dir
+from quarry.session import committed_attempt, input_fingerprint, save_model_once, work_dir
 from quarry.sources import read_table, table_path
 
 RANK, ITERATIONS, REG = 10, 10, 0.01
@@ -37,12 +37,11 @@ def fixed_model(spark: SparkSession, tables_dir: str, model_dir: str | None = No
     if model_dir is None:
         fingerprint = input_fingerprint(spark, table_path(tables_dir, "ratings"))
         model_dir = work_dir(spark, "als_fixed", f"{fingerprint}-r{RANK}-i{ITERATIONS}-l{REG}")
-    if path_exists(spark, f"{model_dir}/_DONE"):
-        return ALSModel.load(f"{model_dir}/model")
-    model = recommend.fit(_split(spark, tables_dir, "train"), RANK, ITERATIONS, REG)
-    model.write().overwrite().save(f"{model_dir}/model")
-    mark_done(spark, f"{model_dir}/_DONE")
-    return ALSModel.load(f"{model_dir}/model")
+    saved = committed_attempt(spark, f"{model_dir}/model")
+    if saved is None:
+        model = recommend.fit(_split(spark, tables_dir, "train"), RANK, ITERATIONS, REG)
+        saved = save_model_once(spark, model, f"{model_dir}/model")
+    return ALSModel.load(saved)
 
 
 
@@ -156,7 +155,8 @@ def factor_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dense(spark, tables_dir, run_dir):
-    state = run_folder(spark, "dense_factorize", run_dir)
+    state = input_run_folder(spark, "dense_factorize", tables_dir, ["ratings"],
+                             "r10-n5-l0.01-s42", run_dir)
     cells = factorize.rating_cells(_split(spark, tables_dir, "train"))
     return factorize.dense_factorize(spark, cells, state, rank=10, rounds=5, reg=0.01, seed=42)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import dot, uniform_vector
-from quarry.session import mark_done, path_exists
+from quarry.session import write_once
 
 # Aggregate columns grow with rank^2; beyond this rank the per-entity systems are
 # better formed in pandas per group.
@@ -107,32 +107,25 @@ def dense_factorize(spark: SparkSession, cells: DataFrame, state_dir: str, rank:
     """Alternating refits: each round refits items with users fixed, then users with
     items fixed, and measures the error over all cells.
 
-    Every finished round's factors and error are written under ``state_dir/round=r``
-    and read back, which cuts the lineage and lets a stopped run resume from its
-    last finished round.  Returns ``(errors, users, items)`` where ``errors`` is
+    Every finished step (item factors, user factors, error) of a round is written
+    once under ``state_dir/round=r`` and read back, which cuts the lineage and lets
+    a stopped run resume from its last finished step.  Returns ``(errors, users, items)`` where ``errors`` is
     ``(iteration, rmse)``.
     """
     base = state_dir.rstrip("/")
-    cells_path = f"{base}/cells"
-    if not path_exists(spark, f"{cells_path}/_SUCCESS"):
-        cells.select("user_id", "item_id", "value").write.mode("overwrite").parquet(cells_path)
-    cells = spark.read.parquet(cells_path)
+    cells = spark.read.parquet(
+        write_once(cells.select("user_id", "item_id", "value"), f"{base}/cells"))
     users = start_factors(cells.select(F.col("user_id").alias("id")), rank, seed)
     items = None
+    errors = []
     for r in range(1, rounds + 1):
         path = f"{base}/round={r}"
-        if not path_exists(spark, f"{path}/_DONE"):
-            items_new = refit(cells, users, "item_id", "user_id", "value", rank, reg)
-            items_new.write.mode("overwrite").parquet(f"{path}/items")
-            items_new = spark.read.parquet(f"{path}/items")
-            users_new = refit(cells, items_new, "user_id", "item_id", "value", rank, reg)
-            users_new.write.mode("overwrite").parquet(f"{path}/users")
-            users_new = spark.read.parquet(f"{path}/users")
-            (reconstruction_rmse(cells, users_new, items_new)
-             .select(F.lit(r).alias("iteration"), "rmse")
-             .write.mode("overwrite").parquet(f"{path}/error"))
-            mark_done(spark, f"{path}/_DONE")
-        users = spark.read.parquet(f"{path}/users")
-        items = spark.read.parquet(f"{path}/items")
-    errors = spark.read.parquet(*[f"{base}/round={r}/error" for r in range(1, rounds + 1)])
-    return errors.select(F.col("iteration").cast("int"), "rmse"), users, items
+        items = spark.read.parquet(write_once(
+            refit(cells, users, "item_id", "user_id", "value", rank, reg), f"{path}/items"))
+        users = spark.read.parquet(write_once(
+            refit(cells, items, "user_id", "item_id", "value", rank, reg), f"{path}/users"))
+        errors.append(write_once(
+            reconstruction_rmse(cells, users, items).select(F.lit(r).alias("iteration"), "rmse"),
+            f"{path}/error"))
+    errors_df = spark.read.parquet(*errors)
+    return errors_df.select(F.col("iteration").cast("int"), "rmse"), users, items

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import ASCII_WHITESPACE
-from quarry.session import mark_done, path_exists
+from quarry.session import write_once
 
 # ---------------------------------------------------------------- PageRank
 
@@ -55,28 +55,23 @@ def pagerank_round(weights: DataFrame, ranks: DataFrame, damping: float = 0.85)
 
 def pagerank_rounds(spark: SparkSession, links: DataFrame, state_dir: str,
                     iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Run the rounds, writing each finished round to ``state_dir/ranks/iteration=r``.
+    """Run the rounds, writing each finished round under ``state_dir/ranks/iteration=r``.
 
     A round's table is read back before the next round starts, which cuts the
-    lineage (plans stay one round deep) and makes the run resumable: rounds whose
-    ``_DONE`` marker exists are not recomputed, so a stopped run continues from its
-    last finished round with the same final ranks.  Returns every round as
+    lineage (plans stay one round deep) and makes the run resumable: committed
+    rounds are not recomputed, so a stopped run continues from its last finished
+    round with the same final ranks.  Returns every round as
     ``(iteration, node, rank)``.
     """
     base = state_dir.rstrip("/")
-    weights_path = f"{base}/weights"
-    if not path_exists(spark, f"{weights_path}/_SUCCESS"):
-        link_weights(links).write.mode("overwrite").parquet(weights_path)
-    weights = spark.read.parquet(weights_path)
+    weights = spark.read.parquet(write_once(link_weights(links), f"{base}/weights"))
     ranks = initial_ranks(links)
+    paths = []
     for r in range(1, iterations + 1):
-        path = f"{base}/ranks/iteration={r}"
-        if not path_exists(spark, f"{path}/_DONE"):
-            pagerank_round(weights, ranks, damping).write.mode("overwrite").parquet(path)
-            mark_done(spark, f"{path}/_DONE")
+        path = write_once(pagerank_round(weights, ranks, damping), f"{base}/ranks/iteration={r}")
         ranks = spark.read.parquet(path)
-    return (spark.read.option("basePath", f"{base}/ranks")
-            .parquet(*[f"{base}/ranks/iteration={r}" for r in range(1, iterations + 1)])
+        paths.append(path)
+    return (spark.read.option("basePath", f"{base}/ranks").parquet(*paths)
             .select(F.col("iteration").cast("int").alias("iteration"), "node", "rank"))
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import dot
-from quarry.session import ensure_checkpoint_dir, mark_done, path_exists
+from quarry.session import (committed_attempt, ensure_checkpoint_dir, save_model_once,
+                            write_once)
 
 SEED = 42
 SPLITS = ("train", "validation", "test")
@@ -236,9 +237,9 @@ def grid_search(spark: SparkSession, train: DataFrame, validation: DataFrame, st
 
     Returns ``(trial, rank, iterations, reg, val_rmse, is_best)``; the best is the
     lowest ``val_rmse``, the first in nesting order on ties.  Each finished fit is
-    recorded under ``state_dir/fits`` and skipped when the search is restarted.  The
-    best model so far is saved (``ALSModel`` format) under ``state_dir/models/trial=t``
-    before its record, so the winner is always on storage.  Fits run
+    recorded once under ``state_dir/fits`` and skipped when the search is restarted.
+    The best model so far is saved (``ALSModel`` format) under
+    ``state_dir/models/trial=t`` before its record, so the winner is always on storage.  Fits run
     ``parallelism`` at a time from driver threads; each fit is itself a distributed
     job, and the two splits are cached once for all of them.
     """
@@ -249,12 +250,13 @@ def grid_search(spark: SparkSession, train: DataFrame, validation: DataFrame, st
     lock = threading.Lock()
     best: list[tuple[float, int]] = []
 
-    def record_path(t):
+    def record_base(t):
         return f"{base}/fits/trial={t}"
 
     for t, *_ in combos:
-        if path_exists(spark, f"{record_path(t)}/_DONE"):
-            row = spark.read.parquet(record_path(t)).first()
+        done = committed_attempt(spark, record_base(t))
+        if done:
+            row = spark.read.parquet(done).first()
             if not best or (row.val_rmse, t) < best[0]:
                 best[:] = [(row.val_rmse, t)]
 
@@ -268,19 +270,19 @@ def grid_search(spark: SparkSession, train: DataFrame, validation: DataFrame, st
             if improved:
                 best[:] = [(score, t)]
         if improved:
-            model.write().overwrite().save(f"{base}/models/trial={t}")
-        (spark.createDataFrame([(t, rank, its, float(reg), float(score))],
-                               "trial int, rank int, iterations int, reg double, val_rmse double")
-         .coalesce(1).write.mode("overwrite").parquet(record_path(t)))
-        mark_done(spark, f"{record_path(t)}/_DONE")
+            save_model_once(spark, model, f"{base}/models/trial={t}")
+        record = spark.createDataFrame(
+            [(t, rank, its, float(reg), float(score))],
+            "trial int, rank int, iterations int, reg double, val_rmse double")
+        write_once(record.coalesce(1), record_base(t))
 
-    todo = [c for c in combos if not path_exists(spark, f"{record_path(c[0])}/_DONE")]
+    todo = [c for c in combos if committed_attempt(spark, record_base(c[0])) is None]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(run, todo))
     train.unpersist()
     validation.unpersist()
-    fits = spark.read.parquet(*[record_path(t) for t, *_ in combos]).select(
-        "trial", "rank", "iterations", "reg", "val_rmse")
+    fits = spark.read.parquet(*[committed_attempt(spark, record_base(t)) for t, *_ in combos])
+    fits = fits.select("trial", "rank", "iterations", "reg", "val_rmse")
     winner = fits.agg(F.min_by("trial", F.struct("val_rmse", "trial")).alias("w")).scalar()
     return fits.withColumn("is_best", F.col("trial") == winner)
 
@@ -288,7 +290,8 @@ def grid_search(spark: SparkSession, train: DataFrame, validation: DataFrame, st
 def best_model(state_dir: str, fits: DataFrame) -> ALSModel:
     """The winning model of a finished search, loaded from the search's storage."""
     t = fits.filter("is_best").first().trial
-    return ALSModel.load(f"{state_dir.rstrip('/')}/models/trial={t}")
+    spark = fits.sparkSession
+    return ALSModel.load(committed_attempt(spark, f"{state_dir.rstrip('/')}/models/trial={t}"))
 
 
 RATINGS_SPLIT_SQL = """

@@ -118,3 +118,72 @@ def mark_done(spark: SparkSession, path: str) -> None:
     """Write an empty marker file; used to record a finished step."""
     fs, jpath = _fs(spark, path)
     fs.create(jpath, True).close()
+
+
+# ---------------------------------------------------------------- write-once tables
+#
+# Steps that must survive a restart write their table into a fresh
+# ``<base>/attempt=<id>`` folder and then create the marker ``<base>/_COMMITTED_<id>``.
+# A table counts as written once a marker exists; a retry after a crash writes a new
+# attempt, so nothing already on storage is ever overwritten or removed.
+
+
+def committed_attempt(spark: SparkSession, base: str) -> str | None:
+    """The committed attempt folder of ``base``, or None when none is committed."""
+    fs, _ = _fs(spark, base)
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/_COMMITTED_*"))
+    if not found:
+        return None
+    names = sorted(st.getPath().getName() for st in found)
+    return f"{base.rstrip('/')}/attempt={names[0][len('_COMMITTED_'):]}"
+
+
+def write_once(df, base: str) -> str:
+    """Write ``df`` as the table at ``base`` unless one is already committed there;
+    returns the committed folder."""
+    spark = df.sparkSession
+    done = committed_attempt(spark, base)
+    if done:
+        return done
+    attempt = uuid.uuid4().hex
+    path = f"{base.rstrip('/')}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(path)
+    mark_done(spark, f"{base.rstrip('/')}/_COMMITTED_{attempt}")
+    return path
+
+
+def read_once(spark: SparkSession, base: str):
+    """Read the committed table at ``base``."""
+    path = committed_attempt(spark, base)
+    if path is None:
+        raise FileNotFoundError(f"no committed table at {base}")
+    return spark.read.parquet(path)
+
+
+def save_model_once(spark: SparkSession, model, base: str) -> str:
+    """Save a Spark ML model at ``base`` unless one is committed there; returns the
+    committed folder (load it with the model class's ``load``)."""
+    done = committed_attempt(spark, base)
+    if done:
+        return done
+    attempt = uuid.uuid4().hex
+    path = f"{base.rstrip('/')}/attempt={attempt}"
+    model.write().save(path)
+    mark_done(spark, f"{base.rstrip('/')}/_COMMITTED_{attempt}")
+    return path
+
+
+def committed_under(spark: SparkSession, pattern: str) -> list[str]:
+    """Committed attempt folders of every table matching ``pattern`` (a glob of
+    table folders, such as ``<changelog>/epoch=*``)."""
+    fs, _ = _fs(spark, pattern)
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_COMMITTED_*"))
+    chosen: dict[str, str] = {}
+    for st in found or []:
+        parent = st.getPath().getParent().toString()
+        name = st.getPath().getName()[len("_COMMITTED_"):]
+        if parent not in chosen or name < chosen[parent]:
+            chosen[parent] = name
+    return [f"{parent}/attempt={name}" for parent, name in sorted(chosen.items())]

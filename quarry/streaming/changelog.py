@@ -1,9 +1,10 @@
 """A per-micro-batch changelog for running aggregates.
 
 An aggregate stream in update mode emits, each micro-batch, the keys whose value
-changed.  ``changelog_sink`` writes those rows to ``<path>/epoch=<batch id>``; a
-batch that is replayed after a failure finds its folder already committed and is
-skipped, or replaces its own unfinished folder, so each batch lands once.
+changed.  ``changelog_sink`` writes those rows once to ``<path>/epoch=<batch id>``
+(see ``quarry.session.write_once``): a batch replayed after a failure finds its
+table already committed and is skipped, or writes a fresh attempt if the earlier
+one never committed, so each batch lands exactly once.
 ``latest`` reads the newest value of every key.  Old epochs can be compacted by
 writing ``latest`` to a new table.
 """
@@ -16,17 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.session import path_exists
+from quarry.session import committed_under, path_exists, write_once
 
 
 def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
     base = path.rstrip("/")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        target = f"{base}/epoch={epoch_id}"
-        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
-            return
-        batch.write.mode("overwrite").parquet(target)
+        write_once(batch, f"{base}/epoch={epoch_id}")
     return write
 
 
@@ -34,9 +32,10 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructTy
     """Newest value per key across all epochs; empty (with ``schema``) before the
     first batch commits."""
     base = path.rstrip("/")
-    if not path_exists(spark, base):
+    parts = committed_under(spark, f"{base}/epoch=*") if path_exists(spark, base) else []
+    if not parts:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(base)
+    log = spark.read.option("basePath", base).parquet(*parts)
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("epoch")).alias("v"))
