@@ -64,13 +64,18 @@ def pagerank_rounds(spark: SparkSession, links: DataFrame, state_dir: str,
     ``(iteration, node, rank)``.
     """
     base = state_dir.rstrip("/")
-    weights = spark.read.parquet(write_once(link_weights(links), f"{base}/weights"))
+    # The weights are hash-partitioned by source once and kept for all rounds, so a
+    # round's join shuffles only the ranks (one row per page), never the links.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    weights = (spark.read.parquet(write_once(link_weights(links), f"{base}/weights"))
+               .repartition(parts, "src").persist())
     ranks = initial_ranks(links)
     paths = []
     for r in range(1, iterations + 1):
         path = write_once(pagerank_round(weights, ranks, damping), f"{base}/ranks/iteration={r}")
         ranks = spark.read.parquet(path)
         paths.append(path)
+    weights.unpersist()
     return (spark.read.option("basePath", f"{base}/ranks").parquet(*paths)
             .select(F.col("iteration").cast("int").alias("iteration"), "node", "rank"))
 
