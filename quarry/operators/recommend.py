@@ -6,8 +6,8 @@ users and items, so scoring and evaluation work on any factors, fitted here or
 loaded from storage.
 
 Fitting uses ``pyspark.ml.recommendation.ALS`` with explicit feedback.  Its
-regularisation is weighted by each user's or item's number of ratings, which is
-the rule the original jobs used.  Everything is seeded, so a run is repeatable.
+regularisation is weighted by each user's or item's number of ratings
+(weighted-lambda ALS).  Everything is seeded, so a run is repeatable.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from quarry.session import (committed_attempt, ensure_checkpoint_dir, save_model
 SEED = 42
 SPLITS = ("train", "validation", "test")
 
-# The tuning grid of the original search, in its nesting order (150 fits).
+# The default tuning grid, in its nesting order (150 fits).
 GRID_RANKS = (5, 10, 15, 20, 50, 100)
 GRID_ITERATIONS = (5, 10, 15, 20, 25)
 GRID_REGS = (0.05, 0.1, 1.0, 5.0, 10.0)
@@ -119,7 +119,7 @@ def predict(users: DataFrame, items: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def rmse(users: DataFrame, items: DataFrame, truth: DataFrame) -> DataFrame:
     """Error on held-out rows: ``rmse`` divides the squared error of the scorable
-    rows by all rows (the original jobs' denominator), ``rmse_scored`` by the
+    rows by all rows (so unscorable rows lower it), ``rmse_scored`` by the
     scorable rows only (null when none).  Every row counts once, repeats included.
     Factor lookups are left joins, so rows are never multiplied."""
     u = users.select(F.col("id").alias("user_id"), F.col("features").alias("uf"))

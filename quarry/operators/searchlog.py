@@ -77,7 +77,7 @@ def first_hits(log: DataFrame, rank: int = 1, click: int = 1, strict: bool = Tru
     and ``click``, as ``(file, line_no, user_id)``.
 
     With ``strict`` a six-field record whose rank or click is not an integer fails
-    the job, as the original job's integer parse did; otherwise such lines are
+    the job; otherwise such lines are
     skipped.  The check sits inside the projection every record passes through, so
     the optimizer cannot filter it away first.
     """

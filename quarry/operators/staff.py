@@ -96,7 +96,7 @@ ORDER BY hiredate, eid LIMIT 1
 
 def earliest_hire_text_order(employees: DataFrame, already_distinct: bool = False) -> DataFrame:
     """The first employee by hire-date text compared as a string (the day-first text
-    order of the original report), lowest eid on ties; empty text is ignored."""
+    order, which is not calendar order), lowest eid on ties; empty text is ignored."""
     return (distinct_employees(employees, already_distinct)
             .filter(F.col("hiredate").isNotNull() & (F.col("hiredate") != ""))
             .select(F.col("eid").cast("long").alias("eid"), "ename",
@@ -209,7 +209,7 @@ ORDER BY total DESC, eid
 """
 
 
-# The three reports the original program wrote in SQL, over temp views ``emp``
+# Three of the reports as Spark SQL text, over temp views ``emp``
 # (one row per eid) and ``dept``.
 SPARK_SQL_REPORTS = {
     "dept_headcount_avg": "SELECT did, count(*) AS n, avg(sal) AS avg_sal FROM emp GROUP BY did",

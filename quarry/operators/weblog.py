@@ -125,7 +125,7 @@ def hourly_views(recs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("views")))
 
 
-# Reference SQL over the view ``access_log``: the distinct record set.
+# DuckDB statements over the view ``access_log``; first the distinct record set.
 WEBLOG_RECORDS_SQL = """
 WITH lines AS (
   SELECT DISTINCT ON (file, line_no) file, line_no, line FROM access_log WHERE line_no > 4),

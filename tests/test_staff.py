@@ -38,8 +38,7 @@ def test_employees_load_matches_sql(spark, data_root, scale):
     same_rows(rows_of(got), duck(tables, staff.EMPLOYEES_LOAD_SQL))
 
 
-# Twelve staff rows in the classic demo layout, with the pay and dates of the
-# original report.
+# Twelve staff rows of the classic demo staff table.
 EMP = [
     (7369, "SMITH", "CLERK", 7902, "17-12月-80", 800.0, None, 20),
     (7499, "ALLEN", "SALESMAN", 7698, "20-2月-81", 1600.0, 300.0, 30),
