@@ -115,12 +115,17 @@ def visitors_approx(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_config_k)).alias("visitors_est"))
 
 
+def request_time(fields: str = "fields"):
+    """Request time of a record: fields 0 and 1 as ``yyyy-MM-dd HH:mm:ss`` in UTC
+    (whatever the session time zone), null when they do not parse."""
+    text = F.concat_ws(" ", F.get(fields, 0), F.get(fields, 1), F.lit("+0000"))
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss Z"))
+
+
 def hourly_views(recs: DataFrame) -> DataFrame:
     """Records per clock hour of request time and page; request time is fields 0
     and 1 read as ``yyyy-MM-dd HH:mm:ss`` UTC, and unparsable times are left out."""
-    ts = F.try_to_timestamp(F.concat_ws(" ", F.get("fields", 0), F.get("fields", 1)),
-                            F.lit("yyyy-MM-dd HH:mm:ss"))
-    timed = recs.select("page", ts.alias("ts")).filter(F.col("ts").isNotNull())
+    timed = recs.select("page", request_time("fields").alias("ts")).filter(F.col("ts").isNotNull())
     return (timed.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "page")
             .agg(F.count(F.lit(1)).alias("views")))
 

@@ -72,10 +72,9 @@ def weblog_hourly_views_stream(spark: SparkSession, tables_dir: str, run_dir: st
     """
     run = run_folder(spark, "weblog_hourly_views_stream", run_dir)
     log = stream_table(spark, tables_dir, "access_log")
-    ts = F.try_to_timestamp(F.concat_ws(" ", F.get("fields", 0), F.get("fields", 1)),
-                            F.lit("yyyy-MM-dd HH:mm:ss"))
     recs = (weblog.parse_lines(log).filter(F.col("is_record"))
-            .select(*LINE_KEY, "page", ts.alias("ts")).filter(F.col("ts").isNotNull())
+            .select(*LINE_KEY, "page", weblog.request_time("fields").alias("ts"))
+            .filter(F.col("ts").isNotNull())
             .withWatermark("ts", LATENESS)
             .dropDuplicatesWithinWatermark(LINE_KEY))
     hours = (recs.groupBy(F.window("ts", "1 hour"), "page")
