@@ -1,0 +1,93 @@
+"""Closing hourly counts: each hour is emitted once, when no line can still reach it.
+
+The hourly view stream keeps running counts per (hour, page) in Spark's state and,
+in update mode, hands every micro-batch the groups that changed, with the newest
+request time each group has seen.  ``hourly_sink`` folds those updates into a small
+table of *open* hours and tracks the newest request time of the whole stream.  An
+hour whose end lies at least the allowed lateness behind that time can receive no
+further line (Spark's watermark drops such lines), so it moves to the append-only
+``closed`` table, once.  The open table only ever holds the last few hours, so each
+micro-batch reads and writes a bounded amount whatever the stream's length.
+
+Every micro-batch writes its tables once (``write_once``) under its epoch, and a
+replayed epoch reads the open table of the epoch before it, so a restart neither
+loses nor repeats an hour.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.session import committed_under, write_once
+
+KEYS = ["window_start", "page"]
+OPEN_SCHEMA = "window_start timestamp, page string, views long"
+HORIZON_SCHEMA = "horizon timestamp"
+
+
+def _committed_epochs(spark: SparkSession, folder: str) -> dict[int, str]:
+    out = {}
+    for path in committed_under(spark, f"{folder}/epoch=*"):
+        m = re.search(r"/epoch=(\d+)/attempt=", path)
+        if m:
+            out[int(m.group(1))] = path
+    return out
+
+
+def _before(spark: SparkSession, folder: str, epoch: int, schema: str) -> DataFrame:
+    """The table committed for the latest epoch before ``epoch`` (empty if none)."""
+    done = {e: p for e, p in _committed_epochs(spark, folder).items() if e < epoch}
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(done[max(done)])
+
+
+def hourly_sink(run: str, lateness_hours: int) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function for ``(window_start, page, views, last_ts)`` updates."""
+    base = run.rstrip("/")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        if epoch_id in _committed_epochs(spark, f"{base}/open"):
+            return
+        previous = _before(spark, f"{base}/open", epoch_id, OPEN_SCHEMA)
+        old_horizon = _before(spark, f"{base}/horizon", epoch_id, HORIZON_SCHEMA)
+        updates = batch.select(*KEYS, "views")
+        merged = (previous.join(updates.select(*KEYS), KEYS, "left_anti")
+                  .unionByName(updates))
+        newest = (batch.select(F.col("last_ts").alias("horizon"))
+                  .unionByName(old_horizon).agg(F.max("horizon").alias("horizon")))
+        horizon = newest.first().horizon
+        if horizon is None:
+            closed_now = merged.limit(0)
+            still_open = merged
+        else:
+            end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+            limit = F.lit(horizon) - F.expr(f"INTERVAL {lateness_hours} HOURS")
+            closed_now = merged.filter(end <= limit)
+            still_open = merged.filter(end > limit)
+        write_once(closed_now, f"{base}/closed/epoch={epoch_id}")
+        write_once(newest, f"{base}/horizon/epoch={epoch_id}")
+        write_once(still_open, f"{base}/open/epoch={epoch_id}")
+    return write
+
+
+def closed_hours(spark: SparkSession, run: str) -> DataFrame:
+    """Every hour emitted as final so far: ``(window_start, page, views)``."""
+    parts = list(_committed_epochs(spark, f"{run.rstrip('/')}/closed").values())
+    if not parts:
+        return spark.createDataFrame([], OPEN_SCHEMA)
+    return spark.read.parquet(*parts).select(*KEYS, "views")
+
+
+def current_hours(spark: SparkSession, run: str) -> DataFrame:
+    """Closed hours plus the still-open hours of the latest micro-batch."""
+    opened = _committed_epochs(spark, f"{run.rstrip('/')}/open")
+    still = (spark.read.parquet(opened[max(opened)]) if opened
+             else spark.createDataFrame([], OPEN_SCHEMA))
+    return closed_hours(spark, run).unionByName(still.select(*KEYS, "views"))
+

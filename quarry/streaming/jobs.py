@@ -15,10 +15,12 @@ from quarry.jobs._io import run_folder
 from quarry.operators import searchlog, text, weather, weblog
 from quarry.operators.lines import LINE_KEY
 from quarry.sources import stream_table
+from quarry.streaming import hourly
 from quarry.streaming.changelog import changelog_sink, latest
 
 # Hourly page views accept request times up to this far behind the newest seen.
-LATENESS = "6 hours"
+LATENESS_HOURS = 6
+LATENESS = f"{LATENESS_HOURS} hours"
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, wait: bool,
@@ -67,8 +69,10 @@ def weblog_hourly_views_stream(spark: SparkSession, tables_dir: str, run_dir: st
     The watermark trails the newest request time by six hours: records up to six
     hours late still count, copies of a line inside that span are dropped, and an
     hour's state is dropped once the watermark passes its end, so state stays
-    bounded.  Hours still open keep being updated in the changelog; see
-    ``closed_hours`` for the hours that can no longer change.
+    bounded.  Each hour is appended to ``<run>/closed`` once no line can reach it
+    any more; hours still open are kept in a small table that every micro-batch
+    rewrites (see ``quarry.streaming.hourly``).  Returns the closed hours plus the
+    still-open ones, which is every hour once the input has been read.
     """
     run = run_folder(spark, "weblog_hourly_views_stream", run_dir)
     log = stream_table(spark, tables_dir, "access_log")
@@ -78,17 +82,17 @@ def weblog_hourly_views_stream(spark: SparkSession, tables_dir: str, run_dir: st
             .withWatermark("ts", LATENESS)
             .dropDuplicatesWithinWatermark(LINE_KEY))
     hours = (recs.groupBy(F.window("ts", "1 hour"), "page")
-             .agg(F.count(F.lit(1)).alias("views"))
-             .select(F.col("window.start").alias("window_start"), "page", "views"))
-    return _aggregate_stream(spark, hours, ["window_start", "page"], run, trigger, wait)
+             .agg(F.count(F.lit(1)).alias("views"), F.max("ts").alias("last_ts"))
+             .select(F.col("window.start").alias("window_start"), "page", "views", "last_ts"))
+    writer = hours.writeStream.outputMode("update").foreachBatch(
+        hourly.hourly_sink(run, LATENESS_HOURS))
+    _start(writer, f"{run}/checkpoint", trigger, wait)
+    return hourly.current_hours(spark, run)
 
 
-def closed_hours(hours: DataFrame, lateness_hours: int = 6) -> DataFrame:
-    """Hours of ``weblog_hourly_views_stream`` output that no line can still reach:
-    those ending at least ``lateness_hours`` before the newest hour seen."""
-    newest = hours.select(F.max("window_start")).scalar()
-    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-    return hours.filter(end <= newest - F.expr(f"INTERVAL {lateness_hours} HOURS"))
+def closed_hours(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Hours of ``weblog_hourly_views_stream`` that are final: no line can reach them."""
+    return hourly.closed_hours(spark, run_dir)
 
 
 def search_first_hits_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,

@@ -51,7 +51,42 @@ def test_hourly_views_equal_batch(spark, data_root, scratch_dir):
     got = rows_of(streams.weblog_hourly_views_stream(spark, tables, run_dir=scratch_dir))
     recs = weblog.records(read_table(spark, tables, "access_log"), ["page", "fields"])
     same_rows(got, rows_of(weblog.hourly_views(recs)))
-    hours = streams.weblog_hourly_views_stream(spark, tables, run_dir=scratch_dir)
-    closed = streams.closed_hours(hours)
-    newest = hours.agg(F.max("window_start")).first()[0]
-    assert all((newest - r.window_start).total_seconds() >= 7 * 3600 for r in closed.collect())
+    closed = streams.closed_hours(spark, scratch_dir).collect()
+    newest = max(r[0] for r in got)
+    assert closed and all((newest - r.window_start).total_seconds() >= 6 * 3600 for r in closed)
+    # A restart reads nothing new and changes nothing.
+    again = rows_of(streams.weblog_hourly_views_stream(spark, tables, run_dir=scratch_dir))
+    same_rows(again, got)
+
+
+def test_hourly_closes_each_hour_once(spark, scratch_dir):
+    folder = f"{scratch_dir}/tables"
+    target = f"{folder}/access_log.parquet"
+
+    def log_rows(stamps, start):
+        # Made-up log lines: one record per (day, time, page), line numbers from start.
+        return spark.createDataFrame(
+            [("f", start + i, f"{d} {t} 10.0.0.1 GET 80 200 5 {p} 100 - ua")
+             for i, (d, t, p) in enumerate(stamps)], "file string, line_no long, line string")
+
+    header = spark.createDataFrame([("f", i, "#h") for i in range(1, 5)],
+                                   "file string, line_no long, line string")
+    header.unionByName(log_rows([("2026-01-01", "00:10:00", "/a"), ("2026-01-01", "00:20:00", "/a"),
+                                 ("2026-01-01", "01:05:00", "/b")], 5)).coalesce(1) \
+        .write.mode("append").parquet(target)
+    run = f"{scratch_dir}/run"
+    first = dict(((r[0].hour, r[1]), r[2]) for r in rows_of(
+        streams.weblog_hourly_views_stream(spark, folder, run_dir=run)))
+    assert first == {(0, "/a"): 2, (1, "/b"): 1}
+    assert streams.closed_hours(spark, run).count() == 0
+    # Ten hours later: hours 0 and 1 close; a line 40 minutes late into hour 9 counts,
+    # and a copy of line 5 (same file and line number) adds nothing.
+    log_rows([("2026-01-01", "10:30:00", "/a"), ("2026-01-01", "09:50:00", "/a")], 8) \
+        .coalesce(1).write.mode("append").parquet(target)
+    log_rows([("2026-01-01", "00:10:00", "/a")], 5).coalesce(1).write.mode("append").parquet(target)
+    got = dict(((r[0].hour, r[1]), r[2]) for r in rows_of(
+        streams.weblog_hourly_views_stream(spark, folder, run_dir=run)))
+    closed = sorted((r.window_start.hour, r.page, r.views)
+                    for r in streams.closed_hours(spark, run).collect())
+    assert closed == [(0, "/a", 2), (1, "/b", 1)]
+    assert got[(10, "/a")] == 1 and got[(9, "/a")] == 1
