@@ -35,7 +35,9 @@ def _start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, wait
 
 def _aggregate_stream(spark, frame: DataFrame, keys, run: str, trigger, wait) -> DataFrame:
     """Run an update-mode aggregate into a changelog and return the latest values."""
-    writer = frame.writeStream.outputMode("update").foreachBatch(changelog_sink(f"{run}/changelog"))
+    values = [c for c in frame.columns if c not in keys]
+    writer = frame.writeStream.outputMode("update").foreachBatch(
+        changelog_sink(f"{run}/changelog", keys, values))
     _start(writer, f"{run}/checkpoint", trigger, wait)
     return latest(spark, f"{run}/changelog", keys, frame.schema)
 

@@ -90,3 +90,17 @@ def test_hourly_closes_each_hour_once(spark, scratch_dir):
                     for r in streams.closed_hours(spark, run).collect())
     assert closed == [(0, "/a", 2), (1, "/b", 1)]
     assert got[(10, "/a")] == 1 and got[(9, "/a")] == 1
+
+
+def test_changelog_compaction_keeps_newest_values(spark, scratch_dir):
+    from pyspark.sql.types import StructType, StructField, StringType, LongType
+    from quarry.streaming.changelog import changelog_sink, latest
+    sink = changelog_sink(scratch_dir, ["k"], ["n"], compact_every=2)
+    schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], [("a", 3)]]
+    for epoch, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, schema), epoch)
+    # A replayed batch is skipped.
+    sink(spark.createDataFrame([("a", 99)], schema), 4)
+    assert sorted(rows_of(latest(spark, scratch_dir, ["k"], schema))) == [
+        ("a", 3), ("b", 5), ("c", 1)]
