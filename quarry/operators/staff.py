@@ -22,10 +22,17 @@ from quarry.functions import parse_day_month_yy
 DISTINCT_EMPLOYEES_SQL = "(SELECT DISTINCT ON (eid) * FROM employees ORDER BY eid)"
 
 
-def distinct_employees(employees: DataFrame, already_distinct: bool = False) -> DataFrame:
-    """One row per eid.  Rows sharing an eid are whole copies, so ``distinct`` keeps
-    one of each and runs as a hash aggregate.  ``already_distinct`` skips the
-    shuffle for a caller that loaded the staff once and reuses them."""
+def distinct_employees(employees: DataFrame, already_distinct: bool = False,
+                       columns: list[str] | None = None) -> DataFrame:
+    """One row per eid, projected to ``columns`` (eid is always kept).
+
+    Rows sharing an eid are whole copies, so a ``distinct`` over any projection that
+    keeps eid leaves one row per employee; it runs as a hash aggregate and its
+    shuffle carries only the projected columns.  ``already_distinct`` skips the
+    shuffle for a caller that loaded the staff once and reuses them.
+    """
+    if columns:
+        employees = employees.select("eid", *[c for c in columns if c != "eid"])
     return employees if already_distinct else employees.distinct()
 
 
@@ -58,7 +65,7 @@ FROM {DISTINCT_EMPLOYEES_SQL}
 
 def salary_by_dept(employees: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Total salary per department id, whether or not departments lists it."""
-    return (distinct_employees(employees, already_distinct).groupBy("did")
+    return (distinct_employees(employees, already_distinct, ["did", "sal"]).groupBy("did")
             .agg(F.sum("sal").cast("double").alias("total_sal")))
 
 
@@ -69,7 +76,7 @@ SELECT did, sum(sal)::DOUBLE AS total_sal FROM {DISTINCT_EMPLOYEES_SQL} GROUP BY
 
 def dept_headcount_avg(employees: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Headcount and mean salary per department id."""
-    return (distinct_employees(employees, already_distinct).groupBy("did")
+    return (distinct_employees(employees, already_distinct, ["did", "sal"]).groupBy("did")
             .agg(F.count(F.lit(1)).alias("n"), F.avg("sal").alias("avg_sal")))
 
 
@@ -82,7 +89,7 @@ FROM {DISTINCT_EMPLOYEES_SQL} GROUP BY did
 def earliest_hire(employees: DataFrame, already_distinct: bool = False) -> DataFrame:
     """The first employee by parsed hire date, lowest eid on ties; rows whose date
     is empty or unparsable are left out.  Planned as a top-1, not a full sort."""
-    dated = distinct_employees(employees, already_distinct).select(
+    dated = distinct_employees(employees, already_distinct, ["ename", "hiredate"]).select(
         F.col("eid").cast("long").alias("eid"), "ename",
         parse_day_month_yy("hiredate").alias("hiredate"))
     return dated.filter(F.col("hiredate").isNotNull()).orderBy("hiredate", "eid").limit(1)
@@ -97,7 +104,7 @@ ORDER BY hiredate, eid LIMIT 1
 def earliest_hire_text_order(employees: DataFrame, already_distinct: bool = False) -> DataFrame:
     """The first employee by hire-date text compared as a string (the day-first text
     order, which is not calendar order), lowest eid on ties; empty text is ignored."""
-    return (distinct_employees(employees, already_distinct)
+    return (distinct_employees(employees, already_distinct, ["ename", "hiredate"])
             .filter(F.col("hiredate").isNotNull() & (F.col("hiredate") != ""))
             .select(F.col("eid").cast("long").alias("eid"), "ename",
                     F.col("hiredate").alias("hiredate_text"))
@@ -115,7 +122,7 @@ def salary_by_location(employees: DataFrame, departments: DataFrame,
                        already_distinct: bool = False) -> DataFrame:
     """Total salary per department location (exact text); employees of unknown
     departments are left out and locations without staff are absent."""
-    staff = distinct_employees(employees, already_distinct).select("did", "sal")
+    staff = distinct_employees(employees, already_distinct, ["did", "sal"]).select("did", "sal")
     return (staff.join(departments.select("did", "loc"), "did")
             .groupBy("loc").agg(F.sum("sal").cast("double").alias("total_sal")))
 
@@ -129,7 +136,7 @@ FROM {DISTINCT_EMPLOYEES_SQL} e JOIN departments d ON e.did = d.did GROUP BY d.l
 def paid_above_manager(employees: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Employees paid strictly more than their manager, with the manager's salary.
     A null or unknown manager id gives no row."""
-    staff = distinct_employees(employees, already_distinct)
+    staff = distinct_employees(employees, already_distinct, ["ename", "mgr", "sal"])
     worker = staff.select("eid", "ename", "mgr", "sal")
     boss = staff.select(F.col("eid").alias("boss_id"), F.col("sal").alias("manager_sal"))
     return (worker.join(boss, worker["mgr"] == boss["boss_id"])
@@ -150,7 +157,7 @@ def paid_above_average(employees: DataFrame, already_distinct: bool = False) ->
     The mean is an uncorrelated scalar subquery: Spark computes it once as its own
     small job and compares every row with it, with no join and no single-task window.
     """
-    staff = distinct_employees(employees, already_distinct)
+    staff = distinct_employees(employees, already_distinct, ["ename", "sal"])
     mean = staff.select(F.avg("sal")).scalar()
     return (staff.filter(F.col("sal") > mean)
             .select(F.col("eid").cast("long").alias("eid"), "ename", "sal"))
@@ -166,7 +173,8 @@ def name_pattern_dept(employees: DataFrame, departments: DataFrame,
                       pattern: str = "J%", already_distinct: bool = False) -> DataFrame:
     """Employees whose stored name matches a case-sensitive LIKE pattern, with their
     department name; employees of unknown departments are left out."""
-    staff = distinct_employees(employees, already_distinct).filter(F.col("ename").like(pattern))
+    staff = (distinct_employees(employees, already_distinct, ["ename", "did"])
+             .filter(F.col("ename").like(pattern)))
     return (staff.join(departments.select("did", "dname"), "did")
             .select(F.col("eid").cast("long").alias("eid"), "ename", "dname"))
 
@@ -181,7 +189,7 @@ WHERE e.ename LIKE 'J%'
 def top_salaries(employees: DataFrame, k: int = 3, already_distinct: bool = False) -> DataFrame:
     """The k best paid, lowest eid first on equal pay; ties never lengthen the list.
     Each task keeps its own k best before a final merge of k rows per task."""
-    top = (distinct_employees(employees, already_distinct)
+    top = (distinct_employees(employees, already_distinct, ["ename", "sal"])
            .select(F.col("eid").cast("long").alias("eid"), "ename", "sal")
            .orderBy(F.desc("sal"), "eid").limit(k))
     pos = F.row_number().over(Window.orderBy(F.desc("sal"), "eid")).cast("int")
@@ -198,7 +206,7 @@ def total_compensation(employees: DataFrame, already_distinct: bool = False) ->
     """Salary plus bonus per employee (a missing bonus counts 0), highest first,
     lowest eid first on ties."""
     total = F.col("sal") + F.coalesce(F.col("bonus"), F.lit(0.0))
-    return (distinct_employees(employees, already_distinct)
+    return (distinct_employees(employees, already_distinct, ["ename", "sal", "bonus"])
             .select(F.col("eid").cast("long").alias("eid"), "ename", total.alias("total"))
             .orderBy(F.desc("total"), "eid"))
 
