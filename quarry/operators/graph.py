@@ -1,7 +1,8 @@
 """Link-graph ranking and friend-list analysis.
 
-PageRank here is a fixed-round rule rather than textbook PageRank: every distinct link source starts at 1.0; in each round a page's rank is
-0.15 + 0.85 x the rank it receives, where each link carries rank(src) / out(src)
+PageRank here is a fixed-round rule rather than textbook PageRank: every distinct
+link source starts at 1.0; in each round a page's rank is 0.15 + 0.85 x the rank
+it receives, where each link carries rank(src) / out(src)
 and out(src) counts the source's links (repeats and self-links included).  A page
 that receives nothing has no rank in that round and stops contributing; nothing
 is normalised, so rank leaks at pages without out-links.
