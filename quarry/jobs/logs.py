@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.jobs._io import run_folder
+from quarry.jobs._io import run_folder, write_table
 from quarry.operators import searchlog, sketches, weblog
 from quarry.sources import read_table, write_pairs_text
 
@@ -65,17 +65,16 @@ def search_first_hit_users(spark: SparkSession, tables_dir: str,
     """Count all lines, then count first hits per user and save the sorted list as
     ``(user_id,n)`` text lines in a new folder (an existing folder fails the job).
 
-    The counts are written once as Parquet and both the text file and the returned
-    frame read them, so the log is scanned for them only once.  Returns the sorted
+    One scan and one de-duplication of the log give both the line count (written
+    to ``line_count``) and the per-user counts; they are written once as Parquet,
+    and the text file and the returned frame read them.  Returns the sorted
     ``(user_id, n)`` table."""
     log = _search(spark, tables_dir)
     out = run_folder(spark, "search_first_hit_users", run_dir)
-    total = searchlog.record_count(log).first().n
-    counts = searchlog.first_hit_users(log)
-    counts.write.mode("errorifexists").parquet(f"{out}/counts")
-    saved = spark.read.parquet(f"{out}/counts").orderBy(F.desc("n"), "user_id")
+    grouped = write_table(searchlog.lines_by_hit_user(log), f"{out}/lines_by_user")
+    grouped.agg(F.sum("n").cast("long").alias("n")).write.parquet(f"{out}/line_count")
+    saved = grouped.filter(F.col("user_id").isNotNull()).orderBy(F.desc("n"), "user_id")
     write_pairs_text(saved, "user_id", "n", f"{out}/text")
-    spark.createDataFrame([(total,)], "n long").write.parquet(f"{out}/line_count")
     return saved
 
 

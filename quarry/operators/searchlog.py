@@ -95,6 +95,26 @@ def first_hits(log: DataFrame, rank: int = 1, click: int = 1, strict: bool = Tru
     return distinct_lines(hits.select("file", "line_no", "user_id"))
 
 
+def lines_by_hit_user(log: DataFrame, rank: int = 1, click: int = 1) -> DataFrame:
+    """``(user_id, n)``: distinct lines grouped by the user of a first hit, with one
+    row of null ``user_id`` counting every other line.
+
+    One scan and one de-duplication give both the number of all lines (the sum of
+    ``n``) and the first hits per user (the non-null rows); a six-field record with
+    a non-integer rank or click fails the job.
+    """
+    parsed = parse(log)
+    rank_v, click_v = F.col("result_rank"), F.col("click_order")
+    bad = F.concat(F.lit("search record with a non-integer rank or click: "),
+                   F.col("file"), F.lit(":"), F.col("line_no").cast("string"))
+    broken = F.col("six") & (rank_v.isNull() | click_v.isNull())
+    hit = F.col("six") & (rank_v == rank) & (click_v == click)
+    user = (F.when(broken, F.raise_error(bad).cast("string"))
+            .when(hit, F.col("user_id")))
+    lines = distinct_lines(parsed.select("file", "line_no", user.alias("user_id")))
+    return lines.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def first_hit_users(log: DataFrame, rank: int = 1, click: int = 1) -> DataFrame:
     """First hits per user, most first, then by user id."""
     return (first_hits(log, rank, click).groupBy("user_id")

@@ -122,3 +122,17 @@ def test_top_users_approx_bounds(spark, data_root):
             assert user not in got
     for user, n in got.items():
         assert exact[user] - 0.001 * total <= n <= exact[user] + 0.001 * total
+
+
+def test_one_pass_line_count_and_hits(spark, data_root):
+    log = spark.read.parquet(f"{data_root}/odd/search_log.parquet")
+    rows = rows_of(searchlog.lines_by_hit_user(log))
+    assert sum(n for _, n in rows) == searchlog.record_count(log).first().n
+    assert sorted((u, n) for u, n in rows if u is not None) == sorted(
+        rows_of(searchlog.first_hit_users(log)))
+    # Made-up search lines; the second has a non-integer click order.
+    bad = spark.createDataFrame([("q", 1, "00:00:01\t0001\t[a]\t1 1\tu.test/1"),
+                                 ("q", 2, "00:00:02\t0002\t[b]\t1 x\tu.test/2")],
+                                "file string, line_no long, line string")
+    with pytest.raises(PySparkException):
+        searchlog.lines_by_hit_user(bad).collect()
