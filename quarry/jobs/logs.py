@@ -22,9 +22,10 @@ def weblog_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = No
     """Write validated records and the quarantine (other non-header lines with their
     field count) in one pass; returns the records table."""
     out = run_folder(spark, "weblog_ingest", run_dir)
-    weblog.ingest(_access(spark, tables_dir)).write.partitionBy("kind").parquet(out)
-    return spark.read.parquet(f"{out}/kind=records").select(
-        "file", "line_no", "ip", "page", "fields")
+    split = weblog.ingest(_access(spark, tables_dir))
+    split.write.partitionBy("kind").parquet(out)
+    return (spark.read.schema(split.schema).parquet(out).filter(F.col("kind") == "records")
+            .select("file", "line_no", "ip", "page", "fields"))
 
 
 def weblog_record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,8 +53,10 @@ def search_log_ingest(spark: SparkSession, tables_dir: str,
     """Write typed search records and the quarantine (with a reason) in one pass;
     returns the records table."""
     out = run_folder(spark, "search_log_ingest", run_dir)
-    searchlog.ingest(_search(spark, tables_dir)).write.partitionBy("kind").parquet(out)
-    return spark.read.parquet(f"{out}/kind=records").select(*searchlog.RECORD_COLUMNS)
+    split = searchlog.ingest(_search(spark, tables_dir))
+    split.write.partitionBy("kind").parquet(out)
+    return (spark.read.schema(split.schema).parquet(out).filter(F.col("kind") == "records")
+            .select(*searchlog.RECORD_COLUMNS))
 
 
 def search_record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
