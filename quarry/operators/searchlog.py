@@ -47,10 +47,11 @@ def ingest(log: DataFrame) -> DataFrame:
     """Distinct lines split into typed records and quarantined lines in one pass.
 
     Returns ``kind`` ('records' or 'quarantine') with the record columns, and for
-    quarantined lines the raw ``line`` and ``reason``.  Write it partitioned by
-    ``kind`` to get both tables from one scan.
+    quarantined lines the raw ``line`` and ``reason``.  Copies are dropped on the raw
+    line before parsing, so each distinct line is shuffled and parsed once.  Write
+    it partitioned by ``kind`` to get both tables from one scan.
     """
-    parsed = distinct_lines(parse(log).drop("fields"))
+    parsed = parse(distinct_lines(log.select("file", "line_no", "line"))).drop("fields")
     good = F.col("reason").isNull()
 
     def keep(c: str):

@@ -48,10 +48,13 @@ def ingest(log: DataFrame) -> DataFrame:
 
     Returns ``kind`` ('records' or 'quarantine'), file, line_no, ip, page, fields,
     line and n_fields.  Records keep their fields and leave ``line`` null; quarantined
-    lines keep the raw line and their field count.  Writing this frame partitioned by
-    ``kind`` gives both tables from one scan and one shuffle.
+    lines keep the raw line and their field count.  Copies are dropped on the raw
+    ``(file, line_no, line)`` before parsing, so the shuffle carries each line once
+    and parsing runs after it, once per distinct line.  Writing this frame
+    partitioned by ``kind`` gives both tables from one scan and one shuffle.
     """
-    parsed = distinct_lines(parse_lines(log))
+    lines = distinct_lines(after_header(log.select("file", "line_no", "line"), HEADER_LINES))
+    parsed = parse_lines(lines, header_lines=0)
     rec = F.col("is_record")
     return parsed.select(
         F.when(rec, F.lit("records")).otherwise(F.lit("quarantine")).alias("kind"),
