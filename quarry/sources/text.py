@@ -14,18 +14,27 @@ from pyspark.sql import functions as F
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as ``(file, line_no, line)`` with 1-based line numbers.
 
-    Line numbers need the order of lines inside each file.  Splits of one file are
-    ordered by their byte offset and rows inside a split by a scan-time id, then
-    numbered per file with a window over the file path, so each file is numbered by
-    one task.  Use this for modest files; large logs should arrive with line numbers.
+    A file may be read as several splits, and every line belongs to exactly one
+    split.  Inside a split rows are read in order and get consecutive scan ids, so
+    a small table with one row per split (its first scan id and row count) gives
+    each split's first line number through a running sum over the file's splits.
+    Lines are then numbered by a join with that table: the lines themselves are
+    never shuffled or gathered per file, only the per-split table is.
     """
     raw = (spark.read.text(path)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("scan_id")))
-    order = Window.partitionBy("file").orderBy("block_start", "scan_id")
-    return raw.select("file", F.row_number().over(order).cast("long").alias("line_no"), "line")
+    splits = raw.groupBy("file", "block_start").agg(F.min("scan_id").alias("first_id"),
+                                                     F.count(F.lit(1)).alias("rows"))
+    before = Window.partitionBy("file").orderBy("block_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = splits.withColumn("offset", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+    numbered = raw.join(splits.select("file", "block_start", "first_id", "offset"),
+                        ["file", "block_start"])
+    line_no = F.col("offset") + F.col("scan_id") - F.col("first_id") + 1
+    return numbered.select("file", line_no.cast("long").alias("line_no"), "line")
 
 
 def read_delimited(spark: SparkSession, path: str, delimiter: str,

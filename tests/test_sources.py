@@ -52,3 +52,21 @@ def test_csv_reads_typed_and_fails_fast(spark, scratch_dir):
     bad = write_text(scratch_dir, "bad.txt", ["x,ACCOUNTING,NEW YORK"])
     with pytest.raises(Exception):
         read_csv(spark, bad, "did int, dname string, loc string").collect()
+
+
+def test_line_numbers_across_many_splits(spark, scratch_dir):
+    # Two made-up files of numbered lines, read with a tiny split size so each
+    # file spans many splits.
+    for name, n in [("big1.txt", 3000), ("big2.txt", 1700)]:
+        write_text(scratch_dir, name, [f"{name} line {i}" for i in range(1, n + 1)])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_text_lines(spark, scratch_dir)
+        assert df.rdd.getNumPartitions() > 10
+        got = rows_of(df)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 4700
+    for f, n, line in got:
+        assert line == f"{os.path.basename(f)} line {n}"
