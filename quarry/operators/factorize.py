@@ -32,7 +32,8 @@ MAX_AGGREGATE_RANK = 40
 
 def normal_equations(cells: DataFrame, fixed: DataFrame, entity: str, other: str,
                      value: str, rank: int) -> DataFrame:
-    """Per ``entity``: the upper triangle of sum v v^T, sum value * v and the count.
+    """Per ``entity``: the upper triangle of sum v v^T, sum value * v, sum value^2
+    and the count.
 
     ``cells`` holds ``(entity, other, value)``; ``fixed`` holds ``(id, features)``
     for the other side; cells whose other side has no factors drop out.
@@ -45,11 +46,15 @@ def normal_equations(cells: DataFrame, fixed: DataFrame, entity: str, other: str
     aggs = [F.sum(comp[i] * comp[j]).alias(f"g_{i}_{j}")
             for i in range(rank) for j in range(i, rank)]
     aggs += [F.sum(F.col(value).cast("double") * comp[i]).alias(f"b_{i}") for i in range(rank)]
+    aggs.append(F.sum(F.col(value).cast("double") ** 2).alias("vv"))
     aggs.append(F.count(F.lit(1)).alias("n"))
     return joined.groupBy(entity).agg(*aggs)
 
 
-def _solver(entity: str, rank: int, reg: float):
+def _solver(entity: str, rank: int, reg: float, with_error: bool = False):
+    """Batched solve of the per-entity systems.  With ``with_error`` it also returns
+    each entity's squared error over its cells at the new factors,
+    sum value^2 - 2 x.b + x^T G x (G and b without the ridge term), and its cell count."""
     iu = np.triu_indices(rank)
     g_cols = [f"g_{i}_{j}" for i in range(rank) for j in range(i, rank)]
     b_cols = [f"b_{i}" for i in range(rank)]
@@ -60,15 +65,20 @@ def _solver(entity: str, rank: int, reg: float):
                 continue
             m = len(pdf)
             upper = pdf[g_cols].to_numpy(dtype=np.float64)
-            a = np.zeros((m, rank, rank))
-            a[:, iu[0], iu[1]] = upper
-            a = a + np.triu(a, 1).transpose(0, 2, 1)
+            gram = np.zeros((m, rank, rank))
+            gram[:, iu[0], iu[1]] = upper
+            gram = gram + np.triu(gram, 1).transpose(0, 2, 1)
             n = pdf["n"].to_numpy(dtype=np.float64)
+            a = gram.copy()
             a[:, np.arange(rank), np.arange(rank)] += (reg * n)[:, None]
             b = pdf[b_cols].to_numpy(dtype=np.float64)
             x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
-            yield pd.DataFrame({"id": pdf[entity].astype("int64").to_numpy(),
-                                "features": list(x)})
+            out = {"id": pdf[entity].astype("int64").to_numpy(), "features": list(x)}
+            if with_error:
+                fit = np.einsum("mi,mij,mj->m", x, gram, x)
+                out["sse"] = pdf["vv"].to_numpy(dtype=np.float64) - 2 * np.einsum("mi,mi->m", x, b) + fit
+                out["n"] = pdf["n"].astype("int64").to_numpy()
+            yield pd.DataFrame(out)
     return run
 
 
@@ -80,6 +90,16 @@ def refit(cells: DataFrame, fixed: DataFrame, entity: str, other: str, value: st
     return eq.mapInPandas(_solver(entity, rank, reg), "id long, features array<double>")
 
 
+def refit_with_error(cells: DataFrame, fixed: DataFrame, entity: str, other: str, value: str,
+                     rank: int, reg: float) -> DataFrame:
+    """As ``refit``, plus ``sse`` (squared error of the entity's cells at its new
+    factors) and ``n`` (its cell count): the error of the whole refit is then a sum
+    over one row per entity, with no second pass over the cells."""
+    eq = normal_equations(cells, fixed, entity, other, value, rank)
+    return eq.mapInPandas(_solver(entity, rank, reg, with_error=True),
+                          "id long, features array<double>, sse double, n long")
+
+
 def rating_cells(train: DataFrame) -> DataFrame:
     """Distinct ``(user_id, item_id)`` of the rows with ``value`` their mean rating."""
     return train.groupBy("user_id", "item_id").agg(F.avg("rating").alias("value"))
@@ -107,7 +127,10 @@ def dense_factorize(spark: SparkSession, cells: DataFrame, state_dir: str, rank:
     """Alternating refits: each round refits items with users fixed, then users with
     items fixed, and measures the error over all cells.
 
-    Every finished step (item factors, user factors, error) of a round is written
+    The error after a round comes from the user refit itself (see
+    ``refit_with_error``): every cell's user is refitted in that step, so the summed
+    per-user errors cover all cells with no extra join.  Every finished step (item
+    factors, user factors, error) of a round is written
     once under ``state_dir/round=r`` and read back, which cuts the lineage and lets
     a stopped run resume from its last finished step.  Returns ``(errors, users, items)`` where ``errors`` is
     ``(iteration, rmse)``.
@@ -122,10 +145,13 @@ def dense_factorize(spark: SparkSession, cells: DataFrame, state_dir: str, rank:
         path = f"{base}/round={r}"
         items = spark.read.parquet(write_once(
             refit(cells, users, "item_id", "user_id", "value", rank, reg), f"{path}/items"))
-        users = spark.read.parquet(write_once(
-            refit(cells, items, "user_id", "item_id", "value", rank, reg), f"{path}/users"))
+        solved = spark.read.parquet(write_once(
+            refit_with_error(cells, items, "user_id", "item_id", "value", rank, reg),
+            f"{path}/users"))
+        users = solved.select("id", "features")
+        rmse = F.sqrt(F.sum("sse") / F.sum("n"))
         errors.append(write_once(
-            reconstruction_rmse(cells, users, items).select(F.lit(r).alias("iteration"), "rmse"),
+            solved.agg(rmse.alias("rmse")).select(F.lit(r).alias("iteration"), "rmse"),
             f"{path}/error"))
     errors_df = spark.read.parquet(*errors)
     return errors_df.select(F.col("iteration").cast("int"), "rmse"), users, items
