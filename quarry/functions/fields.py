@@ -20,28 +20,35 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def whitespace_fields(line: str | Column) -> Column:
-    """Split a line at runs of ASCII white space, as Java's ``split("\\s+")`` does.
-
-    Trailing empty fields are dropped, leading white space gives an empty first
-    field, an empty line is one empty field and a line of only white space has no
-    field at all.  Runs are first collapsed to one space (one regex pass with a
-    pattern compiled once per task) and trailing spaces cut; the split on a single
-    space then takes the JVM's non-regex path instead of compiling a pattern per row.
+def java_split(line: str | Column, separator: str) -> Column:
+    """Split at runs of ``separator`` (a regex character class followed by ``+``) with
+    Java's ``String.split`` rules: trailing empty fields are dropped, a leading
+    separator gives an empty first field, an empty line is one empty field and a
+    line of only separators has no field at all.
+
+    Runs are first collapsed to one space (one regex pass with a pattern compiled
+    once per task) and trailing spaces cut; the split on a single space then takes
+    the JVM's non-regex path instead of compiling a pattern per row.  The separator
+    class must match the space character.
     """
     line = _col(line)
-    collapsed = F.rtrim(F.regexp_replace(line, ASCII_WHITESPACE, " "))
+    collapsed = F.rtrim(F.regexp_replace(line, separator, " "))
     return (F.when((line != F.lit("")) & (collapsed == F.lit("")),
                    F.array().cast("array<string>"))
             .otherwise(F.split(collapsed, " ", -1)))
 
 
-def word_tokens(line: str | Column) -> Column:
-    """Words of a line: maximal runs of ASCII letters, digits and underscores.
+def whitespace_fields(line: str | Column) -> Column:
+    """Split a line at runs of ASCII white space, as Java's ``split("\\s+")`` does
+    (see ``java_split``)."""
+    return java_split(line, ASCII_WHITESPACE)
 
-    Returns an array that may hold empty strings (at the ends); callers drop them.
-    """
-    return F.split(_col(line), NON_WORD, -1)
+
+def word_tokens(line: str | Column) -> Column:
+    """Words of a line: maximal runs of ASCII letters, digits and underscores, split
+    with Java's rules, so a leading separator or an empty line yields one empty
+    word; callers that count only real words drop the empty strings."""
+    return java_split(line, NON_WORD)
 
 
 def is_int_text(text: str | Column) -> Column:

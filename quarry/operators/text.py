@@ -14,28 +14,30 @@ from pyspark.sql import functions as F
 from quarry.functions import word_tokens
 
 
-def words(lines: DataFrame) -> DataFrame:
+def words(lines: DataFrame, column: str = "line", keep_empty: bool = False) -> DataFrame:
     """One row per word occurrence: ``word``.  Splitting and exploding run in the
-    scan stage; only the ``line`` column is read."""
-    return (lines.select(F.explode(word_tokens("line")).alias("word"))
-            .filter(F.col("word") != ""))
+    scan stage; only ``column`` is read.  ``keep_empty`` keeps the empty word that a
+    leading separator or an empty line produces under Java's split rules."""
+    found = lines.select(F.explode(word_tokens(column)).alias("word"))
+    return found if keep_empty else found.filter(F.col("word") != "")
 
 
-def word_count(lines: DataFrame) -> DataFrame:
+def word_count(lines: DataFrame, column: str = "line", keep_empty: bool = False) -> DataFrame:
     """Occurrences per word, most frequent first, then by word.  Frequent words are
     combined inside each task before the shuffle (partial aggregation)."""
-    return (words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return (words(lines, column, keep_empty).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.desc("n"), "word"))
 
 
-def words_by_length(lines: DataFrame) -> DataFrame:
+def words_by_length(lines: DataFrame, column: str = "line") -> DataFrame:
     """Distinct words grouped by length, each list sorted.
 
     Words are made distinct first (a partial-aggregated shuffle on the word), so a
     length group gathers each word once; the lists are the requested output and
     hold every distinct word of that length.
     """
-    distinct = words(lines).distinct()
+    distinct = words(lines, column).distinct()
     return (distinct.groupBy(F.length("word").alias("length"))
             .agg(F.sort_array(F.collect_list("word")).alias("words"),
                  F.count(F.lit(1)).alias("n")))

@@ -35,6 +35,12 @@ def test_word_rules(spark):
     assert by_len[3] == (["x_1"], 1)
 
 
+def test_keep_empty_follows_java_split(spark):
+    df = lines(spark, ["# a b.", "", "...", "A a"])
+    assert dict(rows_of(text.word_count(df))) == {"a": 2, "A": 1, "b": 1}
+    assert dict(rows_of(text.word_count(df, keep_empty=True))) == {"a": 2, "A": 1, "b": 1, "": 2}
+
+
 def test_words_by_length_golden(spark):
     df = lines(spark, ["A mk cd abc zp"])
     got = sorted(rows_of(text.words_by_length(df)))
