@@ -31,6 +31,7 @@ def pagerank(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -
 
 def pagerank_top_pages(spark: SparkSession, tables_dir: str,
                        run_dir: str | None = None) -> DataFrame:
+    """The hundred highest-ranked pages after the last round, numbered from 1."""
     return graph.top_ranked(pagerank(spark, tables_dir, run_dir), 100)
 
 
@@ -42,8 +43,10 @@ def friend_edges(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
 
 
 def friend_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing as an ordered pair with the lister's whole sorted list."""
     return graph.friend_pairs(read_table(spark, tables_dir, "friend_lists"))
 
 
 def mutual_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friends common to both people of each listed pair (empty for one-way pairs)."""
     return graph.mutual_friends(read_table(spark, tables_dir, "friend_lists"))

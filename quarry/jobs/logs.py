@@ -29,22 +29,27 @@ def weblog_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = No
 
 
 def weblog_record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct web log lines after each file's four header lines."""
     return weblog.record_count(_access(spark, tables_dir))
 
 
 def weblog_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most requested pages, ties by page."""
     return weblog.top_pages(_access(spark, tables_dir), 10)
 
 
 def weblog_page_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten pages with the most distinct visitor IPs, with those IPs sorted."""
     return weblog.page_visitors(_access(spark, tables_dir), 10)
 
 
 def weblog_page_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and distinct visitor IPs of every page with records."""
     return weblog.page_stats(_access(spark, tables_dir))
 
 
 def weblog_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact views and a HyperLogLog estimate of distinct IPs per page."""
     return weblog.visitors_approx(_access(spark, tables_dir))
 
 
@@ -60,6 +65,7 @@ def search_log_ingest(spark: SparkSession, tables_dir: str,
 
 
 def search_record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct search log lines, whatever they hold."""
     return searchlog.record_count(_search(spark, tables_dir))
 
 

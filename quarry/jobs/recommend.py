@@ -53,6 +53,7 @@ def ratings_load(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
 
 
 def ratings_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating with its train, validation or test split."""
     return recommend.ratings_split(_ratings(spark, tables_dir))
 
 
@@ -74,6 +75,7 @@ def als_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def als_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation error of the fixed-parameter model (all-rows and scored-rows forms)."""
     users, items = recommend.factor_tables(fixed_model(spark, tables_dir))
     return recommend.rmse(users, items, _split(spark, tables_dir, "validation"))
 
@@ -121,14 +123,17 @@ def als_holdout_eval(spark: SparkSession, tables_dir: str, run_dir: str | None =
 
 
 def recommend_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five best-scoring films for every user the model knows."""
     return recommend.recommend_items(fixed_model(spark, tables_dir), 5)
 
 
 def recommend_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five best-scoring users for every film the model knows."""
     return recommend.recommend_users(fixed_model(spark, tables_dir), 5)
 
 
 def recommend_titled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten numbered, titled film recommendations for every known user."""
     recs = recommend.recommend_items(fixed_model(spark, tables_dir), 10)
     return recommend.with_titles(recs, recommend.title_lookup(read_table(spark, tables_dir, "films")))
 
@@ -162,12 +167,14 @@ def _dense(spark, tables_dir, run_dir):
 
 
 def dense_factorize(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Error after each of five alternating refit rounds over the train cells."""
     errors, _, _ = _dense(spark, tables_dir, run_dir)
     return errors
 
 
 def reconstruction_rmse(spark: SparkSession, tables_dir: str,
                         run_dir: str | None = None) -> DataFrame:
+    """Error of the final dense factors over the train cells."""
     _, users, items = _dense(spark, tables_dir, run_dir)
     cells = factorize.rating_cells(_split(spark, tables_dir, "train"))
     return factorize.reconstruction_rmse(cells, users, items)

@@ -10,10 +10,12 @@ from quarry.sources import read_table
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every word of the notes, most frequent first."""
     return text.word_count(read_table(spark, tables_dir, "text_lines"))
 
 
 def words_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct words of the notes grouped by length, each list sorted."""
     return text.words_by_length(read_table(spark, tables_dir, "text_lines"))
 
 
@@ -25,10 +27,12 @@ def word_frequency_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Typed weather readings with a validity flag, written as a table."""
     out = run_folder(spark, "weather_ingest", run_dir)
     readings = weather.readings(read_table(spark, tables_dir, "weather_records"))
     return write_table(readings, f"{out}/readings")
 
 
 def weather_yearly_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest valid temperature reading of every year."""
     return weather.yearly_max(read_table(spark, tables_dir, "weather_records"))
