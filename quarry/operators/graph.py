@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import ASCII_WHITESPACE
-from quarry.session import write_once
+from quarry.session import partitions_for, write_once
 
 # ---------------------------------------------------------------- PageRank
 
@@ -66,9 +66,11 @@ def pagerank_rounds(spark: SparkSession, links: DataFrame, state_dir: str,
     base = state_dir.rstrip("/")
     # The weights are hash-partitioned by source once and kept for all rounds, so a
     # round's join shuffles only the ranks (one row per page), never the links.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    weights = (spark.read.parquet(write_once(link_weights(links), f"{base}/weights"))
-               .repartition(parts, "src").persist())
+    # Their partition count follows their size, so small graphs do not pay for
+    # hundreds of tiny tasks every round and large ones get enough of them.
+    weights_path = write_once(link_weights(links), f"{base}/weights")
+    parts = partitions_for(spark, weights_path)
+    weights = spark.read.parquet(weights_path).repartition(parts, "src").persist()
     ranks = initial_ranks(links)
     paths = []
     for r in range(1, iterations + 1):

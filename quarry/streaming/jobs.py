@@ -23,11 +23,21 @@ LATENESS_HOURS = 6
 LATENESS = f"{LATENESS_HOURS} hours"
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, wait: bool,
-           path: str | None = None):
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
+           trigger: dict | None, wait: bool, path: str | None = None,
+           partitions: int | None = None):
+    """Start a query.  The number of state partitions of a stateful query is fixed
+    when it first starts (a restart keeps the checkpoint's), so it is set for the
+    start: ``partitions`` if given, else twice the cluster's cores."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**trigger) if trigger else writer.trigger(availableNow=True)
-    query = writer.start(path) if path else writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or 2 * spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(key, before)
     if wait:
         query.awaitTermination()
     return query
@@ -38,7 +48,7 @@ def _aggregate_stream(spark, frame: DataFrame, keys, run: str, trigger, wait) ->
     values = [c for c in frame.columns if c not in keys]
     writer = frame.writeStream.outputMode("update").foreachBatch(
         changelog_sink(f"{run}/changelog", keys, values))
-    _start(writer, f"{run}/checkpoint", trigger, wait)
+    _start(spark, writer, f"{run}/checkpoint", trigger, wait)
     return latest(spark, f"{run}/changelog", keys, frame.schema)
 
 
@@ -88,7 +98,7 @@ def weblog_hourly_views_stream(spark: SparkSession, tables_dir: str, run_dir: st
              .select(F.col("window.start").alias("window_start"), "page", "views", "last_ts"))
     writer = hours.writeStream.outputMode("update").foreachBatch(
         hourly.hourly_sink(run, LATENESS_HOURS))
-    _start(writer, f"{run}/checkpoint", trigger, wait)
+    _start(spark, writer, f"{run}/checkpoint", trigger, wait)
     return hourly.current_hours(spark, run)
 
 
@@ -121,7 +131,7 @@ def weather_yearly_max_stream(spark: SparkSession, tables_dir: str, run_dir: str
 
 def _ingest_stream(spark, frame: DataFrame, run: str, trigger, wait) -> None:
     writer = frame.writeStream.format("parquet").outputMode("append").partitionBy("kind")
-    _start(writer, f"{run}/checkpoint", trigger, wait, f"{run}/tables")
+    _start(spark, writer, f"{run}/checkpoint", trigger, wait, f"{run}/tables")
 
 
 def weblog_ingest_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
