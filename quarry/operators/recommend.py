@@ -239,9 +239,9 @@ def grid_search(spark: SparkSession, train: DataFrame, validation: DataFrame, st
     lowest ``val_rmse``, the first in nesting order on ties.  Each finished fit is
     recorded once under ``state_dir/fits`` and skipped when the search is restarted.
     The best model so far is saved (``ALSModel`` format) under
-    ``state_dir/models/trial=t`` before its record, so the winner is always on storage.  Fits run
-    ``parallelism`` at a time from driver threads; each fit is itself a distributed
-    job, and the two splits are cached once for all of them.
+    ``state_dir/models/trial=t`` before its record, so the winner is always on
+    storage.  Fits run ``parallelism`` at a time from driver threads; each fit is
+    itself a distributed job, and the two splits are cached once for all of them.
     """
     base = state_dir.rstrip("/")
     train = train.select("user_id", "item_id", "rating").persist()
