@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quarry.jobs._io import input_run_folder, run_folder, write_table
 from quarry.operators import factorize, recommend
-from quarry.session import committed_attempt, input_fingerprint, save_model_once, work_dir
+from quarry.session import (committed_attempt, input_fingerprint, save_model_once, stored_bytes,
+                            work_dir)
 from quarry.sources import read_table, table_path
 
 RANK, ITERATIONS, REG = 10, 10, 0.01
@@ -91,7 +92,12 @@ def tuning_search(spark: SparkSession, tables_dir: str, run_dir: str | None = No
     state = run_folder(spark, "als_grid_search", run_dir)
     train = _split(spark, tables_dir, "train")
     val = _split(spark, tables_dir, "validation")
-    return state, recommend.grid_search(spark, train, val, state)
+    # Small inputs make each fit a chain of short stages, so many fits at once keep
+    # the cores busy; on large inputs a single fit fills the cluster and each
+    # concurrent fit caches its own rating blocks, so only a couple run together.
+    small = stored_bytes(spark, table_path(tables_dir, "ratings")) < (1 << 30)
+    return state, recommend.grid_search(spark, train, val, state,
+                                        parallelism=8 if small else 2)
 
 
 def als_grid_search(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
