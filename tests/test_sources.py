@@ -70,3 +70,12 @@ def test_line_numbers_across_many_splits(spark, scratch_dir):
     assert len(got) == 4700
     for f, n, line in got:
         assert line == f"{os.path.basename(f)} line {n}"
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch_dir):
+    from quarry.__main__ import main, resolve
+    from quarry.jobs import logs
+    assert resolve("logs.weblog_top_pages") is logs.weblog_top_pages
+    out = os.path.join(scratch_dir, "top")
+    main(["logs.weblog_top_pages", f"{data_root}/sf0.001", "--out", out])
+    assert spark.read.parquet(out).count() == 10
