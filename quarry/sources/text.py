@@ -42,12 +42,18 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str,
     """Delimited text without quoting as a typed table.
 
     ``columns`` lists ``(name, type)`` for the leading fields; later fields are
-    ignored.  Casts follow the session's ANSI setting, so a bad number fails the job.
+    ignored.  An empty field of a non-string type is null.  Casts follow the ANSI
+    setting, so a bad number fails the job.
     """
     pattern = "\\" + delimiter if delimiter in "|.^$*+?()[]{}\\" else delimiter
     parts = F.split(F.col("value"), pattern, -1)
+
+    def field(i: int, dtype: str):
+        text = F.get(parts, i)
+        return (text if dtype == "string" else F.nullif(text, F.lit("")).cast(dtype))
+
     return spark.read.text(path).select(
-        *[F.get(parts, i).cast(dtype).alias(name) for i, (name, dtype) in enumerate(columns)])
+        *[field(i, dtype).alias(name) for i, (name, dtype) in enumerate(columns)])
 
 
 def read_fixed_width(spark: SparkSession, path: str,
