@@ -131,12 +131,23 @@ def friend_lists_merged(edges: DataFrame) -> DataFrame:
     return edges.groupBy("person").agg(F.sort_array(F.collect_list("friend")).alias("friends"))
 
 
-def friend_pairs(friend_lists: DataFrame) -> DataFrame:
+def friend_pairs(friend_lists: DataFrame, piece_size: int = 4096) -> DataFrame:
     """Every listing as an ordered pair ``(a, b)`` with the lister and the lister's
-    whole sorted list.  The list is exploded against itself after one grouping by
-    person, so no join is needed; the output holds each list once per friend in it."""
+    whole sorted list.
+
+    Each merged list is exploded against itself after one grouping by person, so no
+    join is needed; the output holds each list once per friend in it.  A person
+    whose list is long would emit the square of its length from one task, so lists
+    are cut into pieces of ``piece_size`` friends spread over tasks by
+    (person, piece), and each piece emits only its own friends' rows.
+    """
     merged = friend_lists_merged(friend_edges(friend_lists))
-    listed = merged.select("person", "friends", F.explode("friends").alias("friend"))
+    last_piece = F.floor((F.size("friends") - 1) / piece_size).cast("int")
+    pieces = (merged.select("person", "friends",
+                            F.explode(F.sequence(F.lit(0), last_piece)).alias("piece"))
+              .repartition("person", "piece"))
+    own = F.slice("friends", F.col("piece") * piece_size + 1, F.lit(piece_size))
+    listed = pieces.select("person", "friends", F.explode(own).alias("friend"))
     return listed.select(F.least("person", "friend").alias("a"),
                          F.greatest("person", "friend").alias("b"),
                          F.col("person").alias("lister"), "friends")

@@ -94,3 +94,10 @@ def test_friend_list_cleaning(spark):
     mutual = dict(((a, b), m) for a, b, m in rows_of(graph.mutual_friends(df)))
     assert mutual[("p1", "p2")] == ["p4"]
     assert mutual[("p1", "p4")] == []
+
+
+def test_friend_pairs_long_lists_split_into_pieces(spark, data_root):
+    lists = spark.read.parquet(f"{data_root}/odd/friend_lists.parquet")
+    whole = rows_of(graph.friend_pairs(lists))
+    pieces = rows_of(graph.friend_pairs(lists, piece_size=3))
+    same_rows(pieces, whole)
