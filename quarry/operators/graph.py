@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import ASCII_WHITESPACE
-from quarry.session import partitions_for, write_once
+from quarry.session import write_once
 
 # ---------------------------------------------------------------- PageRank
 
@@ -39,45 +39,72 @@ def initial_ranks(links: DataFrame) -> DataFrame:
     return links.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
 
 
-def pagerank_round(weights: DataFrame, ranks: DataFrame, damping: float = 0.85) -> DataFrame:
+def pagerank_round(weights: DataFrame, ranks: DataFrame, damping: float = 0.85,
+                   heavy: DataFrame | None = None) -> DataFrame:
     """One round: ``(node, rank)`` for every page that receives rank.
 
     The join is on the source page; the sum per destination is partially
     aggregated, so hub pages that receive a large share of links are combined
-    inside each task.  Adaptive execution splits a join partition that a
-    high out-degree source would make oversized.
+    inside each task.  With ``heavy`` (see ``heavy_sources``) the weights carry a
+    ``salt`` and each heavy source's rank row is repeated once per salt, so the
+    links of a source with a huge out-degree are joined in several tasks.
     """
-    sent = weights.join(ranks.withColumnRenamed("node", "src"), "src")
+    sent_ranks = ranks.withColumnRenamed("node", "src")
+    keys = ["src"]
+    if heavy is not None:
+        pieces = F.coalesce(F.col("pieces"), F.lit(1))
+        sent_ranks = (sent_ranks.join(F.broadcast(heavy), "src", "left")
+                      .select("src", "rank",
+                              F.explode(F.sequence(F.lit(0), pieces - 1)).alias("salt")))
+        keys = ["src", "salt"]
+    sent = weights.join(sent_ranks, keys)
     return (sent.groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("received"))
             .select("node", ((1.0 - damping) + damping * F.col("received")).alias("rank")))
 
 
+def heavy_sources(weights: DataFrame, piece_size: int) -> DataFrame:
+    """``(src, pieces)`` for sources with more than ``piece_size`` distinct
+    destinations; at most (links / piece_size) rows, so it is safe to broadcast."""
+    return (weights.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") > piece_size)
+            .select("src", F.ceil(F.col("n") / piece_size).cast("int").alias("pieces")))
+
+
+def salted_weights(weights: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Weights with ``salt``: 0 for ordinary sources, a hash of the destination over
+    the source's pieces for heavy ones."""
+    salt = F.when(F.col("pieces").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64("dst"), F.col("pieces")).cast("int"))
+    return (weights.join(F.broadcast(heavy), "src", "left")
+            .select("src", "dst", "w", salt.alias("salt")))
+
+
 def pagerank_rounds(spark: SparkSession, links: DataFrame, state_dir: str,
-                    iterations: int = 20, damping: float = 0.85) -> DataFrame:
+                    iterations: int = 20, damping: float = 0.85,
+                    piece_size: int = 1_000_000) -> DataFrame:
     """Run the rounds, writing each finished round under ``state_dir/ranks/iteration=r``.
 
     A round's table is read back before the next round starts, which cuts the
     lineage (plans stay one round deep) and makes the run resumable: committed
     rounds are not recomputed, so a stopped run continues from its last finished
-    round with the same final ranks.  Returns every round as
+    round with the same final ranks.  The link weights are computed once, salted for
+    sources with more than ``piece_size`` destinations (so no join task holds a heavy
+    source's links alone) and cached for all rounds.  Returns every round as
     ``(iteration, node, rank)``.
     """
     base = state_dir.rstrip("/")
-    # The weights are hash-partitioned by source once and kept for all rounds, so a
-    # round's join shuffles only the ranks (one row per page), never the links.
-    # Their partition count follows their size, so small graphs do not pay for
-    # hundreds of tiny tasks every round and large ones get enough of them.
-    weights_path = write_once(link_weights(links), f"{base}/weights")
-    parts = partitions_for(spark, weights_path)
-    weights = spark.read.parquet(weights_path).repartition(parts, "src").persist()
+    weights = spark.read.parquet(write_once(link_weights(links), f"{base}/weights"))
+    heavy = spark.read.parquet(write_once(heavy_sources(weights, piece_size), f"{base}/heavy"))
+    salted = salted_weights(weights, heavy).persist()
     ranks = initial_ranks(links)
     paths = []
     for r in range(1, iterations + 1):
-        path = write_once(pagerank_round(weights, ranks, damping), f"{base}/ranks/iteration={r}")
+        path = write_once(pagerank_round(salted, ranks, damping, heavy),
+                          f"{base}/ranks/iteration={r}")
         ranks = spark.read.parquet(path)
         paths.append(path)
-    weights.unpersist()
+    salted.unpersist()
     return (spark.read.option("basePath", f"{base}/ranks").parquet(*paths)
             .select(F.col("iteration").cast("int").alias("iteration"), "node", "rank"))
 

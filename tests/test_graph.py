@@ -101,3 +101,12 @@ def test_friend_pairs_long_lists_split_into_pieces(spark, data_root):
     whole = rows_of(graph.friend_pairs(lists))
     pieces = rows_of(graph.friend_pairs(lists, piece_size=3))
     same_rows(pieces, whole)
+
+
+def test_pagerank_with_salted_heavy_sources(spark, data_root, scratch_dir):
+    # Every source with more than two destinations is split into pieces; the ranks
+    # must not change.
+    tables = f"{data_root}/odd"
+    links = spark.read.parquet(f"{tables}/page_links.parquet")
+    got = rows_of(graph.pagerank_rounds(spark, links, scratch_dir, 20, piece_size=2))
+    close_rows(got, duck(tables, graph.PAGERANK_TRACE_SQL), rel=1e-9)
