@@ -89,14 +89,18 @@ def pagerank_rounds(spark: SparkSession, links: DataFrame, state_dir: str,
     lineage (plans stay one round deep) and makes the run resumable: committed
     rounds are not recomputed, so a stopped run continues from its last finished
     round with the same final ranks.  The link weights are computed once, salted for
-    sources with more than ``piece_size`` destinations (so no join task holds a heavy
-    source's links alone) and cached for all rounds.  Returns every round as
+    sources with more than ``piece_size`` destinations when there are any (so no join
+    task holds a heavy source's links alone) and cached for all rounds.  Returns every round as
     ``(iteration, node, rank)``.
     """
     base = state_dir.rstrip("/")
     weights = spark.read.parquet(write_once(link_weights(links), f"{base}/weights"))
     heavy = spark.read.parquet(write_once(heavy_sources(weights, piece_size), f"{base}/heavy"))
-    salted = salted_weights(weights, heavy).persist()
+    if heavy.isEmpty():
+        heavy = None
+        salted = weights.persist()
+    else:
+        salted = salted_weights(weights, heavy).persist()
     ranks = initial_ranks(links)
     paths = []
     for r in range(1, iterations + 1):
