@@ -51,9 +51,12 @@ def hourly_sink(run: str, lateness_hours: int) -> Callable[[DataFrame, int], Non
     base = run.rstrip("/")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        """Fold one micro-batch's updates in; the batch is read several times, so it
+        is cached for the duration of the call."""
         spark = batch.sparkSession
         if epoch_id in _committed_epochs(spark, f"{base}/open"):
             return
+        batch = batch.persist()
         previous = _before(spark, f"{base}/open", epoch_id, OPEN_SCHEMA)
         old_horizon = _before(spark, f"{base}/horizon", epoch_id, HORIZON_SCHEMA)
         updates = batch.select(*KEYS, "views")
@@ -61,18 +64,17 @@ def hourly_sink(run: str, lateness_hours: int) -> Callable[[DataFrame, int], Non
                   .unionByName(updates))
         newest = (batch.select(F.col("last_ts").alias("horizon"))
                   .unionByName(old_horizon).agg(F.max("horizon").alias("horizon")))
-        horizon = newest.first().horizon
-        if horizon is None:
-            closed_now = merged.limit(0)
-            still_open = merged
-        else:
-            end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-            limit = F.lit(horizon) - F.expr(f"INTERVAL {lateness_hours} HOURS")
-            closed_now = merged.filter(end <= limit)
-            still_open = merged.filter(end > limit)
+        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        # The horizon stays inside Spark (a scalar subquery on the one-row table), so
+        # no timestamp passes through Python's local time zone.
+        limit = newest.select("horizon").scalar() - F.expr(f"INTERVAL {lateness_hours} HOURS")
+        is_closed = F.coalesce(end <= limit, F.lit(False))
+        closed_now = merged.filter(is_closed)
+        still_open = merged.filter(~is_closed)
         write_once(closed_now, f"{base}/closed/epoch={epoch_id}")
         write_once(newest, f"{base}/horizon/epoch={epoch_id}")
         write_once(still_open, f"{base}/open/epoch={epoch_id}")
+        batch.unpersist()
     return write
 
 
