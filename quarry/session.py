@@ -120,15 +120,6 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(jpath).getLength())
 
 
-def partitions_for(spark: SparkSession, path: str, target_bytes: int = 128 << 20,
-                   expansion: int = 4) -> int:
-    """Partitions for data stored at ``path``: about ``target_bytes`` of in-memory rows
-    each (Parquet expands about ``expansion`` times when read), and never fewer than
-    the cluster's cores."""
-    need = -(-stored_bytes(spark, path) * expansion // target_bytes)
-    return max(spark.sparkContext.defaultParallelism, need)
-
-
 def mark_done(spark: SparkSession, path: str) -> None:
     """Write an empty marker file; used to record a finished step."""
     fs, jpath = _fs(spark, path)
