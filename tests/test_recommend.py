@@ -187,3 +187,17 @@ def test_top_k_ties_go_to_lower_id(spark):
         scores = np.round(mat @ vec, 6)
         want = list(ids[np.lexsort((ids, -scores))[:5]])
         assert [o for _, o in sorted(got[uid])] == want
+
+
+def test_unknown_ids_and_missing_titles(spark):
+    users = spark.createDataFrame([(1, [1.0, 0.0])], "id long, features array<double>")
+    items = spark.createDataFrame([(10, [2.0, 1.0]), (11, [0.5, 3.0])],
+                                  "id long, features array<double>")
+    pairs = spark.createDataFrame([(1, 10), (2, 10), (1, 12)], "user_id long, item_id long")
+    assert rows_of(recommend.predict(users, items, pairs)) == [(1, 10, 2.0)]
+    recs = spark.createDataFrame([(1, 1, 10, 2.0), (1, 2, 11, 0.5)],
+                                 "user_id long, pos int, item_id long, score double")
+    # Made-up catalogue that lacks film 11.
+    titles = spark.createDataFrame([(10, "Film Ten (1990)")], "item_id long, title string")
+    got = sorted(rows_of(recommend.with_titles(recs, titles)))
+    assert got == [(1, 1, 10, "Film Ten (1990)", 2.0), (1, 2, 11, None, 0.5)]
