@@ -100,8 +100,9 @@ def test_signed_and_padded_integers(spark):
     assert rows_of(searchlog.first_hit_users(log)) == [("007", 2)]
 
 
-def test_visitors_estimate_within_bound(spark, data_root):
-    tables = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_visitors_estimate_within_bound(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
     est = {p: (v, e) for p, v, e in rows_of(logs.weblog_visitors_approx(spark, tables))}
     exact = {p: (v, u) for p, v, u in rows_of(logs.weblog_page_stats(spark, tables))}
     assert est.keys() == exact.keys()
@@ -110,8 +111,9 @@ def test_visitors_estimate_within_bound(spark, data_root):
         assert abs(est[page][1] - visitors) <= max(2, 0.05 * visitors)
 
 
-def test_top_users_approx_bounds(spark, data_root):
-    tables = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_top_users_approx_bounds(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
     exact = dict(rows_of(logs.search_first_hit_users(spark, tables)))
     total = sum(exact.values())
     got = dict(rows_of(logs.search_top_users_approx(spark, tables)))

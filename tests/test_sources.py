@@ -79,3 +79,12 @@ def test_command_line_runs_a_job(spark, data_root, scratch_dir):
     out = os.path.join(scratch_dir, "top")
     main(["logs.weblog_top_pages", f"{data_root}/sf0.001", "--out", out])
     assert spark.read.parquet(out).count() == 10
+
+
+def test_line_numbers_of_compressed_files(spark, scratch_dir):
+    import gzip
+    # A made-up gzip file; compressed text is read as one split.
+    with gzip.open(os.path.join(scratch_dir, "c.txt.gz"), "wt", encoding="utf-8") as fh:
+        fh.write("\n".join(f"row {i}" for i in range(1, 501)) + "\n")
+    got = sorted((n, line) for _, n, line in rows_of(read_text_lines(spark, scratch_dir)))
+    assert got == sorted((i, f"row {i}") for i in range(1, 501))

@@ -47,8 +47,9 @@ def test_words_by_length_golden(spark):
     assert got == [(1, ["A"], 1), (2, ["cd", "mk", "zp"], 3), (3, ["abc"], 1)]
 
 
-def test_frequent_words_bounds(spark, data_root):
-    tables = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_frequent_words_bounds(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
     exact = dict(rows_of(jobs.word_count(spark, tables)))
     total = sum(exact.values())
     got = dict(rows_of(jobs.word_frequency_approx(spark, tables)))
