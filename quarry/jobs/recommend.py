@@ -45,7 +45,6 @@ def fixed_model(spark: SparkSession, tables_dir: str, model_dir: str | None = No
     return ALSModel.load(saved)
 
 
-
 def ratings_load(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Write the ratings table and the title lookup; return the ratings."""
     out = run_folder(spark, "ratings_load", run_dir)
