@@ -21,13 +21,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def input_run_folder(spark: SparkSession, job: str, tables_dir: str, tables: list[str],
                      params: str, run_dir: str | None = None) -> str:
-    """A run folder named after the input tables' fingerprint and the parameters.
+    """A run folder named after the input tables' fingerprint and the parameters, under
+    ``run_dir`` if given.
 
-    Jobs that keep finished rounds use it by default, so a later call over
-    unchanged input resumes the finished rounds instead of recomputing them, and a
-    changed input starts afresh.
+    Jobs that keep finished rounds use it, so a later call over unchanged input resumes
+    the finished rounds instead of recomputing them, and a changed input starts afresh.
     """
-    if run_dir:
-        return run_dir.rstrip("/")
     prints = "-".join(input_fingerprint(spark, table_path(tables_dir, t)) for t in tables)
-    return work_dir(spark, job, f"{prints}-{params}")
+    name = f"{prints}-{params}"
+    return f"{run_dir.rstrip('/')}/{name}" if run_dir else work_dir(spark, job, name)

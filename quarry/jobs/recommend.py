@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.jobs._io import input_run_folder, run_folder, write_table
 from quarry.operators import factorize, recommend
-from quarry.session import (committed_attempt, input_fingerprint, save_model_once, stored_bytes,
-                            work_dir)
+from quarry.session import committed_attempt, input_fingerprint, save_model_once, work_dir
 from quarry.sources import read_table, table_path
 
 RANK, ITERATIONS, REG = 10, 10, 0.01
@@ -81,34 +80,25 @@ def als_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tuning_search(spark: SparkSession, tables_dir: str, run_dir: str | None = None):
-    """Run (or resume) the grid search.  Without ``run_dir`` the folder is named
-    after a fingerprint of the ratings input, so the jobs that need the search
-    (grid, sweep, hold-out evaluation, whole tuning run) share one search over
-    unchanged input and only the first one fits."""
-    if run_dir is None:
-        fingerprint = input_fingerprint(spark, table_path(tables_dir, "ratings"))
-        run_dir = work_dir(spark, "als_grid_search", fingerprint)
-    state = run_folder(spark, "als_grid_search", run_dir)
+    """Run (or resume) the grid search.  Its folder is named after a fingerprint of the
+    ratings input, so the jobs that need the search (grid, sweep, hold-out evaluation,
+    whole tuning run) share one search over unchanged input and only the first one fits."""
+    state = input_run_folder(spark, "als_grid_search", tables_dir, ["ratings"], "grid", run_dir)
     train = _split(spark, tables_dir, "train")
     val = _split(spark, tables_dir, "validation")
-    # Small inputs make each fit a chain of short stages, so many fits at once keep
-    # the cores busy; on large inputs a single fit fills the cluster and each
-    # concurrent fit caches its own rating blocks, so only a couple run together.
-    small = stored_bytes(spark, table_path(tables_dir, "ratings")) < (1 << 30)
-    return state, recommend.grid_search(spark, train, val, state,
-                                        parallelism=8 if small else 2)
+    return recommend.grid_search(spark, train, val, state)
 
 
 def als_grid_search(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """All 150 fits of the grid with their validation error and the winner marked;
     finished fits and the winner's factors are kept in the run folder."""
-    _, fits = tuning_search(spark, tables_dir, run_dir)
+    fits = tuning_search(spark, tables_dir, run_dir)
     return fits.select("rank", "iterations", "reg", "val_rmse", "is_best")
 
 
 def als_param_sweep(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The winner's rank, iteration count and regularisation, one row each."""
-    _, fits = tuning_search(spark, tables_dir, run_dir)
+    fits = tuning_search(spark, tables_dir, run_dir)
     best = fits.filter("is_best")
     return best.select(F.explode(F.array(
         F.struct(F.lit("rank").alias("param"), F.col("rank").cast("double").alias("value")),
@@ -119,8 +109,8 @@ def als_param_sweep(spark: SparkSession, tables_dir: str, run_dir: str | None =
 
 def als_holdout_eval(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Tune on validation, then score the winning factors on the test split."""
-    state, fits = tuning_search(spark, tables_dir, run_dir)
-    users, items = recommend.factor_tables(recommend.best_model(state, fits))
+    fits = tuning_search(spark, tables_dir, run_dir)
+    users, items = recommend.factor_tables(recommend.best_model(fits))
     test = recommend.rmse(users, items, _split(spark, tables_dir, "test")).select(
         F.col("rmse").alias("test_rmse"))
     best = fits.filter("is_best").select("rank", "iterations", "reg", "val_rmse")

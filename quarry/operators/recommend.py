@@ -12,8 +12,10 @@ regularisation is weighted by each user's or item's number of ratings
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import itertools
-import threading
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -26,6 +28,7 @@ from quarry.session import (committed_attempt, ensure_checkpoint_dir, save_model
 
 SEED = 42
 SPLITS = ("train", "validation", "test")
+RATINGS_PER_BLOCK = 200_000
 
 # The default tuning grid, in its nesting order (150 fits).
 GRID_RANKS = (5, 10, 15, 20, 50, 100)
@@ -72,18 +75,23 @@ def split_rows(ratings: DataFrame, which: str, seed: int = SEED) -> DataFrame:
 # ---------------------------------------------------------------- fitting
 
 
+def rating_blocks(ratings: DataFrame) -> int:
+    """User and item blocks for a fit: two, and one more per ``RATINGS_PER_BLOCK`` ratings."""
+    return 2 + ratings.count() // RATINGS_PER_BLOCK
+
+
 def fit(train: DataFrame, rank: int = 10, iterations: int = 10, reg: float = 0.01,
         seed: int = SEED, blocks: int | None = None) -> ALSModel:
     """Explicit-feedback ALS on ``(user_id, item_id, rating)``.
 
     ``blocks`` sets the number of user and item blocks; by default it follows the
-    cluster's parallelism (at least 10), so the per-block solves spread over every
-    executor instead of Spark's fixed 10 tasks.  Factors are checkpointed every 10
-    iterations to the shared checkpoint folder, which keeps long fits' lineage short.
+    number of ratings, so the same input and seed give the same model on any cluster.
+    Factors are checkpointed every 10 iterations to the shared checkpoint folder,
+    which keeps long fits' lineage short.
     """
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
-    n_blocks = blocks or max(10, spark.sparkContext.defaultParallelism)
+    n_blocks = blocks or rating_blocks(train)
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed,
               userCol="user_id", itemCol="item_id", ratingCol="rating",
               coldStartStrategy="drop", implicitPrefs=False, nonnegative=False,
@@ -98,13 +106,6 @@ def factor_tables(model: ALSModel) -> tuple[DataFrame, DataFrame]:
     return table(model.userFactors), table(model.itemFactors)
 
 
-def factors_long(model: ALSModel) -> DataFrame:
-    """Both factor tables in one: ``(side, id, features)``."""
-    users, items = factor_tables(model)
-    return (users.select(F.lit("user").alias("side"), "id", "features")
-            .unionByName(items.select(F.lit("item").alias("side"), "id", "features")))
-
-
 # ---------------------------------------------------------------- scoring
 
 
@@ -130,7 +131,8 @@ def rmse(users: DataFrame, items: DataFrame, truth: DataFrame) -> DataFrame:
     agg = scored.agg(F.count(F.lit(1)).alias("n_total"), F.count("err").alias("n_scored"),
                      F.sum(F.col("err") * F.col("err")).alias("sse"))
     return agg.select(
-        F.sqrt(F.coalesce(F.col("sse"), F.lit(0.0)) / F.col("n_total")).alias("rmse"),
+        F.when(F.col("n_total") > 0, F.sqrt(F.coalesce(F.col("sse"), F.lit(0.0)) / F.col("n_total")))
+        .alias("rmse"),
         F.when(F.col("n_scored") > 0, F.sqrt(F.col("sse") / F.col("n_scored"))).alias("rmse_scored"),
         "n_total", "n_scored")
 
@@ -230,68 +232,67 @@ def grid(ranks=GRID_RANKS, iterations=GRID_ITERATIONS, regs=GRID_REGS) -> list[t
             in enumerate(itertools.product(ranks, iterations, regs))]
 
 
+def _validation_errors(models: dict[int, ALSModel], validation: DataFrame, n_rows: int) -> DataFrame:
+    """``(trial, val_rmse)`` of several models in one job; the error is over all rows, as in ``rmse``."""
+    def stacked(side, key, features):
+        tables = [factor_tables(model)[side].select(
+            F.lit(trial).alias("trial"), F.col("id").alias(key), F.col("features").alias(features))
+            for trial, model in models.items()]
+        return functools.reduce(DataFrame.unionByName, tables)
+
+    error = dot("uf", "if_") - F.col("rating")
+    sums = (validation.join(stacked(0, "user_id", "uf"), "user_id")
+            .join(stacked(1, "item_id", "if_"), ["trial", "item_id"])
+            .groupBy("trial").agg(F.sum(error * error).alias("sse")))
+    trials = validation.sparkSession.createDataFrame([(t,) for t in models], "trial int")
+    share = F.coalesce("sse", F.lit(0.0)) / F.lit(max(1, n_rows))
+    return trials.join(sums, "trial", "left").select("trial", F.sqrt(share).alias("val_rmse"))
+
+
 def grid_search(spark: SparkSession, train: DataFrame, validation: DataFrame, state_dir: str,
                 ranks=GRID_RANKS, iterations=GRID_ITERATIONS, regs=GRID_REGS,
-                seed: int = SEED, parallelism: int = 4) -> DataFrame:
+                seed: int = SEED, parallelism: int = 8) -> DataFrame:
     """Fit every combination on ``train``, score each on ``validation``.
 
-    Returns ``(trial, rank, iterations, reg, val_rmse, is_best)``; the best is the
-    lowest ``val_rmse``, the first in nesting order on ties.  Each finished fit is
-    recorded once under ``state_dir/fits`` and skipped when the search is restarted.
-    The best model so far is saved (``ALSModel`` format) under
-    ``state_dir/models/trial=t`` before its record, so the winner is always on
-    storage.  Fits run ``parallelism`` at a time from driver threads; each fit is
-    itself a distributed job, and the two splits are cached once for all of them.
+    Returns ``(trial, rank, iterations, reg, val_rmse, is_best, model)``; the best is the
+    lowest ``val_rmse``, the first in nesting order on ties.  The fits of one rank form a
+    group: they run ``parallelism`` at a time from driver threads, are scored in one job, and
+    the group's best model is saved.  Groups are recorded once in a folder named after their
+    parameters, and skipped when a search with the same ones is restarted.
     """
-    base = state_dir.rstrip("/")
     train = train.select("user_id", "item_id", "rating").persist()
     validation = validation.select("user_id", "item_id", "rating").persist()
-    combos = grid(ranks, iterations, regs)
-    lock = threading.Lock()
-    best: list[tuple[float, int]] = []
-
-    def record_base(t):
-        return f"{base}/fits/trial={t}"
-
-    for t, *_ in combos:
-        done = committed_attempt(spark, record_base(t))
-        if done:
-            row = spark.read.parquet(done).first()
-            if not best or (row.val_rmse, t) < best[0]:
-                best[:] = [(row.val_rmse, t)]
-
-    def run(combo):
-        t, rank, its, reg = combo
-        model = fit(train, rank, its, reg, seed)
-        users, items = factor_tables(model)
-        score = rmse(users, items, validation).first().rmse
-        with lock:
-            improved = not best or (score, t) < best[0]
-            if improved:
-                best[:] = [(score, t)]
-        if improved:
-            save_model_once(spark, model, f"{base}/models/trial={t}")
-        record = spark.createDataFrame(
-            [(t, rank, its, float(reg), float(score))],
-            "trial int, rank int, iterations int, reg double, val_rmse double")
-        write_once(record.coalesce(1), record_base(t))
-
-    todo = [c for c in combos if committed_attempt(spark, record_base(c[0])) is None]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(run, todo))
+    blocks, n_rows = rating_blocks(train), validation.count()
+    records = []
+    for rank in dict.fromkeys(ranks):
+        combos = [combo for combo in grid(ranks, iterations, regs) if combo[1] == rank]
+        name = json.dumps([rank, list(iterations), list(regs), seed])
+        base = f"{state_dir.rstrip('/')}/rank={rank}-{hashlib.sha1(name.encode()).hexdigest()[:16]}"
+        if committed_attempt(spark, f"{base}/fits") is None:
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                fitted = pool.map(lambda combo: fit(train, *combo[1:], seed, blocks), combos)
+                models = dict(zip([combo[0] for combo in combos], fitted))
+            scores = {row.trial: row.val_rmse
+                      for row in _validation_errors(models, validation, n_rows).collect()}
+            best = min(scores, key=lambda trial: (scores[trial], trial))
+            saved = save_model_once(spark, models[best], f"{base}/model")
+            rows = [(i, rank, its, float(reg), float(scores[trial]), saved if trial == best else None)
+                    for i, (trial, _, its, reg) in enumerate(combos)]
+            write_once(spark.createDataFrame(rows, "place int, rank int, iterations int, reg double, "
+                                             "val_rmse double, model string").coalesce(1), f"{base}/fits")
+        records.append((combos[0][0], committed_attempt(spark, f"{base}/fits")))
     train.unpersist()
     validation.unpersist()
-    fits = spark.read.parquet(*[committed_attempt(spark, record_base(t)) for t, *_ in combos])
-    fits = fits.select("trial", "rank", "iterations", "reg", "val_rmse")
+    fits = functools.reduce(DataFrame.unionByName, (
+        spark.read.parquet(path).withColumn("trial", F.col("place") + first) for first, path in records))
     winner = fits.agg(F.min_by("trial", F.struct("val_rmse", "trial")).alias("w")).scalar()
-    return fits.withColumn("is_best", F.col("trial") == winner)
+    return fits.select("trial", "rank", "iterations", "reg", "val_rmse",
+                       (F.col("trial") == winner).alias("is_best"), "model")
 
 
-def best_model(state_dir: str, fits: DataFrame) -> ALSModel:
+def best_model(fits: DataFrame) -> ALSModel:
     """The winning model of a finished search, loaded from the search's storage."""
-    t = fits.filter("is_best").first().trial
-    spark = fits.sparkSession
-    return ALSModel.load(committed_attempt(spark, f"{state_dir.rstrip('/')}/models/trial={t}"))
+    return ALSModel.load(fits.filter("is_best").first().model)
 
 
 RATINGS_SPLIT_SQL = """

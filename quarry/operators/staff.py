@@ -215,29 +215,3 @@ TOTAL_COMPENSATION_SQL = f"""
 SELECT eid, ename, sal + coalesce(bonus, 0) AS total FROM {DISTINCT_EMPLOYEES_SQL}
 ORDER BY total DESC, eid
 """
-
-
-# Three of the reports as Spark SQL text, over temp views ``emp``
-# (one row per eid) and ``dept``.
-SPARK_SQL_REPORTS = {
-    "dept_headcount_avg": "SELECT did, count(*) AS n, avg(sal) AS avg_sal FROM emp GROUP BY did",
-    "paid_above_manager": """
-        SELECT e1.eid, e1.ename, e2.sal AS manager_sal
-        FROM emp e1 LEFT JOIN emp e2 ON e1.mgr = e2.eid
-        WHERE e1.sal > e2.sal""",
-    "paid_above_average": """
-        SELECT eid, ename, sal FROM emp WHERE sal > (SELECT avg(sal) FROM emp)""",
-}
-
-
-def sql_report(employees: DataFrame, departments: DataFrame, name: str) -> DataFrame:
-    """Run one of ``SPARK_SQL_REPORTS`` with Spark SQL over session temp views.
-
-    The left join of the manager report is turned into an inner join by its
-    ``WHERE`` filter, and the mean is an uncorrelated scalar subquery; Catalyst
-    plans both the same way as the DataFrame versions.
-    """
-    spark = employees.sparkSession
-    distinct_employees(employees).createOrReplaceTempView("emp")
-    departments.createOrReplaceTempView("dept")
-    return spark.sql(SPARK_SQL_REPORTS[name])

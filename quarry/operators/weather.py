@@ -43,13 +43,15 @@ def readings(lines: DataFrame) -> DataFrame:
                       F.raise_error(F.concat(F.lit(f"weather {name} is not an integer: "), where)))
                 .otherwise(value))
 
-    temperature = checked_int("temperature")
+    temperature, year = checked_int("temperature"), checked_int("obs_year")
     quality = _slice(line, "quality")
     return lines.select(
         "file", "line_no", _slice(line, "station").alias("station"),
-        checked_int("obs_year").alias("obs_year"), temperature.alias("temperature"),
+        year.alias("obs_year"), temperature.alias("temperature"),
         quality.alias("quality"),
-        ((temperature != MISSING_TEMPERATURE) & quality.isin(GOOD_QUALITY)).alias("valid"))
+        # A filter on validity must check the year too, or a bad one would pass unseen.
+        (year.isNotNull() & (temperature != MISSING_TEMPERATURE)
+         & quality.isin(GOOD_QUALITY)).alias("valid"))
 
 
 def yearly_max(lines: DataFrame) -> DataFrame:

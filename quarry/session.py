@@ -8,6 +8,7 @@ temporary folder would not survive an executor loss on a cluster.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,7 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
-    if spark.sparkContext.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         # Local mode runs on one machine, so a local folder is shared by every
         # task; it is created once and registered for the rest of the session.
         import tempfile
@@ -114,12 +115,6 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a file or a folder)."""
-    fs, jpath = _fs(spark, path)
-    return int(fs.getContentSummary(jpath).getLength())
-
-
 def mark_done(spark: SparkSession, path: str) -> None:
     """Write an empty marker file; used to record a finished step."""
     fs, jpath = _fs(spark, path)

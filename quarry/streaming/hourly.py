@@ -4,8 +4,9 @@ The hourly view stream keeps running counts per (hour, page) in Spark's state an
 in update mode, hands every micro-batch the groups that changed, with the newest
 request time each group has seen.  ``hourly_sink`` folds those updates into a small
 table of *open* hours and tracks the newest request time of the whole stream.  An
-hour whose end lies at least the allowed lateness behind that time can receive no
-further line (Spark's watermark drops such lines), so it moves to the append-only
+hour whose end lies at least the allowed lateness behind the newest time of the
+batches before can receive no further line (Spark's watermark, which also follows the
+earlier batches, drops such lines), so it moves to the append-only
 ``closed`` table, once.  The open table only ever holds the last few hours, so each
 micro-batch reads and writes a bounded amount whatever the stream's length.
 
@@ -22,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import committed_under, write_once
+from quarry.session import committed_attempt, committed_under, write_once
 
 KEYS = ["window_start", "page"]
 OPEN_SCHEMA = "window_start timestamp, page string, views long"
@@ -39,14 +40,12 @@ def _committed_epochs(spark: SparkSession, folder: str) -> dict[int, str]:
 
 
 def _before(spark: SparkSession, folder: str, epoch: int, schema: str) -> DataFrame:
-    """The table committed for the latest epoch before ``epoch`` (empty if none)."""
-    done = {e: p for e, p in _committed_epochs(spark, folder).items() if e < epoch}
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(done[max(done)])
+    """The table committed for the epoch before ``epoch`` (empty for the first)."""
+    done = committed_attempt(spark, f"{folder}/epoch={epoch - 1}")
+    return spark.read.parquet(done) if done else spark.createDataFrame([], schema)
 
 
-def hourly_sink(run: str, lateness_hours: int) -> Callable[[DataFrame, int], None]:
+def hourly_sink(run: str, lateness: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function for ``(window_start, page, views, last_ts)`` updates."""
     base = run.rstrip("/")
 
@@ -54,7 +53,7 @@ def hourly_sink(run: str, lateness_hours: int) -> Callable[[DataFrame, int], Non
         """Fold one micro-batch's updates in; the batch is read several times, so it
         is cached for the duration of the call."""
         spark = batch.sparkSession
-        if epoch_id in _committed_epochs(spark, f"{base}/open"):
+        if committed_attempt(spark, f"{base}/open/epoch={epoch_id}"):
             return
         batch = batch.persist()
         previous = _before(spark, f"{base}/open", epoch_id, OPEN_SCHEMA)
@@ -67,7 +66,7 @@ def hourly_sink(run: str, lateness_hours: int) -> Callable[[DataFrame, int], Non
         end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
         # The horizon stays inside Spark (a scalar subquery on the one-row table), so
         # no timestamp passes through Python's local time zone.
-        limit = newest.select("horizon").scalar() - F.expr(f"INTERVAL {lateness_hours} HOURS")
+        limit = old_horizon.agg(F.max("horizon")).scalar() - F.expr(f"INTERVAL {lateness}")
         is_closed = F.coalesce(end <= limit, F.lit(False))
         closed_now = merged.filter(is_closed)
         still_open = merged.filter(~is_closed)

@@ -19,8 +19,8 @@ from quarry.streaming import hourly
 from quarry.streaming.changelog import changelog_sink, latest
 
 # Hourly page views accept request times up to this far behind the newest seen.
-LATENESS_HOURS = 6
-LATENESS = f"{LATENESS_HOURS} hours"
+# Request times are whole seconds and a line exactly six hours late still counts.
+LATENESS = "6 HOURS 1 SECOND"
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
@@ -97,7 +97,7 @@ def weblog_hourly_views_stream(spark: SparkSession, tables_dir: str, run_dir: st
              .agg(F.count(F.lit(1)).alias("views"), F.max("ts").alias("last_ts"))
              .select(F.col("window.start").alias("window_start"), "page", "views", "last_ts"))
     writer = hours.writeStream.outputMode("update").foreachBatch(
-        hourly.hourly_sink(run, LATENESS_HOURS))
+        hourly.hourly_sink(run, LATENESS))
     _start(spark, writer, f"{run}/checkpoint", trigger, wait)
     return hourly.current_hours(spark, run)
 

@@ -156,15 +156,19 @@ def test_grid_search_records_and_resumes(spark, small, scratch_dir):
     val = recommend.split_rows(ratings, "validation")
     fits = recommend.grid_search(spark, train, val, scratch_dir, ranks=(2, 4), iterations=(3,),
                                  regs=(0.1, 1.0), parallelism=2)
-    rows = sorted(rows_of(fits))
+    rows = sorted(rows_of(fits.drop("model")))
     assert [r[0] for r in rows] == [0, 1, 2, 3]
     best = [r for r in rows if r[-1]]
     assert len(best) == 1
     assert best[0][4] == min(r[4] for r in rows)
-    again = sorted(rows_of(recommend.grid_search(spark, train, val, scratch_dir, ranks=(2, 4),
-                                                 iterations=(3,), regs=(0.1, 1.0))))
-    assert again == rows
-    model = recommend.best_model(scratch_dir, fits)
+    # Without any ratings left, only recorded fits can give the same rows again.
+    again = recommend.grid_search(spark, train.limit(0), val.limit(0), scratch_dir, ranks=(2, 4),
+                                  iterations=(3,), regs=(0.1, 1.0))
+    assert sorted(rows_of(again.drop("model"))) == rows
+    other = recommend.grid_search(spark, train, val, scratch_dir, ranks=(3,), iterations=(3,),
+                                  regs=(0.1, 1.0))
+    assert {r.rank for r in other.collect()} == {3}
+    model = recommend.best_model(fits)
     users, items = recommend.factor_tables(model)
     assert recommend.rmse(users, items, val).first().rmse == pytest.approx(best[0][4], rel=1e-9)
 

@@ -99,10 +99,3 @@ def test_hire_date_century_and_bad_text(spark):
     got = staff.load_employees(spark.createDataFrame(rows, EMP_SCHEMA)).orderBy("eid")
     assert [r.hiredate for r in got.collect()] == [datetime.date(2003, 1, 5), None, None, None]
     assert [r.mgr for r in got.collect()] == [0, 0, 0, 0]
-
-
-@pytest.mark.parametrize("name", ["dept_headcount_avg", "paid_above_manager", "paid_above_average"])
-def test_sql_reports_equal_dataframe_reports(spark, data_root, name):
-    emp = spark.read.parquet(f"{data_root}/odd/employees.parquet")
-    dept = spark.read.parquet(f"{data_root}/odd/departments.parquet")
-    same_rows(rows_of(staff.sql_report(emp, dept, name)), rows_of(getattr(staff, name)(emp)))

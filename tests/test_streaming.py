@@ -92,6 +92,19 @@ def test_hourly_closes_each_hour_once(spark, scratch_dir):
     assert got[(10, "/a")] == 1 and got[(9, "/a")] == 1
 
 
+def test_hourly_views_with_late_lines_over_several_batches(spark, scratch_dir):
+    target = f"{scratch_dir}/tables/access_log.parquet"
+    # Made-up log lines, one file each: the third is exactly six hours late, the fourth too late.
+    for i, time in enumerate(["00:59:59", "06:30:00", "00:30:00", "09:00:00", "00:40:00", "09:10:00"]):
+        line = f"2026-01-01 {time} 10.0.0.1 GET 80 200 5 /a 100 - ua"
+        spark.createDataFrame([("f", 5 + i, line)], "file string, line_no long, line string") \
+            .coalesce(1).write.mode("append").parquet(target)
+        streams.weblog_hourly_views_stream(spark, f"{scratch_dir}/tables", run_dir=f"{scratch_dir}/run")
+    got = rows_of(streams.weblog_hourly_views_stream(spark, f"{scratch_dir}/tables",
+                                                     run_dir=f"{scratch_dir}/run"))
+    assert sorted((r[0].hour, r[2]) for r in got) == [(0, 2), (6, 1), (9, 2)]
+
+
 def test_changelog_compaction_keeps_newest_values(spark, scratch_dir):
     from pyspark.sql.types import StructType, StructField, StringType, LongType
     from quarry.streaming.changelog import changelog_sink, latest

@@ -103,3 +103,10 @@ def test_weather_bad_number_fails(spark):
     df = lines(spark, [weather_line(1950, "+00x2", "1")])
     with pytest.raises(PySparkException):
         weather.readings(df).collect()
+
+
+@pytest.mark.parametrize("temperature,quality", [("+9999", "1"), ("+0022", "2")])
+def test_weather_bad_year_fails_on_invalid_readings_too(spark, temperature, quality):
+    df = lines(spark, [weather_line(1950, "+0022", "1"), weather_line("19x0", temperature, quality)])
+    with pytest.raises(PySparkException):
+        weather.yearly_max(df).collect()
