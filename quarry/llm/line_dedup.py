@@ -8,7 +8,7 @@ many documents stay in the first document only.  All of it runs as column expres
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import written
@@ -18,14 +18,17 @@ VARIABLE = "<*>"
 WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
+def _general(text: Column) -> Column:
+    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, WITH_DIGIT, VARIABLE)).otherwise(text)
+
+
 def _lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
-    """Lines with a token: their place, generalised tokens as text, and leaf of the tree."""
-    general = F.trim(F.regexp_replace(F.regexp_replace("line", WITH_DIGIT, VARIABLE), r"\s+", " "))
+    """Lines with a token, their places and their leaves of the tree; single spaces part tokens."""
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .select("doc_id", "line_no", general.alias("general")).filter("general <> ''"))
-    leading = F.substring_index("general", " ", leading_tokens)
-    n_tokens = F.length("general") - F.length(F.replace("general", F.lit(" "), F.lit("")))
-    return lines.withColumn("leaf", F.xxhash64(n_tokens, leading))
+             .withColumn("line", F.btrim("line", F.lit(" \t\r"))).filter("line <> ''"))
+    n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    leading = _general(F.substring_index("line", " ", leading_tokens))
+    return lines.withColumn("leaf", F.xxhash64(n_spaces, leading))
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = 10, leading_tokens: int = 3,
@@ -38,7 +41,8 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, leading_tokens: int = 3
     lines = _lines(docs, leading_tokens)
     full = (lines.select("leaf", "doc_id").distinct().groupBy("leaf").count()
             .filter(F.col("count") >= min_docs).select("leaf"))
-    lines = written(lines.join(full, "leaf"), "line_dedup")
+    lines = written(lines.join(full, "leaf").select("leaf", "doc_id", "line_no",
+                                                   _general(F.col("line")).alias("general")), "line_dedup")
     variants = lines.groupBy("leaf", "general").count()
     votes = (variants.select("leaf", "count", F.posexplode(F.split("general", " ")).alias("place", "token"))
              .groupBy("leaf", "place", "token").agg(F.sum("count").alias("votes")))
