@@ -2,8 +2,8 @@
 
 Texts with equal shingle sets are one class and are compared once.  Classes that share a band
 of their signatures are candidates.  A class whose own shingles, found in no other candidate,
-already rule out the wanted similarity is dropped.  In every band the class with the fewest
-such shingles is compared with the rest, and only then classes that are still apart.
+already rule out the wanted similarity is dropped.  In every band the most typical class, whose
+bands hold the most others, is compared with the rest, and only then classes still apart.
 """
 
 from __future__ import annotations
@@ -141,7 +141,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
                .select("digest", "first.*"))
     classes = written(classes, "near_duplicates")
     members = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").count().filter("count > 1").select("band")
+    shared = members.groupBy("band").agg(F.count("*").alias("n_members")).filter("n_members > 1")
     members = written(members.join(shared, "band"), "near_duplicates")
 
     def shingles(doc_id, text):
@@ -154,14 +154,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     own = (sets.select("doc_id", F.explode("shingles").alias("shingle"))
            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
            .filter("n = 1").groupBy("doc_id").agg(F.count("*").alias("own")))
-    members = (members.join(own, "doc_id", "left")
+    typical = members.groupBy("doc_id").agg(F.sum("n_members").alias("typical"))
+    members = (members.join(own, "doc_id", "left").join(typical, "doc_id")
                .withColumn("others", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
                .filter(F.col("others") * 100 >= SIMILARITY_PERCENT * F.col("n_shingles"))
-               .select("band", "doc_id", "n_shingles", "others"))
+               .select("band", "doc_id", "n_shingles", "others", "typical"))
     members = written(members, "near_duplicates")
 
     hubs = (members.groupBy("band")
-            .agg(F.max(F.struct((F.col("others") / F.col("n_shingles")).alias("share"),
+            .agg(F.max(F.struct("typical", (F.col("others") / F.col("n_shingles")).alias("share"),
                                 (-F.col("doc_id")).alias("order"), "n_shingles", "others")).alias("hub"))
             .select("band", (-F.col("hub.order")).alias("hub"), F.col("hub.n_shingles").alias("hub_size"),
                     F.col("hub.others").alias("hub_others")))
