@@ -176,12 +176,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
               .withColumn("root", F.coalesce("root", "doc_id")))
     apart = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .filter("low < high").select("band"))
-    placed = written(placed.join(apart, "band"), "near_duplicates")
-    other = placed.select("band", *(F.col(name).alias(f"other_{name}")
-                                    for name in ("doc_id", "n_shingles", "others", "root")))
-    rest = (placed.join(other, (placed["band"] == other["band"]) & (F.col("root") < F.col("other_root"))
-                        & _can_match("n_shingles", "others", "other_n_shingles", "other_others"))
-            .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct())
+    placed = written(placed.join(apart, "band").join(classes.select("doc_id", "bands"), "doc_id"),
+                     "near_duplicates")
+    other = placed.select(*(F.col(name).alias(f"other_{name}") for name in placed.columns))
+    # A pair is taken in the first band it shares, not once in each.
+    first_shared = F.array_intersect("bands", "other_bands")[0]
+    rest = (placed.join(other, (F.col("band") == F.col("other_band")) & (F.col("root") < F.col("other_root"))
+                        & _can_match("n_shingles", "others", "other_n_shingles", "other_others")
+                        & (F.col("band") == first_shared))
+            .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")))
     more = written(_verified(rest, sets), "near_duplicates")
 
     groups = connected_components(links.union(more)).select(F.col("node").alias("doc_id"), "root")
