@@ -4,19 +4,21 @@ Texts with equal shingle sets are one class and are compared once.  Classes that
 of their signatures are candidates.  A class whose own shingles, found in no other candidate,
 already rule out the wanted similarity is dropped.  In every band the most typical class, whose
 bands hold the most others, is compared with the rest, and only then classes still apart.
+Of those, only pairs are compared whose shingle counts by slot of a hash leave enough in common.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_slices, written
 
 BANDS, BAND_ROWS = 30, 5
 SIMILARITY_PERCENT = 80
+SLOT_BITS = 6
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -118,12 +120,29 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _can_match(size_a: str, shared_a: str, size_b: str, shared_b: str):
-    """Whether two sets can be similar enough, by their sizes and by how much others share of them."""
-    common = F.least(shared_a, shared_b)
+def _similar(common: Column, size_a: str, size_b: str) -> Column:
+    """Whether two sets with (at most) so many elements in common are similar enough."""
     return common * 100 >= SIMILARITY_PERCENT * (F.col(size_a) + F.col(size_b) - common)
 
 
+def _total(counts: str | Column) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+
+
+def shared_by_slot(sets: DataFrame) -> DataFrame:
+    """Per set, how many of its shingles other sets hold too, by the top bits of their codes.
+
+    Two sets have at most the sum of the smaller counts in common.
+    """
+    slot = F.shiftrightunsigned("shingle", 64 - SLOT_BITS)
+    own = (sets.select("doc_id", F.explode("shingles").alias("shingle"))
+           .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+           .filter("n = 1").groupBy("doc_id")
+           .agg(F.array(*(F.count_if(slot == i).cast("int") for i in range(1 << SLOT_BITS))).alias("own")))
+    shared = F.zip_with("slots", "own", lambda count, alone: count - alone)
+    return sets.join(own, "doc_id", "left").select("doc_id", F.coalesce(shared, "slots").alias("slots"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every text of (doc_id, text).
 
@@ -145,18 +164,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     members = written(members.join(shared, "band"), "near_duplicates")
 
     def shingles(doc_id, text):
-        return {"doc_id": doc_id,
-                "shingles": [shingle_set(x, shingle_words).view(np.int64) for x in text]}
+        found = [shingle_set(x, shingle_words) for x in text]
+        slots = [np.bincount((x >> np.uint64(64 - SLOT_BITS)).astype(int), minlength=1 << SLOT_BITS)
+                 for x in found]
+        return {"doc_id": doc_id, "shingles": [x.view(np.int64) for x in found], "slots": slots}
 
     sets = written(map_slices(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"),
-                              shingles, "doc_id bigint, shingles array<bigint>")
+                              shingles, "doc_id bigint, shingles array<bigint>, slots array<int>")
                    .dropDuplicates(["doc_id"]), "near_duplicates")
-    own = (sets.select("doc_id", F.explode("shingles").alias("shingle"))
-           .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
-           .filter("n = 1").groupBy("doc_id").agg(F.count("*").alias("own")))
+    slots = written(shared_by_slot(sets), "near_duplicates")
     typical = members.groupBy("doc_id").agg(F.sum("n_members").alias("typical"))
-    members = (members.join(own, "doc_id", "left").join(typical, "doc_id")
-               .withColumn("others", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+    members = (members.join(slots, "doc_id").join(typical, "doc_id")
+               .withColumn("others", _total("slots"))
                .filter(F.col("others") * 100 >= SIMILARITY_PERCENT * F.col("n_shingles"))
                .select("band", "doc_id", "n_shingles", "others", "typical"))
     members = written(members, "near_duplicates")
@@ -167,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
             .select("band", (-F.col("hub.order")).alias("hub"), F.col("hub.n_shingles").alias("hub_size"),
                     F.col("hub.others").alias("hub_others")))
     near_hubs = (members.join(hubs, "band").filter("doc_id <> hub")
-                 .filter(_can_match("n_shingles", "others", "hub_size", "hub_others"))
+                 .filter(_similar(F.least("others", "hub_others"), "n_shingles", "hub_size"))
                  .select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct())
     links = written(_verified(near_hubs, sets), "near_duplicates")
 
@@ -176,14 +195,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
               .withColumn("root", F.coalesce("root", "doc_id")))
     apart = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .filter("low < high").select("band"))
-    placed = written(placed.join(apart, "band").join(classes.select("doc_id", "bands"), "doc_id"),
-                     "near_duplicates")
+    placed = written(placed.join(apart, "band").join(classes.select("doc_id", "bands"), "doc_id")
+                     .join(slots, "doc_id"), "near_duplicates")
     other = placed.select(*(F.col(name).alias(f"other_{name}") for name in placed.columns))
     # A pair is taken in the first band it shares, not once in each.
     first_shared = F.array_intersect("bands", "other_bands")[0]
     rest = (placed.join(other, (F.col("band") == F.col("other_band")) & (F.col("root") < F.col("other_root"))
-                        & _can_match("n_shingles", "others", "other_n_shingles", "other_others")
-                        & (F.col("band") == first_shared))
+                        & _similar(F.least("others", "other_others"), "n_shingles", "other_n_shingles")
+                        & (F.col("band") == first_shared)
+                        & _similar(_total(F.zip_with("slots", "other_slots", lambda x, y: F.least(x, y))),
+                                   "n_shingles", "other_n_shingles"))
             .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")))
     more = written(_verified(rest, sets), "near_duplicates")
 
