@@ -39,25 +39,20 @@ def initial_ranks(links: DataFrame) -> DataFrame:
     return links.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
 
 
-def pagerank_round(weights: DataFrame, ranks: DataFrame, damping: float = 0.85,
-                   heavy: DataFrame | None = None) -> DataFrame:
+def pagerank_round(weights: DataFrame, ranks: DataFrame, heavy: DataFrame,
+                   damping: float = 0.85) -> DataFrame:
     """One round: ``(node, rank)`` for every page that receives rank.
 
-    The join is on the source page; the sum per destination is partially
-    aggregated, so hub pages that receive a large share of links are combined
-    inside each task.  With ``heavy`` (see ``heavy_sources``) the weights carry a
-    ``salt`` and each heavy source's rank row is repeated once per salt, so the
-    links of a source with a huge out-degree are joined in several tasks.
+    The join is on the source page and its ``salt`` (see ``salted_weights``): each
+    source's rank row is repeated once per piece of its links, so the links of a source
+    with a huge out-degree are joined in several tasks.  The sum per destination is
+    partially aggregated, so hub pages that receive a large share of links are combined
+    inside each task.
     """
-    sent_ranks = ranks.withColumnRenamed("node", "src")
-    keys = ["src"]
-    if heavy is not None:
-        pieces = F.coalesce(F.col("pieces"), F.lit(1))
-        sent_ranks = (sent_ranks.join(F.broadcast(heavy), "src", "left")
-                      .select("src", "rank",
-                              F.explode(F.sequence(F.lit(0), pieces - 1)).alias("salt")))
-        keys = ["src", "salt"]
-    sent = weights.join(sent_ranks, keys)
+    pieces = F.coalesce(F.col("pieces"), F.lit(1))
+    sent_ranks = (ranks.withColumnRenamed("node", "src").join(F.broadcast(heavy), "src", "left")
+                  .select("src", "rank", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("salt")))
+    sent = weights.join(sent_ranks, ["src", "salt"])
     return (sent.groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("received"))
             .select("node", ((1.0 - damping) + damping * F.col("received")).alias("rank")))
@@ -88,23 +83,20 @@ def pagerank_rounds(spark: SparkSession, links: DataFrame, state_dir: str,
     A round's table is read back before the next round starts, which cuts the
     lineage (plans stay one round deep) and makes the run resumable: committed
     rounds are not recomputed, so a stopped run continues from its last finished
-    round with the same final ranks.  The link weights are computed once, salted for
-    sources with more than ``piece_size`` destinations when there are any (so no join
-    task holds a heavy source's links alone) and cached for all rounds.  Returns every round as
+    round with the same final ranks.  The link weights are computed once, in pieces of
+    about ``piece_size`` destinations per source, and cached for all rounds in the
+    partitions that the rounds join on, so only the ranks are shuffled.  Returns every round as
     ``(iteration, node, rank)``.
     """
     base = state_dir.rstrip("/")
     weights = spark.read.parquet(write_once(link_weights(links), f"{base}/weights"))
     heavy = spark.read.parquet(write_once(heavy_sources(weights, piece_size), f"{base}/heavy"))
-    if heavy.isEmpty():
-        heavy = None
-        salted = weights.persist()
-    else:
-        salted = salted_weights(weights, heavy).persist()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salted = salted_weights(weights, heavy).repartition(partitions, "src", "salt").persist()
     ranks = initial_ranks(links)
     paths = []
     for r in range(1, iterations + 1):
-        path = write_once(pagerank_round(salted, ranks, damping, heavy),
+        path = write_once(pagerank_round(salted, ranks, heavy, damping),
                           f"{base}/ranks/iteration={r}")
         ranks = spark.read.parquet(path)
         paths.append(path)
@@ -188,24 +180,27 @@ def mutual_friends(friend_lists: DataFrame) -> DataFrame:
     """Friends common to both people of each listed pair ``a < b``.
 
     A pair listed from one side only gets an empty list even when the two lists
-    overlap.  Only pairs listed from both sides are joined with the two merged
-    lists (on ``a`` and then on ``b``); one-way pairs never touch the lists.  A
-    popular person on one side of many pairs makes a skewed join key, which
-    adaptive execution splits.
+    overlap.  For a pair listed from both sides, the friends of the person with the
+    shorter list are looked up, one row each, among the other's listings; a popular
+    person's list never travels with each of that person's pairs.
     """
     edges = friend_edges(friend_lists)
-    merged = friend_lists_merged(edges)
     pairs = (edges.select(F.least("person", "friend").alias("a"),
                           F.greatest("person", "friend").alias("b"))
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("sides")))
-    both = pairs.filter(F.col("sides") == 2).select("a", "b")
-    one_way = pairs.filter(F.col("sides") == 1).select(
-        "a", "b", F.array().cast("array<string>").alias("mutual"))
-    la = merged.select(F.col("person").alias("a"), F.col("friends").alias("fa"))
-    lb = merged.select(F.col("person").alias("b"), F.col("friends").alias("fb"))
-    common = (both.join(la, "a").join(lb, "b")
-              .select("a", "b", F.array_sort(F.array_intersect("fa", "fb")).alias("mutual")))
-    return common.unionByName(one_way)
+    sizes = edges.groupBy("person").agg(F.count(F.lit(1)).alias("n"))
+    a_is_shorter = F.col("n_a") <= F.col("n_b")
+    both = (pairs.filter(F.col("sides") == 2)
+            .join(sizes.select(F.col("person").alias("a"), F.col("n").alias("n_a")), "a")
+            .join(sizes.select(F.col("person").alias("b"), F.col("n").alias("n_b")), "b")
+            .select("a", "b", F.when(a_is_shorter, F.col("a")).otherwise(F.col("b")).alias("person"),
+                    F.when(a_is_shorter, F.col("b")).otherwise(F.col("a")).alias("other")))
+    listed = edges.select(F.col("person").alias("other"), "friend")
+    common = (both.join(edges, "person").join(listed, ["other", "friend"], "left_semi")
+              .groupBy("a", "b").agg(F.sort_array(F.collect_list("friend")).alias("mutual")))
+    none = F.array().cast("array<string>")
+    return (pairs.join(common, ["a", "b"], "left")
+            .select("a", "b", F.coalesce("mutual", none).alias("mutual")))
 
 
 FRIEND_EDGES_SQL = """
