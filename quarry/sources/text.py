@@ -42,11 +42,13 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str,
     """Delimited text without quoting as a typed table.
 
     ``columns`` lists ``(name, type)`` for the leading fields; later fields are
-    ignored.  An empty field of a non-string type is null.  Casts follow the ANSI
-    setting, so a bad number fails the job.
+    ignored, and a line with fewer fields fails the job.  An empty field of a non-string
+    type is null.  Casts follow the ANSI setting, so a bad number fails the job.
     """
     pattern = "\\" + delimiter if delimiter in "|.^$*+?()[]{}\\" else delimiter
     parts = F.split(F.col("value"), pattern, -1)
+    too_short = F.raise_error(F.concat(F.lit(f"Line with fewer than {len(columns)} fields: "), "value"))
+    parts = F.when(F.size(parts) >= len(columns), parts).otherwise(too_short)
 
     def field(i: int, dtype: str):
         text = F.get(parts, i)

@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from quarry.operators import staff, text, weblog
+from quarry.operators import graph, staff, text, weblog
 
 
 def physical_plan(df) -> str:
@@ -38,3 +38,25 @@ def test_staff_report_shuffles_only_needed_columns(spark, data_root):
     plan = physical_plan(staff.salary_by_location(emp, dept))
     assert "ReadSchema: struct<eid:bigint,sal:double,did:int>" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_pagerank_round_shuffles_only_ranks(spark, data_root):
+    links = spark.read.parquet(f"{data_root}/odd/page_links.parquet")
+    joins = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        weights = graph.link_weights(links)
+        heavy = graph.heavy_sources(weights, 1_000_000)
+        kept = graph.salted_weights(weights, heavy).repartition(partitions, "src", "salt").persist()
+        kept.count()
+        ranked = graph.pagerank_round(kept, graph.initial_ranks(links), heavy)
+        ranked.collect()
+        plan = ranked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        lines = plan.splitlines()
+        scan = next(i for i, line in enumerate(lines) if "InMemoryTableScan" in line)
+        join = max(i for i, line in enumerate(lines[:scan]) if "Join" in line)
+        assert not any("Exchange" in line or "ShuffleQueryStage" in line for line in lines[join:scan])
+        kept.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joins)

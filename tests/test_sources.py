@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from quarry.sources import (read_adjacency_lists, read_delimited, read_fixed_width,
                             read_text_lines, write_pairs_text)
 
@@ -26,6 +28,9 @@ def test_delimited_and_fixed_width(spark, scratch_dir):
     path = write_text(scratch_dir, "items.txt", ["1|Film, The (1995)|01-Jan-1995||u", "2|B|||"])
     got = rows_of(read_delimited(spark, path, "|", [("item_id", "long"), ("title", "string")]))
     assert got == [(1, "Film, The (1995)"), (2, "B")]
+    short = write_text(scratch_dir, "short.txt", ["1|A", "2"])
+    with pytest.raises(Exception, match="fewer than 2 fields"):
+        read_delimited(spark, short, "|", [("item_id", "long"), ("title", "string")]).collect()
     fixed = write_text(scratch_dir, "fw.txt", ["0123456789"])
     got = rows_of(read_fixed_width(spark, fixed, [("a", 0, 2), ("b", 5, 8)]))
     assert got == [("0123456789", "01", "567")]
@@ -44,7 +49,6 @@ def test_pairs_text_round_trip(spark, scratch_dir):
 
 
 def test_csv_reads_typed_and_fails_fast(spark, scratch_dir):
-    import pytest
     from quarry.sources import read_csv
     good = write_text(scratch_dir, "dept.txt", ["10,ACCOUNTING,NEW YORK", "20,RESEARCH,DALLAS"])
     assert rows_of(read_csv(spark, good, "did int, dname string, loc string")) == [
