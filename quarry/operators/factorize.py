@@ -9,7 +9,7 @@ weighted-lambda ALS update (Zhou et al., 2008).  The Gram matrix and right-hand
 side are ordinary aggregate sums: Spark builds partial sums inside every task and
 combines them after the shuffle, so an entity with a huge share of the cells (a
 heavy user, a blockbuster) never sends its rows to one place.  Only the small
-per-entity systems, rank*(rank+1)/2 + rank + 1 numbers each, reach Python, where
+per-entity systems, about rank^2 / 2 numbers each, reach Python, where
 ``numpy.linalg.solve`` solves a whole Arrow batch of them at once.
 """
 
@@ -25,53 +25,71 @@ from pyspark.sql import functions as F
 from quarry.functions import dot, uniform_vector
 from quarry.session import write_once
 
-# Aggregate columns grow with rank^2; beyond this rank the per-entity systems are
-# better formed in pandas per group.
-MAX_AGGREGATE_RANK = 40
+# Gram matrices are summed in square tiles of this width, so the number of aggregate
+# columns is the same for every rank.
+TILE = 10
+
+
+def _tiles(rank: int) -> list[tuple[int, int]]:
+    """(row, column) of the tiles that cover the upper triangle of a Gram matrix."""
+    n = -(-rank // TILE)
+    return [(row, column) for row in range(n) for column in range(row, n)]
 
 
 def normal_equations(cells: DataFrame, fixed: DataFrame, entity: str, other: str,
                      value: str, rank: int) -> DataFrame:
-    """Per ``entity``: the upper triangle of sum v v^T, sum value * v, sum value^2
-    and the count.
+    """Per ``entity``: ``tiles``, ``vv`` = sum value^2 and the count ``n``.
 
-    ``cells`` holds ``(entity, other, value)``; ``fixed`` holds ``(id, features)``
-    for the other side; cells whose other side has no factors drop out.
+    ``tiles`` holds, tile after tile, the sums of v_i v_j and then of value * v_i for the
+    rows i and columns j of the tile.  ``cells`` holds ``(entity, other, value)``;
+    ``fixed`` holds ``(id, features)`` for the other side; cells whose other side has no
+    factors drop out.
     """
-    if rank > MAX_AGGREGATE_RANK:
-        raise ValueError(f"rank {rank} is above {MAX_AGGREGATE_RANK}")
     v = fixed.select(F.col("id").alias(other), F.col("features").alias("v"))
-    joined = cells.select(entity, other, value).join(v, other)
-    comp = [F.col("v")[i].cast("double") for i in range(rank)]
-    aggs = [F.sum(comp[i] * comp[j]).alias(f"g_{i}_{j}")
-            for i in range(rank) for j in range(i, rank)]
-    aggs += [F.sum(F.col(value).cast("double") * comp[i]).alias(f"b_{i}") for i in range(rank)]
-    aggs.append(F.sum(F.col(value).cast("double") ** 2).alias("vv"))
-    aggs.append(F.count(F.lit(1)).alias("n"))
-    return joined.groupBy(entity).agg(*aggs)
+    places = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(row * TILE).alias("row"),
+                                F.lit(column * TILE).alias("column"))
+                       for i, (row, column) in enumerate(_tiles(rank))))
+    spread = (cells.select(entity, other, F.col(value).cast("double").alias("value")).join(v, other)
+              .select(entity, "value", "v", F.explode(places).alias("tile")))
+    parts = spread.select(
+        entity, "value", F.col("tile.i").alias("tile"),
+        *(F.get("v", F.col("tile.row") + i).cast("double").alias(f"a{i}") for i in range(TILE)),
+        *(F.get("v", F.col("tile.column") + i).cast("double").alias(f"b{i}") for i in range(TILE)))
+    sums = [F.sum(F.col(f"a{i}") * F.col(f"b{j}")) for i in range(TILE) for j in range(TILE)]
+    sums += [F.sum(F.col("value") * F.col(f"a{i}")) for i in range(TILE)]
+    # Places beyond the rank have no factor and sum to null.
+    tiles = parts.groupBy(entity, "tile").agg(
+        F.array(*(F.coalesce(x, F.lit(0.0)) for x in sums)).alias("sums"),
+        F.sum(F.col("value") ** 2).alias("vv"), F.count(F.lit(1)).alias("n"))
+    in_order = F.array_sort(F.collect_list(F.struct("tile", "sums")))
+    return tiles.groupBy(entity).agg(F.flatten(in_order["sums"]).alias("tiles"),
+                                     F.max("vv").alias("vv"), F.max("n").alias("n"))
 
 
 def _solver(entity: str, rank: int, reg: float, with_error: bool = False):
     """Batched solve of the per-entity systems.  With ``with_error`` it also returns
     each entity's squared error over its cells at the new factors,
     sum value^2 - 2 x.b + x^T G x (G and b without the ridge term), and its cell count."""
-    iu = np.triu_indices(rank)
-    g_cols = [f"g_{i}_{j}" for i in range(rank) for j in range(i, rank)]
-    b_cols = [f"b_{i}" for i in range(rank)]
+    places = _tiles(rank)
+    width = -(-rank // TILE) * TILE
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
                 continue
             m = len(pdf)
-            upper = pdf[g_cols].to_numpy(dtype=np.float64)
-            gram = np.zeros((m, rank, rank))
-            gram[:, iu[0], iu[1]] = upper
-            gram = gram + np.triu(gram, 1).transpose(0, 2, 1)
+            tiles = np.stack(pdf["tiles"]).reshape(m, len(places), TILE + 1, TILE)
+            gram, b = np.zeros((m, width, width)), np.zeros((m, width))
+            for i, (row, column) in enumerate(places):
+                down = slice(row * TILE, (row + 1) * TILE)
+                across = slice(column * TILE, (column + 1) * TILE)
+                gram[:, down, across] = tiles[:, i, :TILE]
+                gram[:, across, down] = tiles[:, i, :TILE].transpose(0, 2, 1)
+                b[:, down] = tiles[:, i, TILE]
+            gram, b = gram[:, :rank, :rank], b[:, :rank]
             n = pdf["n"].to_numpy(dtype=np.float64)
             a = gram.copy()
             a[:, np.arange(rank), np.arange(rank)] += (reg * n)[:, None]
-            b = pdf[b_cols].to_numpy(dtype=np.float64)
             x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
             out = {"id": pdf[entity].astype("int64").to_numpy(), "features": list(x)}
             if with_error:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import dot
-from quarry.session import (committed_attempt, ensure_checkpoint_dir, save_model_once,
+from quarry.session import (committed_attempt, ensure_checkpoint_dir, save_model_once, work_dir,
                             write_once)
 
 SEED = 42
@@ -154,53 +154,29 @@ def _top_k(model: ALSModel, k: int, by: str, subset: DataFrame | None = None) ->
     user x item product is never materialised.  It ranks by float scores and breaks
     ties arbitrarily, so k + 1 candidates are taken, rescored in double and ranked by
     (score desc, id asc).  An entity whose last candidate comes within float
-    precision of its k-th may have more tied items beyond the candidates: only those
-    entities (normally none) are asked again for four times as many candidates, until
-    the last candidate falls clearly below the k-th or the whole other side is
-    covered, so the result is exact without scoring everything for everyone.
+    precision of its k-th may have more tied items beyond the candidates; such
+    entities (normally none) are scored against the whole other side instead.
     """
     own, other = ("user_id", "item_id") if by == "user" else ("item_id", "user_id")
     users, items = factor_tables(model)
     own_f, other_f = (users, items) if by == "user" else (items, users)
+    if subset is None:
+        recs = (model.recommendForAllUsers if by == "user" else model.recommendForAllItems)(k + 1)
+    else:
+        who = subset.select(F.col(own).cast("int").alias(own))
+        recs = (model.recommendForUserSubset if by == "user" else model.recommendForItemSubset)(who, k + 1)
+    spark = recs.sparkSession
+    recs = spark.read.parquet(write_once(recs, work_dir(spark, "top_k")))
+    kth, last = (F.get("recommendations", F.lit(i))["rating"] for i in (k - 1, k))
+    near = last.isNotNull() & (kth - last <= 1e-5 * F.abs(kth) + 1e-9)
+    recs = recs.select(F.col(own).cast("long").alias(own), "recommendations", near.alias("near"))
 
-    def candidates(m: int, who: DataFrame | None) -> DataFrame:
-        if by == "user":
-            recs = (model.recommendForUserSubset(who, m) if who is not None
-                    else model.recommendForAllUsers(m))
-        else:
-            recs = (model.recommendForItemSubset(who, m) if who is not None
-                    else model.recommendForAllItems(m))
-        return recs.select(F.col(own).cast("long").alias(own),
-                           F.posexplode("recommendations").alias("p", "r")).select(
-            own, "p", F.col(f"r.{other}").cast("long").alias(other),
-            F.col("r.rating").alias("score_f"))
-
-    def unresolved(cand: DataFrame, m: int) -> DataFrame:
-        """Entities whose m-th candidate is within float precision of their k-th."""
-        edge = (cand.groupBy(own)
-                .agg(F.max(F.when(F.col("p") == k - 1, F.col("score_f"))).alias("kth"),
-                     F.max(F.when(F.col("p") == m - 1, F.col("score_f"))).alias("last")))
-        near = F.col("kth") - F.col("last") <= 1e-5 * F.abs(F.col("kth")) + 1e-9
-        return edge.filter(F.col("last").isNotNull() & near).select(own)
-
-    def as_ids(df: DataFrame) -> DataFrame:
-        return df.select(F.col(own).cast("int").alias(own))
-
-    who = as_ids(subset) if subset is not None else None
-    m = k + 1
-    cand = candidates(m, who).persist()
-    chosen = cand.select(own, other)
-    pending = unresolved(cand, m).persist()
-    total = None
-    while not pending.isEmpty():
-        total = total if total is not None else other_f.count()
-        m = min(4 * m, total)
-        wider = candidates(m, as_ids(pending)).persist()
-        chosen = chosen.join(pending, own, "left_anti").unionByName(wider.select(own, other))
-        pending = unresolved(wider, m).persist() if m < total else pending.limit(0)
     of = own_f.select(F.col("id").alias(own), F.col("features").alias("a"))
     tf = other_f.select(F.col("id").alias(other), F.col("features").alias("b"))
-    scored = chosen.join(of, own).join(tf, other).select(own, other, dot("a", "b").alias("score"))
+    chosen = recs.filter(~F.col("near")).select(own, F.explode(f"recommendations.{other}").alias(other))
+    tied = recs.filter("near").select(own).join(of, own).crossJoin(tf)
+    scored = (chosen.withColumn(other, F.col(other).cast("long")).join(of, own).join(tf, other)
+              .unionByName(tied).select(own, other, dot("a", "b").alias("score")))
     order = Window.partitionBy(own).orderBy(F.desc("score"), F.asc(other))
     ranked = scored.withColumn("pos", F.row_number().over(order).cast("int"))
     return ranked.filter(F.col("pos") <= k).select(own, "pos", other, "score")

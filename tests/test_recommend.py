@@ -119,6 +119,24 @@ def test_factor_refit_solves_normal_equations(spark, small):
         assert got[user] == pytest.approx(np.linalg.solve(a, b), rel=1e-6, abs=1e-9)
 
 
+def test_refit_at_a_high_rank(spark):
+    rank, reg = 100, 0.1
+    rng = np.random.default_rng(3)
+    fixed = {i: rng.random(rank) for i in range(40)}
+    cells = [(u, i, float(rng.integers(1, 6))) for u in range(3) for i in range(10 * u, 40)]
+    got = factorize.refit(
+        spark.createDataFrame(cells, "user_id long, item_id long, rating double"),
+        spark.createDataFrame([(i, v.tolist()) for i, v in fixed.items()], "id long, features array<double>"),
+        "user_id", "item_id", "rating", rank, reg)
+    found = {row.id: row.features for row in got.collect()}
+    assert len(found) == 3
+    for user, features in found.items():
+        v = np.array([fixed[i] for u, i, _ in cells if u == user])
+        r = np.array([rating for u, _, rating in cells if u == user])
+        want = np.linalg.solve(v.T @ v + reg * len(r) * np.eye(rank), v.T @ r)
+        assert np.allclose(features, want)
+
+
 def planted_cells(spark, n_rows=30, n_cols=40, rank=2, seed=1):
     rng = np.random.default_rng(seed)
     x, y = rng.random((n_rows, rank)), rng.random((n_cols, rank))
