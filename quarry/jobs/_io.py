@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import input_fingerprint, work_dir
-from quarry.sources import table_path
+from quarry.sources import find_table
 
 
 def run_folder(spark: SparkSession, job: str, run_dir: str | None) -> str:
@@ -27,6 +27,6 @@ def input_run_folder(spark: SparkSession, job: str, tables_dir: str, tables: lis
     Jobs that keep finished rounds use it, so a later call over unchanged input resumes
     the finished rounds instead of recomputing them, and a changed input starts afresh.
     """
-    prints = "-".join(input_fingerprint(spark, table_path(tables_dir, t)) for t in tables)
+    prints = "-".join(input_fingerprint(spark, find_table(spark, tables_dir, t)) for t in tables)
     name = f"{prints}-{params}"
     return f"{run_dir.rstrip('/')}/{name}" if run_dir else work_dir(spark, job, name)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.jobs._io import input_run_folder, run_folder, write_table
 from quarry.operators import factorize, recommend
 from quarry.session import committed_attempt, input_fingerprint, save_model_once, work_dir
-from quarry.sources import read_table, table_path
+from quarry.sources import find_table, read_table
 
 RANK, ITERATIONS, REG = 10, 10, 0.01
 
@@ -35,7 +35,7 @@ def fixed_model(spark: SparkSession, tables_dir: str, model_dir: str | None = No
     with the same factors, and a lost driver does not lose a finished fit.
     """
     if model_dir is None:
-        fingerprint = input_fingerprint(spark, table_path(tables_dir, "ratings"))
+        fingerprint = input_fingerprint(spark, find_table(spark, tables_dir, "ratings"))
         model_dir = work_dir(spark, "als_fixed", f"{fingerprint}-r{RANK}-i{ITERATIONS}-l{REG}")
     saved = committed_attempt(spark, f"{model_dir}/model")
     if saved is None:

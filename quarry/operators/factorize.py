@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import dot, uniform_vector
@@ -27,7 +27,7 @@ from quarry.session import write_once
 
 # Gram matrices are summed in square tiles of this width, so the number of aggregate
 # columns is the same for every rank.
-TILE = 10
+TILE = 5
 
 
 def _tiles(rank: int) -> list[tuple[int, int]]:
@@ -51,15 +51,19 @@ def normal_equations(cells: DataFrame, fixed: DataFrame, entity: str, other: str
                        for i, (row, column) in enumerate(_tiles(rank))))
     spread = (cells.select(entity, other, F.col(value).cast("double").alias("value")).join(v, other)
               .select(entity, "value", "v", F.explode(places).alias("tile")))
+
+    def factor(start: str, i: int) -> Column:
+        # Places beyond the rank count as zero.
+        return F.coalesce(F.get("v", F.col(start) + i).cast("double"), F.lit(0.0))
+
     parts = spread.select(
         entity, "value", F.col("tile.i").alias("tile"),
-        *(F.get("v", F.col("tile.row") + i).cast("double").alias(f"a{i}") for i in range(TILE)),
-        *(F.get("v", F.col("tile.column") + i).cast("double").alias(f"b{i}") for i in range(TILE)))
+        *(factor("tile.row", i).alias(f"a{i}") for i in range(TILE)),
+        *(factor("tile.column", i).alias(f"b{i}") for i in range(TILE)))
     sums = [F.sum(F.col(f"a{i}") * F.col(f"b{j}")) for i in range(TILE) for j in range(TILE)]
     sums += [F.sum(F.col("value") * F.col(f"a{i}")) for i in range(TILE)]
-    # Places beyond the rank have no factor and sum to null.
     tiles = parts.groupBy(entity, "tile").agg(
-        F.array(*(F.coalesce(x, F.lit(0.0)) for x in sums)).alias("sums"),
+        F.array(*sums).alias("sums"),
         F.sum(F.col("value") ** 2).alias("vv"), F.count(F.lit(1)).alias("n"))
     in_order = F.array_sort(F.collect_list(F.struct("tile", "sums")))
     return tiles.groupBy(entity).agg(F.flatten(in_order["sums"]).alias("tiles"),

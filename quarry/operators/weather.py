@@ -13,7 +13,7 @@ passes through, so no filter can skip it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Field layout: (name, start, end), 0-based and end-exclusive.
@@ -24,18 +24,12 @@ GOOD_QUALITY = ["0", "1", "4", "5", "9"]
 MIN_LENGTH = 51
 
 
-def _slice(line, name):
-    start, end = LAYOUT[name]
-    return F.substring(line, start + 1, end - start)
-
-
-def readings(lines: DataFrame) -> DataFrame:
-    """Typed readings: file, line_no, station, obs_year, temperature, quality, valid."""
-    line = F.col("line")
-    where = F.concat(F.col("file"), F.lit(":"), F.col("line_no").cast("string"))
+def _checked(line: Column, fields: dict[str, Column], where: Column | None = None) -> list[Column]:
+    """Typed columns of a reading; ``where`` names the line in errors, by default its text."""
+    where = line if where is None else where
 
     def checked_int(name):
-        text = _slice(line, name)
+        text = fields[name]
         value = F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("int"))
         return (F.when(F.length(line) < MIN_LENGTH,
                        F.raise_error(F.concat(F.lit("weather line too short: "), where)))
@@ -44,21 +38,36 @@ def readings(lines: DataFrame) -> DataFrame:
                 .otherwise(value))
 
     temperature, year = checked_int("temperature"), checked_int("obs_year")
-    quality = _slice(line, "quality")
-    return lines.select(
-        "file", "line_no", _slice(line, "station").alias("station"),
-        year.alias("obs_year"), temperature.alias("temperature"),
-        quality.alias("quality"),
-        # A filter on validity must check the year too, or a bad one would pass unseen.
-        (year.isNotNull() & (temperature != MISSING_TEMPERATURE)
-         & quality.isin(GOOD_QUALITY)).alias("valid"))
+    quality = fields["quality"]
+    # A filter on validity must check the year too, or a bad one would pass unseen.
+    valid = year.isNotNull() & (temperature != MISSING_TEMPERATURE) & quality.isin(GOOD_QUALITY)
+    return [fields["station"].alias("station"), year.alias("obs_year"),
+            temperature.alias("temperature"), quality.alias("quality"), valid.alias("valid")]
+
+
+def readings(lines: DataFrame) -> DataFrame:
+    """Typed readings: file, line_no, station, obs_year, temperature, quality, valid."""
+    line = F.col("line")
+    fields = {name: F.substring(line, start + 1, end - start) for name, (start, end) in LAYOUT.items()}
+    where = F.concat(F.col("file"), F.lit(":"), F.col("line_no").cast("string"))
+    return lines.select("file", "line_no", *_checked(line, fields, where))
+
+
+def _yearly_max(checked: DataFrame) -> DataFrame:
+    return (checked.filter(F.col("valid")).groupBy("obs_year")
+            .agg(F.max("temperature").alias("max_temperature")))
 
 
 def yearly_max(lines: DataFrame) -> DataFrame:
     """Highest valid temperature per year (unscaled tenths); years without a valid
     reading are absent.  One partial-aggregated shuffle on the year."""
-    return (readings(lines).filter(F.col("valid")).groupBy("obs_year")
-            .agg(F.max("temperature").alias("max_temperature")))
+    return _yearly_max(readings(lines))
+
+
+def yearly_max_of_fields(fields: DataFrame) -> DataFrame:
+    """As ``yearly_max``, for records whose fields of ``LAYOUT`` are already cut out as text."""
+    return _yearly_max(fields.select(*_checked(
+        F.col("line"), {name: F.col(name) for name in LAYOUT})))
 
 
 WEATHER_READINGS_SQL = """

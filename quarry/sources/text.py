@@ -61,8 +61,11 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str,
 def read_fixed_width(spark: SparkSession, path: str,
                      layout: Sequence[tuple[str, int, int]]) -> DataFrame:
     """Fixed-width text as string columns; ``layout`` holds ``(name, start, end)`` with
-    0-based, end-exclusive offsets.  The raw line is kept as ``line``."""
-    line = F.col("value")
+    0-based, end-exclusive offsets.  The raw line is kept as ``line``; a line that ends
+    before its last field fails the job."""
+    width = max(end for _, _, end in layout)
+    too_short = F.raise_error(F.concat(F.lit(f"Line with fewer than {width} characters: "), "value"))
+    line = F.when(F.length("value") >= width, F.col("value")).otherwise(too_short)
     return spark.read.text(path).select(
         line.alias("line"),
         *[F.substring(line, start + 1, end - start).alias(name) for name, start, end in layout])

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from quarry.sources import (read_adjacency_lists, read_delimited, read_fixed_width,
-                            read_text_lines, write_pairs_text)
+                            read_table, read_text_lines, write_pairs_text)
 
 from tests.compare import rows_of, text_parts
 
@@ -34,6 +34,8 @@ def test_delimited_and_fixed_width(spark, scratch_dir):
     fixed = write_text(scratch_dir, "fw.txt", ["0123456789"])
     got = rows_of(read_fixed_width(spark, fixed, [("a", 0, 2), ("b", 5, 8)]))
     assert got == [("0123456789", "01", "567")]
+    with pytest.raises(Exception, match="fewer than 12 characters"):
+        read_fixed_width(spark, fixed, [("a", 0, 2), ("b", 5, 12)]).collect()
 
 
 def test_adjacency_round_trip(spark, scratch_dir):
@@ -85,6 +87,31 @@ def test_command_line_runs_a_job(spark, data_root, scratch_dir):
     assert spark.read.parquet(out).count() == 10
 
 
+def test_command_line_runs_jobs_on_text(spark, scratch_dir):
+    from quarry.__main__ import main
+    # Made-up raw files as the jobs receive them.
+    tables = os.path.join(scratch_dir, "tables")
+    os.makedirs(tables)
+    write_text(tables, "access_log.txt", [f"#header {i}" for i in range(4)] + [
+        f"2026-01-01 00:00:0{i} 10.0.0.{i} GET 80 200 5 /a 100 - agent" for i in range(3)])
+    write_text(tables, "search_log.txt", ["00:00:01\t0001\t[film]\t1 1\texample.test/a"])
+    write_text(tables, "weather_records.txt", ["0" * 15 + "1950" + "0" * 26 + "+00221" + "0" * 24])
+    write_text(tables, "employees.txt", ["1,ANN,CLERK,,01-9月-82,100,,10", "2,BOB,CLERK,1,02-9月-82,50,5,10"])
+    write_text(tables, "departments.txt", ["10,ACCOUNTING,ROME"])
+    write_text(tables, "ratings.txt", ["1\t2\t4\t881250949"])
+    for job, want in [("logs.weblog_top_pages", [("/a", 3)]), ("logs.search_record_count", [(1,)]),
+                      ("text.weather_yearly_max", [(1950, 22)]),
+                      ("staff.salary_by_location", [("ROME", 150.0)])]:
+        out = os.path.join(scratch_dir, job)
+        main([job, tables, "--out", out])
+        assert [row[-len(want[0]):] for row in rows_of(spark.read.parquet(out))] == want, job
+    ratings = read_table(spark, tables, "ratings").selectExpr("user_id", "rating", "unix_seconds(rated_at)")
+    assert rows_of(ratings) == [(1, 4.0, 881250949)]
+    write_text(tables, "ratings.txt", ["1\t2"])
+    with pytest.raises(Exception, match="fewer than 4 fields"):
+        read_table(spark, tables, "ratings").collect()
+
+
 def test_line_numbers_of_compressed_files(spark, scratch_dir):
     import gzip
     # A made-up gzip file; compressed text is read as one split.
