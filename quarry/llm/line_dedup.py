@@ -1,9 +1,9 @@
 """Drop lines that recur across documents, also when only some of their fields vary.
 
 Lines go down a tree of fixed depth, as log parsers do: by the number of their tokens and by
-their leading tokens, where tokens with a digit count as variable.  The lines of a leaf vote
-for the token at every place; lines close to that template are instances of it.  Templates of
-many documents stay in the first document only.  All of it runs as column expressions.
+their leading tokens, where numbers count as variable.  The lines of a leaf vote for the token at
+every place; lines close to that template are instances of it.  Templates of many documents stay
+in the first document only.  All of it runs as column expressions.
 """
 
 from __future__ import annotations
@@ -14,21 +14,46 @@ from pyspark.sql import functions as F
 from quarry.llm.batches import written
 
 VARIABLE = "<*>"
-# A token with a digit; a long token without one is read once and not from each character.
-WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Hexadecimal numbers that stand alone, and all other runs of digits.
+NUMBER = "(?<![A-Za-z0-9])[A-Fa-f]*+[0-9][0-9A-Fa-f]*+(?![A-Za-z0-9])|[0-9]++"
+# Dates, times and grouped digits are one number.
+JOINED = r"<\*>(?:[.,:/-]<\*>)++"
+LETTER = r"\p{L}"
 
 
 def _general(text: Column) -> Column:
-    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, WITH_DIGIT, VARIABLE)).otherwise(text)
+    numbers = F.regexp_replace(F.regexp_replace(text, NUMBER, VARIABLE), JOINED, VARIABLE)
+    return F.when(text.rlike("[0-9]"), numbers).otherwise(text)
 
 
 def _lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
-    """Lines with a token, their places and their leaves of the tree; single spaces part tokens."""
+    """Lines with a token, their places and their leaves of the tree; single spaces part tokens.
+
+    Lines without a letter, such as rows of numbers, are told apart by their numbers.
+    """
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .withColumn("line", F.btrim("line", F.lit(" \t\r"))).filter("line <> ''"))
     n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
-    leading = _general(F.substring_index("line", " ", leading_tokens))
-    return lines.withColumn("leaf", F.xxhash64(n_spaces, leading))
+    has_word = _general(F.col("line")).rlike(LETTER)
+    leading = F.when(has_word, _general(F.substring_index("line", " ", leading_tokens))).otherwise(F.col("line"))
+    return lines.select("doc_id", "line_no", F.xxhash64(n_spaces, leading).alias("leaf"),
+                        F.when(has_word, _general(F.col("line"))).otherwise(F.col("line")).alias("general"))
+
+
+def _in_full_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
+    full = (lines.select("leaf", "doc_id").distinct().groupBy("leaf").count()
+            .filter(F.col("count") >= min_docs).select("leaf"))
+    return lines.join(full, "leaf").select("leaf", "doc_id", "line_no", "general")
+
+
+def _close(shared: Column, similarity: float) -> Column:
+    """Whether the tokens that a line shares with a template make it an instance.
+
+    Numbers alone don't: a word must be among them, unless the whole line is the same.
+    """
+    n_tokens = F.size(F.split("general", " "))
+    return (F.size(shared) == n_tokens) | ((F.size(shared) >= similarity * n_tokens)
+                                           & F.exists(shared, lambda token: token.rlike(LETTER)))
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = 10, leading_tokens: int = 3,
@@ -38,20 +63,14 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, leading_tokens: int = 3
     The lines of the first of these documents, by doc_id, are left out, so that each template
     stays in the collection once.
     """
-    lines = _lines(docs, leading_tokens)
-    full = (lines.select("leaf", "doc_id").distinct().groupBy("leaf").count()
-            .filter(F.col("count") >= min_docs).select("leaf"))
-    lines = written(lines.join(full, "leaf").select("leaf", "doc_id", "line_no",
-                                                   _general(F.col("line")).alias("general")), "line_dedup")
+    lines = written(_in_full_leaves(_lines(docs, leading_tokens), min_docs), "line_dedup")
     variants = lines.groupBy("leaf", "general").count()
     votes = (variants.select("leaf", "count", F.posexplode(F.split("general", " ")).alias("place", "token"))
              .groupBy("leaf", "place", "token").agg(F.sum("count").alias("votes")))
     template = (votes.groupBy("leaf", "place").agg(F.max(F.struct("votes", "token")).alias("top"))
                 .groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "top.token"))).alias("template")))
-    same = F.zip_with(F.split("general", " "), F.col("template.token"),
-                      lambda token, other: token.eqNullSafe(other))
-    instances = (variants.join(template, "leaf").select("leaf", "general", same.alias("same"))
-                 .filter(F.size(F.filter("same", lambda x: x)) >= similarity * F.size("same"))
+    same = F.filter(F.split("general", " "), lambda token, i: token == F.get(F.col("template.token"), i))
+    instances = (variants.join(template, "leaf").filter(_close(same, similarity))
                  .select("leaf", "general"))
     found = lines.join(instances, ["leaf", "general"]).select("leaf", "doc_id", "line_no")
     recurring = (found.groupBy("leaf", "doc_id").count().groupBy("leaf")

@@ -278,6 +278,26 @@ def test_recurring_lines(spark):
     assert by_id(line_dedup.drop_recurring_lines(docs, min_docs=100))[5].text == rows[5][1]
 
 
+def dropped_lines(spark, lines_of_docs):
+    docs = spark.createDataFrame(list(enumerate(lines_of_docs)), "doc_id bigint, lines array<string>")
+    found = line_dedup.drop_recurring_lines(docs.select("doc_id", F.array_join("lines", "\n").alias("text")))
+    return [row.n_dropped for row in found.orderBy("doc_id").collect()]
+
+
+def test_different_lines_with_numbers_stay(spark):
+    # Sentences and figures are made up for the test.
+    subjects, verbs = "猫犬鳥魚馬牛", "食見聞読書"
+    sentences = [[f"{a}は{i}時に{b}をした。"] for i, (a, b) in enumerate((a, b) for a in subjects for b in verbs)]
+    assert sum(dropped_lines(spark, sentences)) == 0
+    assert sum(dropped_lines(spark, [[f"{i} {i * 7}.5 {i * i}", f"{i}|{i + 3}"] for i in range(30)])) == 0
+    tables = [[f"{' '.join(map(str, range(i, i + 9)))} {line}"] for i, [line] in enumerate(sentences)]
+    assert sum(dropped_lines(spark, tables)) == 0
+    # The same line with other numbers still recurs, and so does the same row of numbers.
+    assert dropped_lines(spark, [[f"第{i}章は{i * 7}頁から", "1 2 3"] for i in range(30)]) == [0] + [2] * 29
+    assert dropped_lines(spark, [[f"Seen {n} times, id {i:x}7f"] for i, n in enumerate(["7", "1,234", "5.5"] * 5)]
+                         ) == [0] + [1] * 14
+
+
 def test_licences(spark, docs):
     rows = [(1, prose(1, 50) + "\nLicensed under CC BY-NC 4.0.\n" + prose(2, 50)),
             (2, "The MIT License. MIT LICENSE; the mit  license"), (3, "all rights, reserved!"),
