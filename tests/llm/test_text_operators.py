@@ -298,6 +298,20 @@ def test_different_lines_with_numbers_stay(spark):
                          ) == [0] + [1] * 14
 
 
+def test_all_recurring_lines_of_a_leaf_go(spark):
+    # Notices are made up for the test.
+    apache, copying = "Licensed under the Apache License, Version 2.0.", "Licensed under the terms in COPYING file."
+    assert dropped_lines(spark, [[apache]] * 100 + [[copying]] * 90) == [0] + [1] * 99 + [0] + [1] * 89
+    rng = random.Random(5)
+    # Ordinary lines with the same start and length outvote the recurring ones at every place.
+    ordinary = [["We saw the " + " ".join(rng.choice(["a", "b", "c", f"w{chr(97 + i % 26)}"]) + rng.choice("xyz") * 2
+                                          + chr(97 + i // 26) for _ in range(9))] for i in range(400)]
+    fixed = [["We saw the sign that asks all guests to leave early today"]] * 12
+    names = [[f"We saw the page that user {chr(97 + i)}{chr(98 + i)} wrote for all of us"] for i in range(12)]
+    found = dropped_lines(spark, ordinary + fixed + names)
+    assert sum(found[:400]) == 0 and found[400:] == ([0] + [1] * 11) * 2
+
+
 def test_licences(spark, docs):
     rows = [(1, prose(1, 50) + "\nLicensed under CC BY-NC 4.0.\n" + prose(2, 50)),
             (2, "The MIT License. MIT LICENSE; the mit  license"), (3, "all rights, reserved!"),
