@@ -1,6 +1,6 @@
 """Licence scans over an index of the rarest words of known licence notices.
 
-Each notice is indexed under its rarest words with their places in it.  The rarest of those
+Each notice is indexed under its rarest words with their places in it.  Those
 words in a file vote for where a notice would have to begin; a place with several votes
 counts when the notice's key phrase stands exactly where it should.
 """
@@ -64,11 +64,10 @@ def words_of(text: str | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class NoticeIndex:
-    """Word -> (notice, place) postings of each notice's rarest words, and the words' rarity."""
+    """Word -> (notice, place) postings of each notice's rarest words."""
 
     notices: tuple[tuple[str, list[bytes], int, int], ...]  # label, words, start and end of the key
     postings: dict[bytes, list[tuple[int, int]]]
-    rarity: dict[bytes, float]
 
 
 def build_index(docs: DataFrame, notices=NOTICES, rare_words: int = 4) -> NoticeIndex:
@@ -95,17 +94,14 @@ def build_index(docs: DataFrame, notices=NOTICES, rare_words: int = 4) -> Notice
         entries.append((label, words, start, start + len(phrase)))
         for word in sorted(set(words), key=lambda word: (-rarity[word], word))[:rare_words]:
             postings[word] += [(number, i) for i, other in enumerate(words) if other == word]
-    return NoticeIndex(tuple(entries), dict(postings), rarity)
+    return NoticeIndex(tuple(entries), dict(postings))
 
 
-def _find_notices(words: list[bytes], index: NoticeIndex, file_words: int) -> list[dict]:
-    rare = sorted(index.postings.keys() & set(words), key=lambda word: (-index.rarity[word], word))
-    chosen = frozenset(rare[:file_words])
+def _find_notices(words: list[bytes], index: NoticeIndex) -> list[dict]:
     votes = defaultdict(set)
-    for at, word in enumerate(words) if len(chosen) > 1 else ():
-        if word in chosen:
-            for notice, place in index.postings[word]:
-                votes[notice, at - place].add(word)
+    for at, word in enumerate(words):
+        for notice, place in index.postings.get(word, ()):
+            votes[notice, at - place].add(word)
     found = []
     for (notice, begin), voters in votes.items():
         label, wording, start, end = index.notices[notice]
@@ -117,12 +113,12 @@ def _find_notices(words: list[bytes], index: NoticeIndex, file_words: int) -> li
     return sorted(found, key=lambda x: (x["word"], x["label"]))
 
 
-def scan_licences(docs: DataFrame, index: NoticeIndex, file_words: int = 12) -> DataFrame:
+def scan_licences(docs: DataFrame, index: NoticeIndex) -> DataFrame:
     """Licences named in every text of (doc_id, text).
 
     ``n_base``, ``first_word`` and ``last_word`` tell how often and where ``BASE_PHRASES`` stand;
-    ``notices`` are the aligned notices, looked up by the file's ``file_words`` rarest indexed
-    words, and the word at which their key phrase stands.  ``score`` is the largest share of a
+    ``notices`` are the aligned notices, looked up by all indexed words
+    of the file, and the word at which their key phrase stands.  ``score`` is the largest share of a
     notice found in place, at least 0.5 with a base phrase.  A null text has no words.  Repeated
     rows each give a row; other columns are ignored.
     """
@@ -139,7 +135,7 @@ def scan_licences(docs: DataFrame, index: NoticeIndex, file_words: int = 12) ->
                 places.append(word)
                 labels.add(label)
                 at = line.find(needle, at + 1)
-        notices = _find_notices(words, index, file_words)
+        notices = _find_notices(words, index)
         score = max([notice["share"] for notice in notices] + [0.5 if places else 0.0])
         return (len(words), len(places), min(places, default=None), max(places, default=None),
                 sorted(labels), sorted(labels | {notice["label"] for notice in notices}), score,

@@ -327,6 +327,13 @@ def test_licences(spark, docs):
     assert all(found[i].labels == [] and found[i].score == 0 for i in (5, 6, 7))
 
 
+def test_files_with_many_notices(spark):
+    notices = [(0, "\n".join(wording for _, wording, _ in licences.NOTICES))]
+    docs = spark.createDataFrame(notices, "doc_id bigint, text string")
+    found = {notice.label for notice in by_id(licences.scan_licences(docs, licences.build_index(docs)))[0].notices}
+    assert found == {label for label, _, _ in licences.NOTICES}
+
+
 def naive_spans(text):
     def luhn(digits):
         return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
