@@ -1,8 +1,8 @@
 """Licence scans over an index of the rarest words of known licence notices.
 
-Each notice is indexed under its rarest words with their places in it.  Those
-words in a file vote for where a notice would have to begin; a place with several votes
-counts when the notice's key phrase stands exactly where it should.
+Each notice is indexed under the rarest words of its key phrase with their places in it.  Those
+words in a file vote for where a notice would have to begin; a place that all words of a notice
+vote for counts when the key phrase stands there exactly.
 """
 
 from __future__ import annotations
@@ -64,14 +64,18 @@ def words_of(text: str | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class NoticeIndex:
-    """Word -> (notice, place) postings of each notice's rarest words."""
+    """Word -> (notice, place) postings of the rarest words of each notice's key phrase."""
 
     notices: tuple[tuple[str, list[bytes], int, int], ...]  # label, words, start and end of the key
     postings: dict[bytes, list[tuple[int, int]]]
+    needed: tuple[int, ...]  # indexed words per notice
 
 
 def build_index(docs: DataFrame, notices=NOTICES, rare_words: int = 4) -> NoticeIndex:
-    """Index ``notices`` under their ``rare_words`` rarest words, by document counts over all of ``docs``."""
+    """Index ``notices`` under the ``rare_words`` rarest words of their key phrases.
+
+    Rarity goes by document counts over all of ``docs``.
+    """
     wordings = [wording.encode().split() for _, wording, _ in notices]
     vocabulary = frozenset(word for words in wordings for word in words)
 
@@ -87,14 +91,16 @@ def build_index(docs: DataFrame, notices=NOTICES, rare_words: int = 4) -> Notice
             .groupBy("word").agg(F.sum("n").alias("n")).collect()}
     total = seen.pop(None, 0)
     rarity = {word: math.log((total + 1) / (seen.get(word, 0) + 0.5)) for word in vocabulary}
-    entries, postings = [], defaultdict(list)
+    entries, postings, needed = [], defaultdict(list), []
     for number, ((label, _, key), words) in enumerate(zip(notices, wordings)):
         phrase = key.encode().split()
         start = next(i for i in range(len(words)) if words[i:i + len(phrase)] == phrase)
         entries.append((label, words, start, start + len(phrase)))
-        for word in sorted(set(words), key=lambda word: (-rarity[word], word))[:rare_words]:
-            postings[word] += [(number, i) for i, other in enumerate(words) if other == word]
-    return NoticeIndex(tuple(entries), dict(postings))
+        rarest = sorted(set(phrase), key=lambda word: (-rarity[word], word))[:rare_words]
+        needed.append(len(rarest))
+        for word in rarest:
+            postings[word] += [(number, start + i) for i, other in enumerate(phrase) if other == word]
+    return NoticeIndex(tuple(entries), dict(postings), tuple(needed))
 
 
 def _find_notices(words: list[bytes], index: NoticeIndex) -> list[dict]:
@@ -105,7 +111,7 @@ def _find_notices(words: list[bytes], index: NoticeIndex) -> list[dict]:
     found = []
     for (notice, begin), voters in votes.items():
         label, wording, start, end = index.notices[notice]
-        if (len(voters) > 1 and begin + start >= 0
+        if (len(voters) == index.needed[notice] and begin + start >= 0
                 and words[begin + start:begin + end] == wording[start:end]):
             same = sum(0 <= begin + i < len(words) and words[begin + i] == word
                        for i, word in enumerate(wording))
@@ -117,8 +123,7 @@ def scan_licences(docs: DataFrame, index: NoticeIndex) -> DataFrame:
     """Licences named in every text of (doc_id, text).
 
     ``n_base``, ``first_word`` and ``last_word`` tell how often and where ``BASE_PHRASES`` stand;
-    ``notices`` are the aligned notices, looked up by all indexed words
-    of the file, and the word at which their key phrase stands.  ``score`` is the largest share of a
+    ``notices`` are all notices whose key phrase stands in the text, and the word at which it does.  ``score`` is the largest share of a
     notice found in place, at least 0.5 with a base phrase.  A null text has no words.  Repeated
     rows each give a row; other columns are ignored.
     """

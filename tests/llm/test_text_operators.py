@@ -334,6 +334,13 @@ def test_files_with_many_notices(spark):
     assert found == {label for label, _, _ in licences.NOTICES}
 
 
+def test_short_forms_of_notices(spark):
+    rows = [(i, f"See the {key} for more") for i, (_, _, key) in enumerate(licences.NOTICES)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = by_id(licences.scan_licences(docs, licences.build_index(docs)))
+    assert all(label in found[i].labels for i, (label, _, _) in enumerate(licences.NOTICES))
+
+
 def naive_spans(text):
     def luhn(digits):
         return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
