@@ -62,8 +62,7 @@ def language_references(docs: DataFrame, common_share: float = 0.002,
     """References from every row of (text, lang); rows with a null in either are left out.
 
     Common words make up at least ``common_share`` of their language's words, so a language has
-    at most 1 / common_share of them.  Slices pass on words above an eighth of that share, which
-    bounds the error of a count in the same way.  Languages under ``min_words`` get no reference.
+    at most 1 / common_share of them.  Every word is counted in all rows.  Languages under ``min_words`` get no reference.
     """
     def count(text, lang):
         classes: dict[str, np.ndarray] = {}
@@ -76,7 +75,7 @@ def language_references(docs: DataFrame, common_share: float = 0.002,
         for name, counter in words.items():
             total = counter.total()
             rows = [(None, i, int(n)) for i, n in enumerate(classes[name])] + [(None, -1, total)]
-            rows += [(word, None, n) for word, n in counter.items() if n >= total * common_share / 8]
+            rows += [(word, None, n) for word, n in counter.items()]
             for word, number, n in rows:
                 for column, item in zip(out.values(), (name, word, number, n)):
                     column.append(item)

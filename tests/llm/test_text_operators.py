@@ -208,6 +208,13 @@ def test_texts_unlike_their_language_fail(spark):
     assert all(row.char_distance is None for row in quality.score_quality(docs, {}).collect())
 
 
+def test_common_words_are_counted_in_all_rows(spark):
+    # 19 of 9,100 words are just over the limit, also when one of them stands alone in a long text.
+    rows = [("a " * 7999 + "stone", "en"), ("a " * 1082 + "stone " * 18, "en")]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "text string, lang string")
+    assert b"stone" in quality.language_references(docs)["en"].words
+
+
 def naive_groups(rows, size):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
