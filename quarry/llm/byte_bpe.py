@@ -17,18 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_slices
-from quarry.llm.pieces import long_text_pieces
+from quarry.llm.pieces import encode_parts, long_text_pieces
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# Takes a string as a single pre-token.
+WHOLE_PATTERN = r"(?s).+"
 
 
 @functools.cache
-def load_encoding(ranks_file: str) -> tiktoken.Encoding:
+def load_encoding(ranks_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The encoding of a rank file (base64 token and rank per line), loaded once per process."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @functools.cache
@@ -37,6 +39,11 @@ def _token_bytes(ranks_file: str) -> dict[int, bytes]:
     return {encoding.encode_single_token(token): token for token in encoding.token_byte_values()}
 
 
+def encode_text(text: str, ranks_file: str) -> list[int]:
+    return encode_parts(text, load_encoding(ranks_file).encode_ordinary,
+                        lambda run: load_encoding(ranks_file, WHOLE_PATTERN).encode_ordinary(run))
+
+
 def pre_token_ends(text: str) -> list[int]:
     return [match.end() for match in regex.finditer(SPLIT_PATTERN, text)]
 
@@ -54,8 +61,7 @@ def encode(docs: DataFrame, ranks_file: str, chunk_chars: int = 50_000,
     give a row; other columns are ignored.  ``ranks_file`` is read by the executors.
     """
     def ids_of(texts):
-        encoding = load_encoding(ranks_file)
-        return [np.array(encoding.encode_ordinary(text), "<u4").tobytes() for text in texts]
+        return [np.array(encode_text(text, ranks_file), "<u4").tobytes() for text in texts]
 
     def whole(doc_id, text):
         return {"doc_id": doc_id, "ids": ids_of(text)}

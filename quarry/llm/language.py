@@ -78,7 +78,7 @@ def _words(texts: list[str | None]) -> _Words:
              + folded[letters + 1] * np.uint32(0xC2B2AE3D))
     buckets = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x27D4EB2F) >> np.uint32(16)
     first = np.flatnonzero(script[letters - 1] == 0)
-    last = np.append(first[1:], len(letters)) - 1
+    last = np.append(first[1:], len(letters))[:len(first)] - 1
     begins = np.cumsum([1] + [len(text) + 1 for text in texts])[:-1]
     at = letters[first]
     text = np.searchsorted(begins, at, side="right") - 1
@@ -111,8 +111,8 @@ def train(labelled: DataFrame, rows_per_language: int = 5000) -> LanguageModel:
     number per language and trigram bucket.
     """
     rows = labelled.select("doc_id", "text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = rows.groupBy("lang").count()
-    picked = (rows.join(sizes, "lang")
+    sizes = rows.groupBy("lang").count()  # one row per language, so whole texts need not be shuffled
+    picked = (rows.join(F.broadcast(sizes), "lang")
               .filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count")
                       < F.lit(1_000_000 * rows_per_language))
               .select("text", "lang"))

@@ -7,6 +7,7 @@ vote for counts when the key phrase stands there exactly.
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections import defaultdict
 from dataclasses import dataclass
@@ -30,7 +31,13 @@ NOTICES = (
     ("gpl-3.0", "licensed under the gnu general public license version 3",
      "gnu general public license version 3"),
     ("gpl-2.0", "gnu general public license as published by the free software foundation either "
-     "version 2 of the license or at your option any later version", "either version 2"),
+     "version 2 of the license or at your option any later version", "gnu general public license as "
+     "published by the free software foundation either version 2 of the license"),
+    ("gpl-2.0", "gnu general public license as published by the free software foundation either "
+     "version 2 or at your option any later version", "gnu general public license as published by "
+     "the free software foundation either version 2 or"),
+    ("gpl-2.0", "licensed under the gnu general public license version 2",
+     "gnu general public license version 2"),
     ("lgpl", "gnu lesser general public license as published by the free software foundation",
      "lesser general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
@@ -40,15 +47,20 @@ NOTICES = (
      "permitted provided that the following conditions are met",
      "redistribution and use in source and binary forms"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or "
-     "without fee is hereby granted", "with or without fee"),
+     "without fee is hereby granted", "with or without fee is hereby granted"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
-     "mozilla public license"),
+     "mozilla public license v 2 0"),
+    ("mpl-2.0", "licensed under the mozilla public license version 2 0",
+     "mozilla public license version 2 0"),
+    ("mpl-2.0", "licensed under the mozilla public license 2 0", "mozilla public license 2 0"),
     ("cc-by-4.0", "licensed under cc by 4 0", "cc by 4 0"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
     ("proprietary", "all rights reserved", "all rights reserved"),
 )
+# A copyright line that reserves all rights is no licence when one follows within so many words.
+GRANT_WORDS = 40
 # ASCII letters and digits, lower-cased, and all bytes of other characters make up words.
 WORD_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20
                    for byte in bytes(range(256)).lower())
@@ -116,7 +128,14 @@ def _find_notices(words: list[bytes], index: NoticeIndex) -> list[dict]:
             same = sum(0 <= begin + i < len(words) and words[begin + i] == word
                        for i, word in enumerate(wording))
             found.append({"label": label, "word": begin + start, "share": same / len(wording)})
-    return sorted(found, key=lambda x: (x["word"], x["label"]))
+    granted = sorted(notice["word"] for notice in found if notice["label"] != "proprietary")
+
+    def stands(notice):
+        after = bisect.bisect(granted, notice["word"])
+        return (notice["label"] != "proprietary" or after == len(granted)
+                or granted[after] > notice["word"] + GRANT_WORDS)
+
+    return sorted(filter(stands, found), key=lambda x: (x["word"], x["label"]))
 
 
 def scan_licences(docs: DataFrame, index: NoticeIndex) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Overlapping chunks are tokenised on either side of a planned cut.  Where both agree on a
 token boundary and a word ends there, the tokens before and after do not depend on each
-other, so the text is cut at that place; without one, the overlap is widened.
+other, so the text is cut at that place; without one, the overlap is widened.  Very long white
+space is one pre-token that the look-ahead of a split pattern can't take, so it stands alone.
 """
 
 from __future__ import annotations
@@ -18,6 +19,16 @@ from quarry.llm.batches import map_slices
 # Unicode white space; Python's \s also holds four control characters that are none.
 SPACE = r"[^\S\x1c-\x1f]"
 WORD_END = re.compile(rf"(?<!{SPACE})(?={SPACE})")
+# White space that is a pre-token of its own: all of a run but the one before the next word.
+LONG_SPACE = re.compile(rf"({SPACE}{{50000,}}(?!\S|[\x1c-\x1f]))")
+
+
+def encode_parts(text: str, encode: Callable[[str], list], encode_whole: Callable[[str], list]) -> list:
+    """Tokens of ``text``; ``encode_whole`` takes very long white space as one pre-token."""
+    parts = LONG_SPACE.split(text)
+    if len(parts) == 1:
+        return encode(text)
+    return [token for i, part in enumerate(parts) for token in (encode_whole if i % 2 else encode)(part)]
 
 
 def cut_points(text: str, token_ends: Callable[[str], Iterable[int]], chunk_chars: int,
@@ -52,9 +63,12 @@ def long_text_pieces(docs: DataFrame, token_ends: Callable[[str], Iterable[int]]
     def cut(doc_id, row, text):
         out = {"doc_id": [], "row": [], "piece": [], "text": []}
         for doc, key, whole in zip(doc_id, row, text):
-            cuts = cut_points(whole, token_ends, chunk_chars, overlap_chars)
-            for i, (start, end) in enumerate(zip(cuts, [*cuts[1:], len(whole)])):
-                for name, value in zip(out, (doc, key, i, whole[start:end])):
+            parts = []
+            for i, part in enumerate(LONG_SPACE.split(whole)):
+                cuts = [0] if i % 2 else cut_points(part, token_ends, chunk_chars, overlap_chars)
+                parts += [part[start:end] for start, end in zip(cuts, [*cuts[1:], len(part)])]
+            for i, part in enumerate(parts):
+                for name, value in zip(out, (doc, key, i, part)):
                     out[name].append(value)
         return out
 

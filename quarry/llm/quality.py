@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_slices
+from quarry.llm.batches import map_slices, written
 
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 SYMBOLS = b"#*$%&|<>"
@@ -82,10 +82,11 @@ def language_references(docs: DataFrame, common_share: float = 0.002,
         return out
 
     rows = docs.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
-    sums = (map_slices(rows, count, "lang string, word binary, class int, n bigint", 2000)
-            .groupBy("lang", "word", "class").agg(F.sum("n").alias("n")))
+    sums = written(map_slices(rows, count, "lang string, word binary, class int, n bigint", 2000)
+                   .groupBy("lang", "word", "class").agg(F.sum("n").alias("n")), "word_sums")
+    # One row per language, so its words stay where they are.
     totals = sums.filter("class = -1").select("lang", F.col("n").alias("total"))
-    found = (sums.join(totals, "lang").filter(F.col("total") >= min_words)
+    found = (sums.join(F.broadcast(totals), "lang").filter(F.col("total") >= min_words)
              .filter(F.col("class").isNotNull() | (F.col("n") >= F.col("total") * common_share))
              .select("lang", "word", "class", "n").collect())
     references = {}

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.batches import map_slices
-from quarry.llm.byte_bpe import SPLIT_PATTERN
-from quarry.llm.pieces import long_text_pieces
+from quarry.llm.byte_bpe import SPLIT_PATTERN, WHOLE_PATTERN
+from quarry.llm.pieces import encode_parts, long_text_pieces
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -28,7 +28,7 @@ def _byte_of_character() -> dict[str, int]:
 
 
 @functools.cache
-def load_counter(tokenizer_file: str) -> tiktoken.Encoding:
+def load_counter(tokenizer_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The vocabulary of a byte-level tokenizer.json in the encoder that is fastest at counting.
 
     Both libraries merge the pair that was learned first, so they give the same tokens when
@@ -46,10 +46,16 @@ def load_counter(tokenizer_file: str) -> tiktoken.Encoding:
     byte = _byte_of_character()
     ranks = {bytes(byte[char] for char in token): rank for token, rank in model["vocab"].items()
              if token not in special}
-    return tiktoken.Encoding("counter", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+    return tiktoken.Encoding("counter", pat_str=pattern, mergeable_ranks=ranks,
                              special_tokens=special)
 
 
+def encode_text(text: str, tokenizer_file: str) -> list[int]:
+    """Token ids as the tokenizers library gives them, special strings inside the text included."""
+    return encode_parts(text, lambda part: load_counter(tokenizer_file).encode(part, allowed_special="all"),
+                        lambda run: load_counter(tokenizer_file, WHOLE_PATTERN).encode_ordinary(run))
+
+
 @functools.cache
 def _load_tokenizer(tokenizer_file: str) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file)
@@ -68,8 +74,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 50_000
         return [end for _, end in encoding.offsets]
 
     def count(text, **keys):
-        encode = load_counter(tokenizer_file).encode
-        return {**keys, "n_tokens": [len(encode(x, allowed_special="all")) for x in text]}
+        return {**keys, "n_tokens": [len(encode_text(x, tokenizer_file)) for x in text]}
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = F.octet_length("text").cast("bigint").alias("n_bytes")

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -149,6 +150,45 @@ def test_benchmark_passages(spark):
     assert decontaminate.find_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_items_stand_between_word_boundaries(spark):
+    benchmark = spark.createDataFrame([(1, "What is seven times 6?"), (2, "red fox"), (3, "a - b"), (4, " ")],
+                                      "item_id bigint, text string")
+    texts = ["so WHAT is\nseven times 6? yes", "red foxes", "(red  fox)", "infrared fox", "x a - b", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {(row.doc_id, row.item_id) for row in decontaminate.find_passages(docs, benchmark).collect()}
+    assert found == {(0, 1), (2, 2), (4, 3)}
+
+
+def test_passages_in_endless_repetition_take_bounded_memory():
+    dashes = "-" * 200_000
+    items = [(0, "-" * 100), (1, "-" * 60 + " rare " + "-" * 60), (2, "-" * 50 + "=" * 50)]
+    index = decontaminate.build_index([(i, text.encode()) for i, text in items], 0.05)
+    tracemalloc.start()
+    found = decontaminate.search((dashes + " rare " + dashes).encode(), index)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {(i, edits) for i, edits, _ in found} == {(0, 0), (1, 0)}
+    assert peak < 500_000_000
+
+
+def test_texts_without_letters_have_no_language(spark):
+    model = language.train(spark.createDataFrame([(1, "some words", "en")], "doc_id bigint, text string, lang string"))
+    for texts in ([None], ["12 !"], [None, "", "?"]):
+        assert [x[0] for x in language.label_texts(texts, model, 30.0)] == [language.UNDETERMINED] * len(texts)
+
+
+def test_endless_white_space_is_encoded_whole(spark):
+    text = "a" + " " * 2_000_000 + "b\n" + "\n" * 60_000
+    docs = spark.createDataFrame([(1, text), (2, " " * 60_000)], "doc_id bigint, text string")
+    ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
+    assert {row.doc_id: bytes(row.decoded).decode() for row in
+            byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()} == {1: text, 2: " " * 60_000}
+    counts = by_id(token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json")))
+    own = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    assert counts[2].n_tokens == len(own.encode(" " * 60_000, add_special_tokens=False).ids)
+    assert counts[1].n_bytes == len(text)
+
+
 def edit_distance_anywhere(item, text):
     row = [0] * (len(text) + 1)
     for i, char in enumerate(item, 1):
@@ -341,6 +381,16 @@ def test_files_with_many_notices(spark):
     assert found == {label for label, _, _ in licences.NOTICES}
 
 
+def test_notices_of_other_licences_or_versions(spark):
+    rows = [(0, "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+            (1, "Mozilla Public License Version 1.1"), (3, "The hall may be booked with or without fee"),
+            (2, "Copyright (c) A. Writer. All rights reserved. Redistribution and use in source and binary forms, with or without"),
+            (4, "Apache License, Version 2.0"), (5, "Redistribution and use in source and binary forms. All rights reserved.")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {i: row.labels for i, row in by_id(licences.scan_licences(docs, licences.build_index(docs))).items()}
+    assert found == {0: ["lgpl"], 1: [], 2: ["bsd"], 3: [], 4: ["apache", "apache-2.0"], 5: ["bsd", "proprietary"]}
+
+
 def test_short_forms_of_notices(spark):
     rows = [(i, f"See the {key} for more") for i, (_, _, key) in enumerate(licences.NOTICES)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
