@@ -50,3 +50,14 @@ def friend_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mutual_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Friends common to both people of each listed pair (empty for one-way pairs)."""
     return graph.mutual_friends(read_table(spark, tables_dir, "friend_lists"))
+
+
+def friend_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten people to suggest to every person, by how many of their friends list them."""
+    return graph.friend_suggestions(read_table(spark, tables_dir, "friend_lists"))
+
+
+def friend_cores(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Mutual friends of every person, and how deep they sit in the core of the network."""
+    state = input_run_folder(spark, "friend_cores", tables_dir, ["friend_lists"], "cores", run_dir)
+    return graph.friend_cores(spark, read_table(spark, tables_dir, "friend_lists"), state)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.jobs._io import run_folder, write_table
-from quarry.operators import searchlog, sketches, weblog
+from quarry.operators import searchlog, sketches, visits, weblog
 from quarry.sources import read_table, write_pairs_text
 
 
@@ -53,6 +53,26 @@ def weblog_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblog.visitors_approx(_access(spark, tables_dir))
 
 
+def weblog_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of every client: a pause of more than half an hour begins a new one."""
+    return visits.visits(_access(spark, tables_dir))
+
+
+def weblog_next_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where visitors go from every page, and how often they leave there."""
+    return visits.next_pages(_access(spark, tables_dir))
+
+
+def weblog_daily_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, visitors, first-time visitors and visitors of the past seven days, per day."""
+    return visits.daily_audience(_access(spark, tables_dir))
+
+
+def search_query_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks, users and the most clicked result of every search query."""
+    return searchlog.query_clicks(_search(spark, tables_dir))
+
+
 def search_log_ingest(spark: SparkSession, tables_dir: str,
                       run_dir: str | None = None) -> DataFrame:
     """Write typed search records and the quarantine (with a reason) in one pass;

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.jobs._io import input_run_folder, run_folder, write_table
-from quarry.operators import factorize, recommend
+from quarry.operators import factorize, ranking, recommend
+from quarry.operators import films as film_reports
 from quarry.session import committed_attempt, input_fingerprint, save_model_once, work_dir
 from quarry.sources import find_table, read_table
 
@@ -173,3 +174,21 @@ def reconstruction_rmse(spark: SparkSession, tables_dir: str,
     _, users, items = _dense(spark, tables_dir, run_dir)
     cells = factorize.rating_cells(_split(spark, tables_dir, "train"))
     return factorize.reconstruction_rmse(cells, users, items)
+
+
+def similar_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten films most alike to every film in how the same users rated them."""
+    return film_reports.similar_films(_ratings(spark, tables_dir), read_table(spark, tables_dir, "films"))
+
+
+def film_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raters and mean rating of every film of the catalogue or the ratings."""
+    return film_reports.film_report(_ratings(spark, tables_dir), read_table(spark, tables_dir, "films"))
+
+
+def recommend_ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many films that users like in the test split reach their top ten, by the fixed-parameter
+    model and by plain popularity."""
+    users, items = recommend.factor_tables(fixed_model(spark, tables_dir))
+    return ranking.ranking_quality(_split(spark, tables_dir, "train"), _split(spark, tables_dir, "test"),
+                                   users, items)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.jobs._io import run_folder, write_table
-from quarry.operators import staff
+from quarry.jobs._io import input_run_folder, run_folder, write_table
+from quarry.operators import hierarchy, staff
 from quarry.sources import read_table
 
 
@@ -71,3 +71,9 @@ def top_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def total_compensation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salary plus bonus per employee, highest first."""
     return staff.total_compensation(_emp(spark, tables_dir))
+
+
+def staff_org_chart(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Level of every employee, the head of their chain, and headcount and payroll below them."""
+    state = input_run_folder(spark, "staff_org_chart", tables_dir, ["employees"], "chart", run_dir)
+    return hierarchy.org_chart(spark, _emp(spark, tables_dir), state)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.jobs._io import run_folder, write_table
 from quarry.operators import sketches, text, weather
-from quarry.sources import read_table
+from quarry.sources import read_fixed_width, read_table
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,3 +36,19 @@ def weather_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = N
 def weather_yearly_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest valid temperature reading of every year."""
     return weather.yearly_max(read_table(spark, tables_dir, "weather_records"))
+
+
+def weather_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid readings far outside what their station measures in that calendar month."""
+    return weather.outliers(read_table(spark, tables_dir, "weather_records"))
+
+
+def note_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set every note apart from the others."""
+    return text.note_keywords(read_table(spark, tables_dir, "text_lines"))
+
+
+def weather_climate(spark: SparkSession, path: str) -> DataFrame:
+    """Usual temperatures per station and calendar month, from fixed-width weather files at ``path``."""
+    layout = [(name, *place) for name, place in {**weather.LAYOUT, "month": weather.MONTH}.items()]
+    return weather.climate(read_fixed_width(spark, path, layout))

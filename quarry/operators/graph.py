@@ -203,6 +203,72 @@ def mutual_friends(friend_lists: DataFrame) -> DataFrame:
             .select("a", "b", F.coalesce("mutual", none).alias("mutual")))
 
 
+def friend_suggestions(friend_lists: DataFrame, k: int = 10, piece_size: int = 10_000) -> DataFrame:
+    """The ``k`` people whom most of a person's friends list and the person doesn't:
+    person, pos, suggestion and via (how many friends list them), ties to the lesser name.
+
+    A person listed by very many would join all their listers with their own list in one task.
+    Their listers are therefore dealt over pieces of about ``piece_size``, and their list is
+    repeated once per piece; the table of such people has at most listings / piece_size rows, so
+    it is safe to broadcast.  Suggestions are counted inside each task before the shuffle, in
+    which known friends travel along as marks rather than through another join.
+    """
+    edges = friend_edges(friend_lists)
+    popular = (edges.groupBy("friend").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > piece_size)
+               .select("friend", F.ceil(F.col("n") / piece_size).cast("int").alias("pieces")))
+    pieces = F.coalesce("pieces", F.lit(1))
+    listers = (edges.join(F.broadcast(popular), "friend", "left")
+               .select("person", "friend", F.pmod(F.xxhash64("person"), pieces).cast("int").alias("piece")))
+    lists = (edges.select(F.col("person").alias("friend"), F.col("friend").alias("suggestion"))
+             .join(F.broadcast(popular), "friend", "left")
+             .select("friend", "suggestion", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")))
+    paths = (listers.join(lists, ["friend", "piece"]).filter("person <> suggestion")
+             .select("person", "suggestion", F.lit(1).alias("via"), F.lit(0).alias("known")))
+    marks = edges.select("person", F.col("friend").alias("suggestion"), F.lit(0).alias("via"),
+                         F.lit(1).alias("known"))
+    found = (paths.unionByName(marks).groupBy("person", "suggestion")
+             .agg(F.sum("via").alias("via"), F.max("known").alias("known")).filter("known = 0"))
+    pos = F.row_number().over(Window.partitionBy("person").orderBy(F.desc("via"), "suggestion"))
+    return (found.withColumn("pos", pos).filter(F.col("pos") <= k)
+            .select("person", "pos", "suggestion", "via"))
+
+
+def friend_cores(spark: SparkSession, friend_lists: DataFrame, state_dir: str) -> DataFrame:
+    """Per person: number of mutual friends, and the largest k for which some group of people
+    includes them and everyone in it has at least k friends within it.
+
+    Everyone starts with their number of friends.  Each round lowers it to the largest k for
+    which k friends still have k or more; the rounds end when nobody changes.  A popular person's
+    friends are counted by value inside each task, so no task gathers them.  Rounds are written
+    under ``state_dir`` and resumed from there.
+    """
+    base = state_dir.rstrip("/")
+    edges = friend_edges(friend_lists)
+    both = (edges.join(edges.select(F.col("friend").alias("person"), F.col("person").alias("friend")),
+                       ["person", "friend"]))
+    pairs = spark.read.parquet(write_once(both, f"{base}/pairs"))
+    friends = pairs.groupBy("person").agg(F.count(F.lit(1)).alias("friends"))
+    cores = spark.read.parquet(write_once(
+        friends.select("person", F.col("friends").alias("core"), F.lit(True).alias("changed")),
+        f"{base}/round=0"))
+    rounds = 0
+    while not cores.filter("changed").isEmpty():
+        rounds += 1
+        values = (pairs.join(cores.select(F.col("person").alias("friend"), "core"), "friend")
+                  .groupBy("person", "core").agg(F.count(F.lit(1)).alias("n")))
+        # So many friends have at least this value.
+        reach = F.sum("n").over(Window.partitionBy("person").orderBy(F.desc("core")))
+        lowered = (values.select("person", F.least("core", reach).alias("core"))
+                   .groupBy("person").agg(F.max("core").alias("lowered")))
+        after = cores.join(lowered, "person").select(
+            "person", F.least("core", "lowered").alias("core"), (F.col("lowered") < F.col("core")).alias("changed"))
+        cores = spark.read.parquet(write_once(after, f"{base}/round={rounds}"))
+    return (friend_lists.select("person").distinct().join(friends, "person", "left")
+            .join(cores.select("person", "core"), "person", "left")
+            .select("person", F.coalesce("friends", F.lit(0)).alias("friends"),
+                    F.coalesce("core", F.lit(0)).cast("int").alias("core")))
+
+
 FRIEND_EDGES_SQL = """
 SELECT DISTINCT person, friend FROM (
   SELECT person, unnest(regexp_split_to_array(coalesce(friends, ''), '[ \\t\\n\\x0B\\f\\r]+')) AS friend
@@ -228,3 +294,11 @@ SELECT p.a, p.b,
             ELSE []::VARCHAR[] END AS mutual
 FROM p LEFT JOIN l la ON la.person = p.a LEFT JOIN l lb ON lb.person = p.b
 """
+
+FRIEND_SUGGESTIONS_SQL = f"""
+WITH e AS ({FRIEND_EDGES_SQL}),
+c AS (SELECT a.person, b.friend AS suggestion, count(*)::BIGINT AS via FROM e a JOIN e b ON a.friend = b.person
+      WHERE b.friend <> a.person AND (a.person, b.friend) NOT IN (SELECT (person, friend) FROM e) GROUP BY ALL)
+SELECT person, (row_number() OVER (PARTITION BY person ORDER BY via DESC, suggestion))::INT AS pos,
+       suggestion, via FROM c QUALIFY pos <= 10
+"""

@@ -12,10 +12,10 @@ regularisation is weighted by each user's or item's number of ratings
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import itertools
 import json
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -208,62 +208,55 @@ def grid(ranks=GRID_RANKS, iterations=GRID_ITERATIONS, regs=GRID_REGS) -> list[t
             in enumerate(itertools.product(ranks, iterations, regs))]
 
 
-def _validation_errors(models: dict[int, ALSModel], validation: DataFrame, n_rows: int) -> DataFrame:
-    """``(trial, val_rmse)`` of several models in one job; the error is over all rows, as in ``rmse``."""
-    def stacked(side, key, features):
-        tables = [factor_tables(model)[side].select(
-            F.lit(trial).alias("trial"), F.col("id").alias(key), F.col("features").alias(features))
-            for trial, model in models.items()]
-        return functools.reduce(DataFrame.unionByName, tables)
-
-    error = dot("uf", "if_") - F.col("rating")
-    sums = (validation.join(stacked(0, "user_id", "uf"), "user_id")
-            .join(stacked(1, "item_id", "if_"), ["trial", "item_id"])
-            .groupBy("trial").agg(F.sum(error * error).alias("sse")))
-    trials = validation.sparkSession.createDataFrame([(t,) for t in models], "trial int")
-    share = F.coalesce("sse", F.lit(0.0)) / F.lit(max(1, n_rows))
-    return trials.join(sums, "trial", "left").select("trial", F.sqrt(share).alias("val_rmse"))
-
-
 def grid_search(spark: SparkSession, train: DataFrame, validation: DataFrame, state_dir: str,
                 ranks=GRID_RANKS, iterations=GRID_ITERATIONS, regs=GRID_REGS,
                 seed: int = SEED, parallelism: int = 8) -> DataFrame:
     """Fit every combination on ``train``, score each on ``validation``.
 
     Returns ``(trial, rank, iterations, reg, val_rmse, is_best, model)``; the best is the
-    lowest ``val_rmse``, the first in nesting order on ties.  The fits of one rank form a
-    group: they run ``parallelism`` at a time from driver threads, are scored in one job, and
-    the group's best model is saved.  Groups are recorded once in a folder named after their
-    parameters, and skipped when a search with the same ones is restarted.
+    lowest ``val_rmse``, the first in nesting order on ties.  Fits run ``parallelism`` at a time
+    from driver threads.  Each is recorded in a folder named after its parameters as soon as it
+    is scored, and skipped when a search is restarted.  A model is saved when no recorded one is
+    better, so the best one always is.
     """
     train = train.select("user_id", "item_id", "rating").persist()
     validation = validation.select("user_id", "item_id", "rating").persist()
-    blocks, n_rows = rating_blocks(train), validation.count()
-    records = []
-    for rank in dict.fromkeys(ranks):
-        combos = [combo for combo in grid(ranks, iterations, regs) if combo[1] == rank]
-        name = json.dumps([rank, list(iterations), list(regs), seed])
-        base = f"{state_dir.rstrip('/')}/rank={rank}-{hashlib.sha1(name.encode()).hexdigest()[:16]}"
-        if committed_attempt(spark, f"{base}/fits") is None:
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                fitted = pool.map(lambda combo: fit(train, *combo[1:], seed, blocks), combos)
-                models = dict(zip([combo[0] for combo in combos], fitted))
-            scores = {row.trial: row.val_rmse
-                      for row in _validation_errors(models, validation, n_rows).collect()}
-            best = min(scores, key=lambda trial: (scores[trial], trial))
-            saved = save_model_once(spark, models[best], f"{base}/model")
-            rows = [(i, rank, its, float(reg), float(scores[trial]), saved if trial == best else None)
-                    for i, (trial, _, its, reg) in enumerate(combos)]
-            write_once(spark.createDataFrame(rows, "place int, rank int, iterations int, reg double, "
-                                             "val_rmse double, model string").coalesce(1), f"{base}/fits")
-        records.append((combos[0][0], committed_attempt(spark, f"{base}/fits")))
+    blocks = rating_blocks(train)
+    combos = grid(ranks, iterations, regs)
+    fields = "rank int, iterations int, reg double, val_rmse double, model string"
+
+    def folder(combo) -> str:
+        name = json.dumps([*combo[1:], seed])
+        return f"{state_dir.rstrip('/')}/fit={hashlib.sha1(name.encode()).hexdigest()[:16]}"
+
+    def recorded(of: list[tuple]) -> dict[tuple, str]:
+        found = ((combo, committed_attempt(spark, f"{folder(combo)}/result")) for combo in of)
+        return {combo: path for combo, path in found if path}
+
+    done = recorded(combos)
+    trial_of = {(rank, its, float(reg)): trial for trial, rank, its, reg in combos}
+    scores = [(row.val_rmse, trial_of[row.rank, row.iterations, row.reg])
+              for row in (spark.read.schema(fields).parquet(*done.values()).collect() if done else [])]
+
+    def run(combo) -> None:
+        model = fit(train, *combo[1:], seed, blocks)
+        score = rmse(*factor_tables(model), validation).first().rmse or 0.0, combo[0]
+        saved = save_model_once(spark, model, f"{folder(combo)}/model") if score < min(scores, default=(math.inf,)) else None
+        row = (*combo[1:3], float(combo[3]), float(score[0]), saved)
+        write_once(spark.createDataFrame([row], fields).coalesce(1), f"{folder(combo)}/result")
+        scores.append(score)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(run, [combo for combo in combos if combo not in done]))
     train.unpersist()
     validation.unpersist()
-    fits = functools.reduce(DataFrame.unionByName, (
-        spark.read.parquet(path).withColumn("trial", F.col("place") + first) for first, path in records))
-    winner = fits.agg(F.min_by("trial", F.struct("val_rmse", "trial")).alias("w")).scalar()
-    return fits.select("trial", "rank", "iterations", "reg", "val_rmse",
-                       (F.col("trial") == winner).alias("is_best"), "model")
+    trials = spark.createDataFrame([(t, r, i, float(reg)) for t, r, i, reg in combos],
+                                   "trial int, rank int, iterations int, reg double")
+    fits = spark.read.schema(fields).parquet(*recorded(combos).values())
+    winner = min(scores)[1]
+    return (trials.join(fits, ["rank", "iterations", "reg"])
+            .select("trial", "rank", "iterations", "reg", "val_rmse",
+                    (F.col("trial") == winner).alias("is_best"), "model"))
 
 
 def best_model(fits: DataFrame) -> ALSModel:
@@ -279,3 +272,8 @@ FROM (SELECT *, (('0x' || substr(md5('42:' || user_id || ':' || item_id), 1, 8))
 """
 
 RATINGS_LOAD_SQL = "SELECT user_id, item_id, rating FROM ratings"
+
+RATINGS_CURRENT_SQL = """
+SELECT DISTINCT ON (user_id, item_id) user_id, item_id, rating, rated_at FROM ratings
+ORDER BY user_id, item_id, rated_at DESC, rating DESC
+"""

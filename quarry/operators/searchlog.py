@@ -123,6 +123,26 @@ def first_hit_users(log: DataFrame, rank: int = 1, click: int = 1) -> DataFrame:
             .orderBy(F.desc("n"), "user_id"))
 
 
+def query_clicks(log: DataFrame) -> DataFrame:
+    """Per query: clicks, distinct users, and the most clicked url with its clicks (ties to the
+    least url).
+
+    Records are first counted per query, url and user, partly inside each task, so a query with
+    a large share of all clicks reaches the last step as a few rows per task.
+    """
+    records = distinct_lines(parse(log).filter("reason IS NULL")
+                             .select("file", "line_no", "query", "url", "user_id"))
+    clicks = records.groupBy("query", "url", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    urls = (clicks.groupBy("query", "url").agg(F.sum("n").alias("n"))
+            .groupBy("query").agg(F.sum("n").alias("clicks"),
+                                  F.min(F.struct((-F.col("n")).alias("minus_n"), "url")).alias("top")))
+    users = (clicks.select("query", "user_id").distinct()
+             .groupBy("query").agg(F.count(F.lit(1)).alias("users")))
+    return urls.join(users, "query").select(
+        "query", "clicks", "users", F.col("top.url").alias("top_url"),
+        (-F.col("top.minus_n")).alias("top_url_clicks"))
+
+
 SEARCH_RECORDS_SQL = """
 WITH lines AS (SELECT DISTINCT ON (file, line_no) file, line_no, line FROM search_log),
 split AS (
@@ -150,3 +170,12 @@ SEARCH_FIRST_HIT_USERS_SQL = f"""
 SELECT user_id, count(*)::BIGINT AS n FROM ({SEARCH_RECORDS_SQL})
 WHERE result_rank = 1 AND click_order = 1 GROUP BY user_id ORDER BY n DESC, user_id
 """
+
+SEARCH_QUERY_CLICKS_SQL = f"""
+WITH r AS ({SEARCH_LOG_INGEST_SQL}),
+top AS (SELECT query, url, count(*) AS n FROM r GROUP BY query, url
+        QUALIFY row_number() OVER (PARTITION BY query ORDER BY n DESC, url) = 1)
+SELECT query, count(*)::BIGINT AS clicks, count(DISTINCT user_id)::BIGINT AS users,
+       any_value(top.url) AS top_url, any_value(top.n)::BIGINT AS top_url_clicks
+FROM r JOIN top USING (query) GROUP BY query
+"""

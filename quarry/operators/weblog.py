@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.lines import after_header, distinct_lines, with_fields
+from quarry.session import work_dir, write_once
 
 HEADER_LINES = 4
 RECORD_FIELDS = 11
@@ -93,9 +94,12 @@ def page_visitors(log: DataFrame, k: int = 10) -> DataFrame:
 
     Visitors are counted from the distinct (page, ip) pairs; only the k winning
     pages then gather their IP lists, through a broadcast of the k page names, so
-    no other page's IPs are ever collected.
+    no other page's IPs are ever collected.  The pairs are written once, since both steps
+    read them.
     """
-    pairs = page_ip_counts(log).select("page", "ip")
+    spark = log.sparkSession
+    pairs = spark.read.parquet(write_once(page_ip_counts(log).select("page", "ip"),
+                                          work_dir(spark, "page_visitors")))
     visitors = pairs.groupBy("page").agg(F.count(F.lit(1)).alias("visitors"))
     top = visitors.orderBy(F.desc("visitors"), "page").limit(k)
     ips = (pairs.join(F.broadcast(top.select("page")), "page")

@@ -13,9 +13,9 @@ LINE_TABLES = ("access_log", "search_log", "weather_records", "text_lines")
 DELIMITED_TABLES = {
     "employees": (",", [("eid", "long"), ("ename", "string"), ("job", "string"), ("mgr", "long"),
                         ("hiredate", "string"), ("sal", "double"), ("bonus", "double"), ("did", "int")]),
-    "films": ("|", [("item_id", "long"), ("title", "string")]),
+    "films": ("|", [("item_id", "long not null"), ("title", "string")]),
     "page_links": ("\t", [("src", "string"), ("dst", "string")]),
-    "ratings": ("\t", [("user_id", "long"), ("item_id", "long"), ("rating", "double"),
+    "ratings": ("\t", [("user_id", "long not null"), ("item_id", "long not null"), ("rating", "double not null"),
                        ("rated_at", "long")]),
 }
 

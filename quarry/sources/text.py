@@ -18,8 +18,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     split.  Inside a split rows are read in order and get consecutive scan ids, so
     a small table with one row per split (its first scan id and row count) gives
     each split's first line number through a running sum over the file's splits.
-    Lines are then numbered by a join with that table: the lines themselves are
-    never shuffled or gathered per file, only the per-split table is.
+    That table, which has one row per input split, is broadcast to number the lines: the
+    lines themselves are never shuffled or gathered per file.
     """
     raw = (spark.read.text(path)
            .select(F.col("value").alias("line"),
@@ -31,7 +31,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("file").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("rows").over(before), F.lit(0)))
-    numbered = raw.join(splits.select("file", "block_start", "first_id", "offset"),
+    numbered = raw.join(F.broadcast(splits.select("file", "block_start", "first_id", "offset")),
                         ["file", "block_start"])
     line_no = F.col("offset") + F.col("scan_id") - F.col("first_id") + 1
     return numbered.select("file", line_no.cast("long").alias("line_no"), "line")
@@ -43,7 +43,8 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str,
 
     ``columns`` lists ``(name, type)`` for the leading fields; later fields are
     ignored, and a line with fewer fields fails the job.  An empty field of a non-string
-    type is null.  Casts follow the ANSI setting, so a bad number fails the job.
+    type is null.  Casts follow the ANSI setting, so a bad number fails the job.  A field whose
+    type ends in ``not null`` must hold a number.
     """
     pattern = "\\" + delimiter if delimiter in "|.^$*+?()[]{}\\" else delimiter
     parts = F.split(F.col("value"), pattern, -1)
@@ -52,6 +53,9 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str,
 
     def field(i: int, dtype: str):
         text = F.get(parts, i)
+        if dtype.endswith(" not null"):
+            number = F.nullif(text.try_cast(dtype.removesuffix(" not null")), F.lit(float("nan")))
+            return F.coalesce(number, F.raise_error(F.concat(F.lit("Not a number: "), text)))
         return (text if dtype == "string" else F.nullif(text, F.lit("")).cast(dtype))
 
     return spark.read.text(path).select(

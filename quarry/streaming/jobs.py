@@ -129,6 +129,21 @@ def weather_yearly_max_stream(spark: SparkSession, tables_dir: str, run_dir: str
     return _aggregate_stream(spark, maxima, ["obs_year"], run, trigger, wait)
 
 
+def ratings_current_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                           trigger: dict | None = None, wait: bool = True) -> DataFrame:
+    """Each user's current rating of every film: the one with the latest ``rated_at``, the highest
+    of several then.
+
+    The state keeps that row per user and film, without a watermark, so a row may come any time
+    later and never replaces a newer one; a row that comes again changes nothing.
+    """
+    run = run_folder(spark, "ratings_current_stream", run_dir)
+    newest = F.max(F.struct("rated_at", F.col("rating").cast("double").alias("rating"))).alias("newest")
+    current = (stream_table(spark, tables_dir, "ratings").groupBy("user_id", "item_id").agg(newest)
+               .select("user_id", "item_id", "newest.rating", "newest.rated_at"))
+    return _aggregate_stream(spark, current, ["user_id", "item_id"], run, trigger, wait)
+
+
 def _ingest_stream(spark, frame: DataFrame, run: str, trigger, wait) -> None:
     writer = frame.writeStream.format("parquet").outputMode("append").partitionBy("kind")
     _start(spark, writer, f"{run}/checkpoint", trigger, wait, f"{run}/tables")

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.jobs import recommend as jobs
-from quarry.operators import factorize, recommend
+from quarry.operators import factorize, ranking, recommend
 
 from tests.compare import duck, rows_of, same_rows
 
@@ -191,6 +191,58 @@ def test_grid_search_records_and_resumes(spark, small, scratch_dir):
     assert recommend.rmse(users, items, val).first().rmse == pytest.approx(best[0][4], rel=1e-9)
 
 
+def test_stopped_grid_search_repeats_only_missing_fits(spark, small, scratch_dir, monkeypatch):
+    _, ratings, train, _ = small
+    val = recommend.split_rows(ratings, "validation")
+    fit, fitted = recommend.fit, []
+
+    def fit_three(*args, **kwargs):
+        if len(fitted) == 3:
+            raise KeyboardInterrupt("stopped")
+        fitted.append(args[1:4])
+        return fit(*args, **kwargs)
+
+    grid = {"ranks": (3,), "iterations": (2, 3), "regs": (0.1, 1.0, 5.0), "parallelism": 1}
+    monkeypatch.setattr(recommend, "fit", fit_three)
+    with pytest.raises(KeyboardInterrupt):
+        recommend.grid_search(spark, train, val, scratch_dir, **grid)
+    first = list(fitted)
+    fitted.clear()
+    fits = recommend.grid_search(spark, train, val, scratch_dir, **grid)
+    assert len(fitted) == 3 and not set(first) & set(fitted)
+    best = fits.filter("is_best").first()
+    assert fits.count() == 6 and best.val_rmse == min(row.val_rmse for row in fits.collect())
+    users, items = recommend.factor_tables(recommend.best_model(fits))
+    assert recommend.rmse(users, items, val).first().rmse == pytest.approx(best.val_rmse, rel=1e-9)
+
+
+def test_ranking_quality_matches_brute_force(spark, small):
+    _, ratings, train, _ = small
+    test = recommend.split_rows(ratings, "test")
+    users, items = recommend.factor_tables(recommend.fit(train, 3, 3, 0.1))
+    u, i = factors_np(users), factors_np(items)
+    seen, counts, liked = {}, {}, {}
+    for row in train.collect():
+        seen.setdefault(row.user_id, set()).add(row.item_id)
+        counts[row.item_id] = counts.get(row.item_id, 0) + 1
+    for row in test.filter("rating >= 4").collect():
+        if row.user_id in seen:
+            liked.setdefault(row.user_id, set()).add(row.item_id)
+    expected = {}
+    for method in ("model", "popular"):
+        hits = {}
+        for user in liked:
+            score = {k: float(np.dot(u[user], i[k])) if method == "model" else n for k, n in counts.items()}
+            top = sorted((k for k in counts if k not in seen[user]), key=lambda k: (-score[k], k))[:10]
+            hits[user] = len(liked[user] & set(top))
+        expected[method] = (len(liked), np.mean([h / 10 for h in hits.values()]),
+                            np.mean([h / len(liked[x]) for x, h in hits.items()]))
+    for block in (100_000, 50):
+        found = ranking.ranking_quality(train, test, users, items, block=block).collect()
+        assert {r.method: (r.users, r.precision, r.recall) for r in found} == {
+            m: (n, pytest.approx(p), pytest.approx(r)) for m, (n, p, r) in expected.items()}
+
+
 def test_top_k_ties_go_to_lower_id(spark):
     # Made-up ratings: films 1-20 share one rating pattern, so their factors are
     # equal and their scores tie exactly for every user.
