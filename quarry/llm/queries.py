@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (byte_bpe, decontaminate, language, licences, line_dedup, near_duplicates,
-                        personal_data, quality, token_counts, web_archive)
+from quarry.llm import (byte_bpe, clustering, decontaminate, language, licences, line_dedup,
+                        near_duplicates, packing, periodic_runs, personal_data, quality, token_counts,
+                        web_archive)
 from quarry.session import work_dir
 
 TOKEN_LIMIT = 512
@@ -107,3 +108,35 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     web_archive.write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), path)
     return (web_archive.read_archives(spark, path).filter("problem IS NULL")
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding, its distance from the centroid, and how tight the clusters are."""
+    found = clustering.cluster_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2("centroid", 256).alias("centroid_sha256"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Periodic runs in every text of ``docs``: how many, the one with most periods, and digests of
+    all runs and of the text without their repetitions."""
+    def more_periods(a: Column, b: Column) -> Column:
+        # Compares length / period without rounding; runs come by start, then period.
+        return F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a)
+
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]),
+                                                   F.lit("\n")))
+    found = periodic_runs.find_runs(docs).withColumn(
+        "top", F.aggregate("runs", F.get("runs", F.lit(0)), more_periods))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in sequences of 1,024 tokens."""
+    pieces = packing.pack_texts(documents(spark, tables_dir), tokenizer_path("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
