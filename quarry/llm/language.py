@@ -12,8 +12,10 @@ import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quarry.llm.batches import map_slices
 
@@ -224,3 +226,25 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 30.0) -> Da
                 "score": [float(x[1]) for x in found], "spans": [x[2] for x in found]}
 
     return map_slices(docs.select("doc_id", "text"), run, SCHEMA)
+
+
+def fill_languages(docs: DataFrame, model: LanguageModel, penalty: float = 30.0) -> DataFrame:
+    """``docs`` (text, lang and others) without texts whose language can't be told, and with the
+    language found where ``lang`` is null.
+
+    Rows are labelled where they lie, so no text is shuffled.  All columns keep their names and types.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema = to_arrow_schema(docs.schema)
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                found = [x[0] for x in label_texts(part["text"].to_pylist(), shared.value, penalty)]
+                lang = [new if old is None else old for old, new in zip(part["lang"].to_pylist(), found)]
+                columns = [pa.array(lang, pa.string()) if name == "lang" else part[name] for name in schema.names]
+                yield (pa.RecordBatch.from_arrays(columns, names=schema.names)
+                       .filter(pa.array([language != UNDETERMINED for language in found])))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -4,7 +4,8 @@ Texts with equal shingle sets are one class and are compared once.  Classes that
 of their signatures are candidates.  A class whose own shingles, found in no other candidate,
 already rule out the wanted similarity is dropped.  In every band the most typical class, whose
 bands hold the most others, is compared with the rest, and only then classes still apart.
-Of those, only pairs are compared whose shingle counts by slot of a hash leave enough in common.
+Of those, only pairs are compared of which one has few shingles of its own, and whose shingle
+counts by slot of a hash leave enough in common.
 """
 
 from __future__ import annotations
@@ -197,10 +198,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
              .filter("low < high").select("band"))
     placed = written(placed.join(apart, "band").join(classes.select("doc_id", "bands"), "doc_id")
                      .join(slots, "doc_id"), "near_duplicates")
+    # Of two similar sets, one has few shingles of its own.  Only such sets look for partners, so
+    # pages that merely share a template are not compared with each other.
+    own = F.col("n_shingles") - F.col("others")
+    placed = placed.withColumn("light", own * 2 * SIMILARITY_PERCENT <= F.col("others") * (100 - SIMILARITY_PERCENT))
     other = placed.select(*(F.col(name).alias(f"other_{name}") for name in placed.columns))
+    once = F.when(F.col("other_light"), F.col("root") < F.col("other_root")).otherwise(
+        F.col("root") != F.col("other_root"))
     # A pair is taken in the first band it shares, not once in each.
     first_shared = F.array_intersect("bands", "other_bands")[0]
-    rest = (placed.join(other, (F.col("band") == F.col("other_band")) & (F.col("root") < F.col("other_root"))
+    rest = (placed.filter("light").join(other, (F.col("band") == F.col("other_band")) & once
                         & _similar(F.least("others", "other_others"), "n_shingles", "other_n_shingles")
                         & (F.col("band") == first_shared)
                         & _similar(_total(F.zip_with("slots", "other_slots", lambda x, y: F.least(x, y))),

@@ -12,15 +12,21 @@ import gzip
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quarry.llm.batches import map_slices
 
 GZIP_START = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 CHUNK = 1 << 16
+# Records that a reading task hands on together.
+ROWS_AT_ONCE = 64
 
 SCHEMA = ("path string, start bigint, end bigint, problem string, record_type string, page_id bigint, "
           "refers_to bigint, url string, payload_digest string, payload_bytes bigint, payload binary")
@@ -149,14 +155,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records and gaps of the archives under ``path``, gzipped by record or plain.
 
     A gap has a ``problem`` and no page.  Revisits have the size and digest of the payload
-    they refer to, but no ``payload``.  One task reads an archive whole, so archives should stay
-    well under an executor's memory, as those of ``write_archives`` do.
+    they refer to, but no ``payload``.  One task reads an archive whole and unpacks a few records
+    at a time, so archives should stay well under an executor's memory.
     """
-    names = [field.split()[0] for field in SCHEMA.split(", ")]
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMA))
 
-    def run(path, content):
-        rows = [{"path": name} | row for name, data in zip(path, content) for row in salvage(data)]
-        return {name: [row.get(name) for row in rows] for name in names}
+    def run(batches):
+        for batch in batches:
+            for name, data in zip(*(batch[column] for column in ("path", "content"))):
+                rows = ({"path": name.as_py()} | row for row in salvage(data.as_py()))
+                while some := list(islice(rows, ROWS_AT_ONCE)):
+                    yield pa.RecordBatch.from_pylist(some, schema=schema)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return map_slices(files, run, SCHEMA, 1)
+    return files.mapInArrow(run, SCHEMA)
