@@ -16,10 +16,8 @@ from quarry.llm.queries import documents, tokenizer_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language of the collection; texts without a letter go."""
-    found = language.identify(docs, language.train(docs))
-    unknown = found.filter(F.col("lang_pred") == language.UNDETERMINED).select("doc_id")
-    return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
+    """Documents in a language of the collection, named where it was missing; texts without a letter go."""
+    return language.fill_languages(docs, language.train(docs))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
