@@ -4,7 +4,8 @@ import contextlib
 import io
 import re
 
-from quarry.operators import graph, staff, text, weblog
+from quarry.operators import graph, staff, text, visits, weblog
+from quarry.sources import read_table, read_text_lines
 
 
 def physical_plan(df) -> str:
@@ -60,3 +61,23 @@ def test_pagerank_round_shuffles_only_ranks(spark, data_root):
         kept.unpersist()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joins)
+
+
+def test_numbered_text_lines_are_not_shuffled(spark, scratch_dir):
+    with open(f"{scratch_dir}/notes.txt", "w", encoding="utf-8") as out:
+        out.write("one\ntwo\n")
+    plan = read_text_lines(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_web_log_is_scanned_once(spark, data_root):
+    log = read_table(spark, f"{data_root}/sf0.001", "access_log")
+
+    def final_plan(frame):
+        frame.collect()
+        return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+    assert final_plan(visits.next_pages(log)).count("FileScan") == 1
+    # Visitors are read back from the pairs of page and client, written in one pass over the log.
+    visitors = final_plan(weblog.page_visitors(log))
+    assert "FileScan" in visitors and "access_log" not in visitors
