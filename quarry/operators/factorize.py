@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import dot, uniform_vector
-from quarry.session import write_once
+from quarry.session import partitions_for, write_once
 
 # Gram matrices are summed in square tiles of this width, so the number of aggregate
 # columns is the same for every rank.
@@ -161,24 +161,24 @@ def dense_factorize(spark: SparkSession, cells: DataFrame, state_dir: str, rank:
     cells = spark.read.parquet(
         write_once(cells.select("user_id", "item_id", "value"), f"{base}/cells"))
     # Each refit joins on the fixed side's id, so the cells are kept parted by either id.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_user = cells.repartition(partitions, "user_id").persist()
-    by_item = cells.repartition(partitions, "item_id").persist()
-    users = start_factors(cells.select(F.col("user_id").alias("id")), rank, seed)
-    items = None
-    errors = []
-    for r in range(1, rounds + 1):
-        path = f"{base}/round={r}"
-        items = spark.read.parquet(write_once(
-            refit(by_user, users, "item_id", "user_id", "value", rank, reg), f"{path}/items"))
-        solved = spark.read.parquet(write_once(
-            refit_with_error(by_item, items, "user_id", "item_id", "value", rank, reg),
-            f"{path}/users"))
-        users = solved.select("id", "features")
-        rmse = F.sqrt(F.sum("sse") / F.sum("n"))
-        errors.append(write_once(
-            solved.agg(rmse.alias("rmse")).select(F.lit(r).alias("iteration"), "rmse"),
-            f"{path}/error"))
+    with partitions_for(spark, cells.count()) as partitions:
+        by_user = cells.repartition(partitions, "user_id").persist()
+        by_item = cells.repartition(partitions, "item_id").persist()
+        users = start_factors(cells.select(F.col("user_id").alias("id")), rank, seed)
+        items = None
+        errors = []
+        for r in range(1, rounds + 1):
+            path = f"{base}/round={r}"
+            items = spark.read.parquet(write_once(
+                refit(by_user, users, "item_id", "user_id", "value", rank, reg), f"{path}/items"))
+            solved = spark.read.parquet(write_once(
+                refit_with_error(by_item, items, "user_id", "item_id", "value", rank, reg),
+                f"{path}/users"))
+            users = solved.select("id", "features")
+            rmse = F.sqrt(F.sum("sse") / F.sum("n"))
+            errors.append(write_once(
+                solved.agg(rmse.alias("rmse")).select(F.lit(r).alias("iteration"), "rmse"),
+                f"{path}/error"))
     by_user.unpersist()
     by_item.unpersist()
     errors_df = spark.read.parquet(*errors)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import ASCII_WHITESPACE
-from quarry.session import write_once
+from quarry.session import partitions_for, write_once
 
 # ---------------------------------------------------------------- PageRank
 
@@ -91,15 +91,15 @@ def pagerank_rounds(spark: SparkSession, links: DataFrame, state_dir: str,
     base = state_dir.rstrip("/")
     weights = spark.read.parquet(write_once(link_weights(links), f"{base}/weights"))
     heavy = spark.read.parquet(write_once(heavy_sources(weights, piece_size), f"{base}/heavy"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted = salted_weights(weights, heavy).repartition(partitions, "src", "salt").persist()
-    ranks = initial_ranks(links)
-    paths = []
-    for r in range(1, iterations + 1):
-        path = write_once(pagerank_round(salted, ranks, heavy, damping),
-                          f"{base}/ranks/iteration={r}")
-        ranks = spark.read.parquet(path)
-        paths.append(path)
+    with partitions_for(spark, weights.count()) as partitions:
+        salted = salted_weights(weights, heavy).repartition(partitions, "src", "salt").persist()
+        ranks = initial_ranks(links)
+        paths = []
+        for r in range(1, iterations + 1):
+            path = write_once(pagerank_round(salted, ranks, heavy, damping),
+                              f"{base}/ranks/iteration={r}")
+            ranks = spark.read.parquet(path)
+            paths.append(path)
     salted.unpersist()
     return (spark.read.option("basePath", f"{base}/ranks").parquet(*paths)
             .select(F.col("iteration").cast("int").alias("iteration"), "node", "rank"))

@@ -8,8 +8,10 @@ temporary folder would not survive an executor loss on a cluster.
 
 from __future__ import annotations
 
+import contextlib
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -72,6 +74,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
+@contextlib.contextmanager
+def partitions_for(spark: SparkSession, rows: int) -> Iterator[int]:
+    """Number of partitions for a table of ``rows`` that later steps join again and again; inside
+    the block, shuffles have as many.
+
+    At least one per million rows, and enough to use every core when there are 10,000 rows for each.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    number = max(1, -(-rows // 1_000_000), min(cores, rows // 10_000))
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(number))
+    try:
+        yield number
+    finally:
+        spark.conf.set(key, before)
+
+
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of ``job`` under the shared checkpoint folder.
 
