@@ -5,6 +5,7 @@ Personal data, licence lines and damaged archives in these rows are invented for
 
 import gzip
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -171,6 +172,19 @@ def test_passages_in_endless_repetition_take_bounded_memory():
     assert peak < 500_000_000
 
 
+def test_language_path_is_the_best_of_all_paths():
+    rng = np.random.default_rng(3)
+    for case in range(60):
+        scores, penalty = rng.normal(size=(7, 3)) * 4, float(rng.choice([0.5, 3, 9]))
+
+        def value(path):
+            changes = sum(a != b for a, b in itertools.pairwise(path))
+            return sum(scores[i, state] for i, state in enumerate(path)) - penalty * changes
+
+        best = max(map(value, itertools.product(range(3), repeat=len(scores))))
+        assert value(language._viterbi(scores, penalty)) == pytest.approx(best)
+
+
 def test_texts_without_letters_have_no_language(spark):
     model = language.train(spark.createDataFrame([(1, "some words", "en")], "doc_id bigint, text string, lang string"))
     for texts in ([None], ["12 !"], [None, "", "?"]):
@@ -391,6 +405,23 @@ def test_notices_of_other_licences_or_versions(spark):
     assert found == {0: ["lgpl"], 1: [], 2: ["bsd"], 3: [], 4: ["apache", "apache-2.0"], 5: ["bsd", "proprietary"]}
 
 
+def test_notices_match_a_plain_search(spark):
+    rng = random.Random(8)
+    parts = [word for _, wording, key in licences.NOTICES for text in (wording, key)
+             for word in (text, " ".join(text.split()[:3]), " ".join(text.split()[2:]))] + ["plain words stand here"] * 20
+    rows = [(i, ". ".join(rng.choices(parts, k=rng.randrange(9)))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = by_id(licences.scan_licences(docs, licences.build_index(docs)))
+    for i, text in rows:
+        words = re.findall("[a-z0-9]+", text)
+        places = {(at, label) for label, _, key in licences.NOTICES for at in range(len(words))
+                  if words[at:at + len(key.split())] == key.split()}
+        open_ = [at for at, label in places if label != "proprietary"]
+        expected = {(at, label) for at, label in places if label != "proprietary"
+                    or not any(at < other <= at + licences.GRANT_WORDS for other in open_)}
+        assert {(notice.word, notice.label) for notice in found[i].notices} == expected
+
+
 def test_short_forms_of_notices(spark):
     rows = [(i, f"See the {key} for more") for i, (_, _, key) in enumerate(licences.NOTICES)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
