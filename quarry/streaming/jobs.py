@@ -14,13 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from quarry.jobs._io import run_folder
 from quarry.operators import searchlog, text, weather, weblog
 from quarry.operators.lines import LINE_KEY
+from quarry.session import path_exists
 from quarry.sources import stream_table
-from quarry.streaming import hourly
 from quarry.streaming.changelog import changelog_sink, latest
 
 # Hourly page views accept request times up to this far behind the newest seen.
 # Request times are whole seconds and a line exactly six hours late still counts.
 LATENESS = "6 HOURS 1 SECOND"
+HOURS_SCHEMA = "window_start timestamp, page string, views long"
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
@@ -79,12 +80,10 @@ def weblog_hourly_views_stream(spark: SparkSession, tables_dir: str, run_dir: st
     """Views per clock hour of request time and page.
 
     The watermark trails the newest request time by six hours: records up to six
-    hours late still count, copies of a line inside that span are dropped, and an
-    hour's state is dropped once the watermark passes its end, so state stays
-    bounded.  Each hour is appended to ``<run>/closed`` once no line can reach it
-    any more; hours still open are kept in a small table that every micro-batch
-    rewrites (see ``quarry.streaming.hourly``).  Returns the closed hours plus the
-    still-open ones, which is every hour once the input has been read.
+    hours late still count, and copies of a line inside that span are dropped.  Once the
+    watermark passes an hour's end, no line can reach it any more: its rows are appended to
+    ``<run>/closed`` and leave the state, so state stays bounded.  Returns these hours and the
+    open ones as counted so far, which is every hour once the input has been read.
     """
     run = run_folder(spark, "weblog_hourly_views_stream", run_dir)
     log = stream_table(spark, tables_dir, "access_log")
@@ -93,18 +92,33 @@ def weblog_hourly_views_stream(spark: SparkSession, tables_dir: str, run_dir: st
             .filter(F.col("ts").isNotNull())
             .withWatermark("ts", LATENESS)
             .dropDuplicatesWithinWatermark(LINE_KEY))
-    hours = (recs.groupBy(F.window("ts", "1 hour"), "page")
-             .agg(F.count(F.lit(1)).alias("views"), F.max("ts").alias("last_ts"))
-             .select(F.col("window.start").alias("window_start"), "page", "views", "last_ts"))
-    writer = hours.writeStream.outputMode("update").foreachBatch(
-        hourly.hourly_sink(run, LATENESS))
-    _start(spark, writer, f"{run}/checkpoint", trigger, wait)
-    return hourly.current_hours(spark, run)
+    hours = (recs.groupBy(F.window("ts", "1 hour"), "page").agg(F.count(F.lit(1)).alias("views"))
+             .select(F.col("window.start").alias("window_start"), "page", "views"))
+    _start(spark, hours.writeStream.format("parquet").outputMode("append"), f"{run}/checkpoint",
+           trigger, wait, f"{run}/closed")
+    # Read in this order, an hour that closes in between is in both rather than in neither.
+    open_now, closed = _open_hours(spark, run), closed_hours(spark, run)
+    last_closed = closed.agg(F.max("window_start")).scalar()
+    return closed.unionByName(open_now.filter(last_closed.isNull() | (F.col("window_start") > last_closed)))
+
+
+def _open_hours(spark: SparkSession, run: str) -> DataFrame:
+    """The hours that are still being counted, from the stream's state."""
+    checkpoint = f"{run}/checkpoint"
+    if not path_exists(spark, f"{checkpoint}/commits/0"):
+        return spark.createDataFrame([], HOURS_SCHEMA)
+    counts = (spark.read.format("state-metadata").load(checkpoint)
+              .filter("operatorName = 'stateStoreSave'").first())
+    return (spark.read.format("statestore").option("operatorId", counts.operatorId).load(checkpoint)
+            .select(F.col("key.window.start").alias("window_start"), "key.page",
+                    F.col("value.count").alias("views")))
 
 
 def closed_hours(spark: SparkSession, run_dir: str) -> DataFrame:
     """Hours of ``weblog_hourly_views_stream`` that are final: no line can reach them."""
-    return hourly.closed_hours(spark, run_dir)
+    if not path_exists(spark, f"{run_dir}/closed/_spark_metadata/0"):
+        return spark.createDataFrame([], HOURS_SCHEMA)
+    return spark.read.schema(HOURS_SCHEMA).parquet(f"{run_dir}/closed")
 
 
 def search_first_hits_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,

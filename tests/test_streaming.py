@@ -105,6 +105,13 @@ def test_hourly_views_with_late_lines_over_several_batches(spark, scratch_dir):
     assert sorted((r[0].hour, r[2]) for r in got) == [(0, 2), (6, 1), (9, 2)]
 
 
+def test_hourly_views_of_an_empty_log(spark, scratch_dir):
+    log = spark.createDataFrame([], "file string, line_no long, line string")
+    log.write.parquet(f"{scratch_dir}/tables/access_log.parquet")
+    got = streams.weblog_hourly_views_stream(spark, f"{scratch_dir}/tables", run_dir=f"{scratch_dir}/run")
+    assert got.columns == ["window_start", "page", "views"] and got.isEmpty()
+
+
 def test_changelog_compaction_keeps_newest_values(spark, scratch_dir):
     from pyspark.sql.types import StructType, StructField, StringType, LongType
     from quarry.streaming.changelog import changelog_sink, latest
