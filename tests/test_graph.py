@@ -58,12 +58,13 @@ def test_pagerank_leaks_and_repeats(spark, scratch_dir):
 def test_pagerank_resumes_from_finished_rounds(spark, scratch_dir):
     links = spark.createDataFrame(LINKS, "src string, dst string")
     first = sorted(rows_of(graph.pagerank_rounds(spark, links, scratch_dir, 5)))
-    # A second call finds every round marked done and recomputes nothing; its
-    # result equals the first run's.
-    again = sorted(rows_of(graph.pagerank_rounds(spark, links, scratch_dir, 5)))
+    # Without links, only finished rounds can give the same ranks again.
+    again = sorted(rows_of(graph.pagerank_rounds(spark, links.limit(0), scratch_dir, 5)))
     assert again == first
-    longer = sorted(rows_of(graph.pagerank_rounds(spark, links, scratch_dir, 8)))
-    assert [r for r in longer if r[0] <= 5] == first
+    longer = sorted(rows_of(graph.pagerank_rounds(spark, links.limit(0), scratch_dir, 8)))
+    whole = sorted(rows_of(graph.pagerank_rounds(spark, links, f"{scratch_dir}/whole", 8)))
+    assert [r[:2] for r in longer] == [r[:2] for r in whole]
+    assert [r[2] for r in longer] == pytest.approx([r[2] for r in whole])
 
 
 FRIENDS = [("A1", "A2 A3 A4 A5 A6 A7"), ("A2", "A1 A3 A4"), ("A3", "A1 A2 A4 A5"),

@@ -154,10 +154,35 @@ def test_dense_factorize_converges_and_resumes(spark, scratch_dir):
     assert errs[-1] <= errs[0] and errs[-1] > 0
     final = factorize.reconstruction_rmse(cells, users, items).first().rmse
     assert final == pytest.approx(errs[-1], rel=1e-9)
-    again, _, _ = factorize.dense_factorize(spark, cells, scratch_dir, rank=2, rounds=5)
+    # From other start factors, only finished rounds can give the same errors again.
+    again, _, _ = factorize.dense_factorize(spark, cells.limit(0), scratch_dir, rank=2, rounds=5, seed=7)
     assert [r.rmse for r in again.orderBy("iteration").collect()] == errs
 
 
+def test_written_tables_of_the_jobs(spark, small, scratch_dir):
+    tables, ratings, train, _ = small
+    films = spark.read.parquet(f"{tables}/films.parquet")
+    loaded = jobs.ratings_load(spark, tables, f"{scratch_dir}/load")
+    assert loaded.count() == ratings.count()
+    same_rows(rows_of(spark.read.parquet(f"{scratch_dir}/load/titles")), rows_of(films.select("item_id", "title")))
+
+    factors = jobs.als_train(spark, tables, f"{scratch_dir}/train")
+    written = {side: factors_np(spark.read.parquet(f"{scratch_dir}/train/{side}_factors")) for side in ("user", "item")}
+    for side, found in written.items():
+        assert set(found) == {r[0] for r in train.select(f"{side}_id").distinct().collect()}
+        returned = factors_np(factors.filter(F.col("side") == side))
+        assert all(np.array_equal(found[i], returned[i]) for i in found)
+
+    # The users to whom a film is recommended are those with the highest scores of all.
+    item_id = min(written["item"])
+    jobs.fixed_als_recommend(spark, tables, f"{scratch_dir}/fixed", user_id=min(written["user"]), item_id=item_id)
+    scores = {user: vector @ written["item"][item_id] for user, vector in written["user"].items()}
+    best = sorted(scores, key=lambda user: (-scores[user], user))[:5]
+    users = spark.read.parquet(f"{scratch_dir}/fixed/item_users").orderBy("pos").collect()
+    assert [r.user_id for r in users] == best
+    assert [r.score for r in users] == pytest.approx([scores[user] for user in best])
+
+
 def test_als_beats_mean_on_planted_data(spark):
     cells = planted_cells(spark, 60, 80, 2, seed=3).withColumnRenamed("value", "rating")
     train = recommend.split_rows(cells.withColumn("rated_at", F.current_timestamp()), "train")
