@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from quarry.jobs import recommend as jobs
 from quarry.operators import factorize, ranking, recommend
+from quarry.operators.rating_blocks import RatingBlocks
 
 from tests.compare import duck, rows_of, same_rows
 
@@ -241,6 +242,24 @@ def test_stopped_grid_search_repeats_only_missing_fits(spark, small, scratch_dir
     assert recommend.rmse(users, items, val).first().rmse == pytest.approx(best.val_rmse, rel=1e-9)
 
 
+def test_longer_fit_goes_on_from_a_shorter_one(spark, small, monkeypatch):
+    _, _, train, _ = small
+    refits, refit = [], RatingBlocks._refit
+    monkeypatch.setattr(RatingBlocks, "_refit", lambda *args: refits.append(args) or refit(*args))
+    prepared = RatingBlocks(train, 3, recommend.SEED)
+    for rank in (4, 40):
+        for iterations in (2, 3):
+            got = recommend.factor_tables(recommend.fit(train, rank, iterations, 0.1, prepared=prepared))
+            want = recommend.factor_tables(recommend.fit(train, rank, iterations, 0.1, blocks=3))
+            for found, expected in zip(map(factors_np, got), map(factors_np, want)):
+                assert found.keys() == expected.keys()
+                assert all(np.allclose(found[i], expected[i], rtol=1e-3, atol=1e-4) for i in found)
+        # Two refits an iteration, and three iterations in all.
+        assert len(refits) == 6
+        refits.clear()
+    prepared.close()
+
+
 def test_ranking_quality_matches_brute_force(spark, small):
     _, ratings, train, _ = small
     test = recommend.split_rows(ratings, "test")
