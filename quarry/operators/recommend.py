@@ -30,6 +30,10 @@ from quarry.session import (committed_attempt, ensure_checkpoint_dir, partitions
 SEED = 42
 SPLITS = ("train", "validation", "test")
 RATINGS_PER_BLOCK = 200_000
+# A factor travels to every block that rated it, so more blocks than this only come with more than
+# MOST_PER_BLOCK ratings in each.
+USUAL_BLOCKS = 12
+MOST_PER_BLOCK = 10_000_000
 
 # The default tuning grid, in its nesting order (150 fits).
 GRID_RANKS = (5, 10, 15, 20, 50, 100)
@@ -77,8 +81,10 @@ def split_rows(ratings: DataFrame, which: str, seed: int = SEED) -> DataFrame:
 
 
 def rating_blocks(ratings: DataFrame) -> int:
-    """User and item blocks for a fit: two, and one more per ``RATINGS_PER_BLOCK`` ratings."""
-    return 2 + ratings.count() // RATINGS_PER_BLOCK
+    """User and item blocks for a fit: two, and one more per ``RATINGS_PER_BLOCK`` ratings up to
+    ``USUAL_BLOCKS``; from there on as many as keep a block at ``MOST_PER_BLOCK`` ratings."""
+    rows = ratings.count()
+    return max(min(2 + rows // RATINGS_PER_BLOCK, USUAL_BLOCKS), -(-rows // MOST_PER_BLOCK))
 
 
 def fit(train: DataFrame, rank: int = 10, iterations: int = 10, reg: float = 0.01,

@@ -242,6 +242,12 @@ def test_stopped_grid_search_repeats_only_missing_fits(spark, small, scratch_dir
     assert recommend.rmse(users, items, val).first().rmse == pytest.approx(best.val_rmse, rel=1e-9)
 
 
+def test_blocks_stay_few_as_ratings_grow(spark):
+    blocks = [recommend.rating_blocks(spark.range(rows)) for rows in (0, 199_999, 1_000_000, 8_000_000, 48_000_000)]
+    assert blocks == [2, 2, 7, 12, 12]
+    assert recommend.rating_blocks(spark.range(300_000_001)) == 31
+
+
 def test_longer_fit_goes_on_from_a_shorter_one(spark, small, monkeypatch):
     _, _, train, _ = small
     refits, refit = [], RatingBlocks._refit
