@@ -240,31 +240,38 @@ def friend_cores(spark: SparkSession, friend_lists: DataFrame, state_dir: str) -
     Everyone starts with their number of friends.  Each round lowers it to the largest k for
     which k friends still have k or more; the rounds end when nobody changes.  A popular person's
     friends are counted by value inside each task, so no task gathers them.  Rounds are written
-    under ``state_dir`` and resumed from there.
+    under ``state_dir`` and resumed from there.  The friendships stay in the
+    partitions that the rounds join on, and nothing is broadcast: that would pass everybody's core
+    through the driver in every round.
     """
     base = state_dir.rstrip("/")
     edges = friend_edges(friend_lists)
-    both = (edges.join(edges.select(F.col("friend").alias("person"), F.col("person").alias("friend")),
+    both = (edges.join(edges.select(F.col("friend").alias("person"), F.col("person").alias("friend")).hint("shuffle_hash"),
                        ["person", "friend"]))
     pairs = spark.read.parquet(write_once(both, f"{base}/pairs"))
     friends = pairs.groupBy("person").agg(F.count(F.lit(1)).alias("friends"))
-    cores = spark.read.parquet(write_once(
-        friends.select("person", F.col("friends").alias("core"), F.lit(True).alias("changed")),
-        f"{base}/round=0"))
-    rounds = 0
-    while not cores.filter("changed").isEmpty():
-        rounds += 1
-        values = (pairs.join(cores.select(F.col("person").alias("friend"), "core"), "friend")
-                  .groupBy("person", "core").agg(F.count(F.lit(1)).alias("n")))
-        # So many friends have at least this value.
-        reach = F.sum("n").over(Window.partitionBy("person").orderBy(F.desc("core")))
-        lowered = (values.select("person", F.least("core", reach).alias("core"))
-                   .groupBy("person").agg(F.max("core").alias("lowered")))
-        after = cores.join(lowered, "person").select(
-            "person", F.least("core", "lowered").alias("core"), (F.col("lowered") < F.col("core")).alias("changed"))
-        cores = spark.read.parquet(write_once(after, f"{base}/round={rounds}"))
-    return (friend_lists.select("person").distinct().join(friends, "person", "left")
-            .join(cores.select("person", "core"), "person", "left")
+    with partitions_for(spark, pairs.count()) as partitions:
+        by_friend = pairs.repartition(partitions, "friend").persist()
+        cores = spark.read.parquet(write_once(
+            friends.select("person", F.col("friends").alias("core"), F.lit(True).alias("changed")),
+            f"{base}/round=0"))
+        rounds = 0
+        while not cores.filter("changed").isEmpty():
+            rounds += 1
+            of_friends = cores.select(F.col("person").alias("friend"), "core").hint("shuffle_hash")
+            values = (by_friend.join(of_friends, "friend")
+                      .groupBy("person", "core").agg(F.count(F.lit(1)).alias("n")))
+            # So many friends have at least this value.
+            reach = F.sum("n").over(Window.partitionBy("person").orderBy(F.desc("core")))
+            lowered = (values.select("person", F.least("core", reach).alias("core"))
+                       .groupBy("person").agg(F.max("core").alias("lowered")))
+            after = cores.join(lowered.hint("shuffle_hash"), "person").select(
+                "person", F.least("core", "lowered").alias("core"),
+                (F.col("lowered") < F.col("core")).alias("changed"))
+            cores = spark.read.parquet(write_once(after, f"{base}/round={rounds}"))
+    by_friend.unpersist()
+    return (friend_lists.select("person").distinct().join(friends.hint("shuffle_hash"), "person", "left")
+            .join(cores.select("person", "core").hint("shuffle_hash"), "person", "left")
             .select("person", F.coalesce("friends", F.lit(0)).alias("friends"),
                     F.coalesce("core", F.lit(0)).cast("int").alias("core")))
 

@@ -85,3 +85,17 @@ def test_cores_by_peeling(spark, scratch_dir, case):
             left[friend].discard(person)
     found = {r.person: (r.friends, r.core) for r in graph.friend_cores(spark, frame, scratch_dir).collect()}
     assert found == {p: (len(friends[p]), cores[p]) for p in listed}
+
+
+def test_core_rounds_broadcast_nothing(spark, scratch_dir, monkeypatch):
+    written, write = [], graph.write_once
+
+    def noted(frame, base):
+        written.append(frame._jdf.queryExecution().executedPlan().toString())
+        return write(frame, base)
+
+    monkeypatch.setattr(graph, "write_once", noted)
+    lists = spark.createDataFrame([("a", "b c"), ("b", "a c"), ("c", "a b d"), ("d", "c")], "person string, friends string")
+    found = {r.person: r.core for r in graph.friend_cores(spark, lists, scratch_dir).collect()}
+    assert found == {"a": 2, "b": 2, "c": 2, "d": 1}
+    assert len(written) > 2 and not any("Broadcast" in plan for plan in written)
