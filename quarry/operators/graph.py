@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import ASCII_WHITESPACE
+from quarry.operators.suggestions import suggest
 from quarry.session import partitions_for, write_once
 
 # ---------------------------------------------------------------- PageRank
@@ -203,34 +204,24 @@ def mutual_friends(friend_lists: DataFrame) -> DataFrame:
             .select("a", "b", F.coalesce("mutual", none).alias("mutual")))
 
 
-def friend_suggestions(friend_lists: DataFrame, k: int = 10, piece_size: int = 10_000) -> DataFrame:
+def friend_suggestions(friend_lists: DataFrame, k: int = 10, piece_size: int = 500_000) -> DataFrame:
     """The ``k`` people whom most of a person's friends list and the person doesn't:
     person, pos, suggestion and via (how many friends list them), ties to the lesser name.
 
-    A person listed by very many would join all their listers with their own list in one task.
-    Their listers are therefore dealt over pieces of about ``piece_size``, and their list is
-    repeated once per piece; the table of such people has at most listings / piece_size rows, so
-    it is safe to broadcast.  Suggestions are counted inside each task before the shuffle, in
-    which known friends travel along as marks rather than through another join.
+    There are far more paths between friends of friends than listings, so they are counted where
+    they arise: people are dealt into blocks of about ``piece_size`` listings, and everybody's list
+    goes once to each block in which somebody lists them.
     """
     edges = friend_edges(friend_lists)
-    popular = (edges.groupBy("friend").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > piece_size)
-               .select("friend", F.ceil(F.col("n") / piece_size).cast("int").alias("pieces")))
-    pieces = F.coalesce("pieces", F.lit(1))
-    listers = (edges.join(F.broadcast(popular), "friend", "left")
-               .select("person", "friend", F.pmod(F.xxhash64("person"), pieces).cast("int").alias("piece")))
-    lists = (edges.select(F.col("person").alias("friend"), F.col("friend").alias("suggestion"))
-             .join(F.broadcast(popular), "friend", "left")
-             .select("friend", "suggestion", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")))
-    paths = (listers.join(lists, ["friend", "piece"]).filter("person <> suggestion")
-             .select("person", "suggestion", F.lit(1).alias("via"), F.lit(0).alias("known")))
-    marks = edges.select("person", F.col("friend").alias("suggestion"), F.lit(0).alias("via"),
-                         F.lit(1).alias("known"))
-    found = (paths.unionByName(marks).groupBy("person", "suggestion")
-             .agg(F.sum("via").alias("via"), F.max("known").alias("known")).filter("known = 0"))
-    pos = F.row_number().over(Window.partitionBy("person").orderBy(F.desc("via"), "suggestion"))
-    return (found.withColumn("pos", pos).filter(F.col("pos") <= k)
-            .select("person", "pos", "suggestion", "via"))
+    listings = edges.count()
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, -(-listings // piece_size), min(4 * cores, listings // 10_000))
+    dealt = edges.select(F.pmod(F.xxhash64("person"), F.lit(blocks)).cast("int").alias("block"), "person", "friend")
+    lists = friend_lists_merged(edges).withColumnRenamed("person", "friend")
+    needed = (dealt.select("block", "friend").distinct().join(lists, "friend")
+              .select("block", "friend", "friends").toDF("block", "friend", "friends"))
+    return dealt.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
+        suggest(k), "person string, pos int, suggestion string, via long")
 
 
 def friend_cores(spark: SparkSession, friend_lists: DataFrame, state_dir: str) -> DataFrame:

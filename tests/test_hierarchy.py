@@ -1,12 +1,15 @@
 """Management chains, friend cores and suggestions, against brute force on made-up people."""
 
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from quarry.jobs import graph as graph_jobs
 from quarry.jobs import staff as staff_jobs
 from quarry.operators import graph, hierarchy
+from quarry.operators.suggestions import suggest
 
 from tests.compare import duck, rows_of, same_rows
 
@@ -69,6 +72,32 @@ def test_popular_people_in_pieces(spark, case):
     assert whole and sorted(rows_of(graph.friend_suggestions(lists, piece_size=3))) == whole
 
 
+def test_paths_between_friends_of_friends_stay_in_their_task(spark):
+    # 300 people who list a star who lists 300 others: 90,000 paths from 600 listings.
+    lists = [(f"fan{i}", "star") for i in range(300)] + [("star", " ".join(f"idol{i}" for i in range(300)))]
+    found = graph.friend_suggestions(spark.createDataFrame(lists, "person string, friends string"))
+    first_ten = sorted(f"idol{i}" for i in range(300))[:10]
+    assert sorted(rows_of(found)) == sorted((f"fan{i}", pos, name, 1) for i in range(300)
+                                            for pos, name in enumerate(first_ten, 1))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "CoGroupsInArrow" in plan and plan.count("Join") == 1
+
+
+@pytest.mark.parametrize("paths", [1, 7, 1000])
+def test_suggestions_counted_in_stretches(paths):
+    rng = random.Random(paths)
+    lists = {f"p{i}": rng.sample([f"p{j}" for j in range(40) if j != i], rng.randrange(1, 15)) for i in range(30)}
+    listings = pa.table({"person": [p for p in lists for _ in lists[p]], "friend": [f for p in lists for f in lists[p]]})
+    theirs = pa.table({"friend": list(lists), "friends": list(lists.values())})
+    want = []
+    for person, friends in lists.items():
+        via = Counter(name for friend in friends for name in lists.get(friend, []) if name not in {person, *friends})
+        best = sorted(via.items(), key=lambda found: (-found[1], found[0]))[:4]
+        want += [(person, pos, name, n) for pos, (name, n) in enumerate(best, 1)]
+    got = suggest(4, paths)(listings, theirs)
+    assert sorted(zip(*(column.to_pylist() for column in got.columns))) == sorted(want)
+
+
 @pytest.mark.parametrize("case", range(3))
 def test_cores_by_peeling(spark, scratch_dir, case):
     frame, lists = people_of(spark, case)
