@@ -76,6 +76,21 @@ def salted_weights(weights: DataFrame, heavy: DataFrame) -> DataFrame:
             .select("src", "dst", "w", salt.alias("salt")))
 
 
+def page_numbers(links: DataFrame) -> DataFrame:
+    """``(node, id)`` with a number of its own for every page.  Numbers depend on how Spark deals
+    the pages, so write the table before using it."""
+    pages = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
+    return pages.withColumn("id", F.monotonically_increasing_id())
+
+
+def numbered_weights(weights: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Weights with the pages' numbers as ``src`` and ``dst``."""
+    src = numbers.select(F.col("node").alias("src"), F.col("id").alias("src_id"))
+    dst = numbers.select(F.col("node").alias("dst_node"), F.col("id").alias("dst_id"))
+    return (weights.join(src, "src").join(dst, F.col("dst").eqNullSafe(F.col("dst_node")))
+            .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "w"))
+
+
 def pagerank_rounds(spark: SparkSession, links: DataFrame, state_dir: str,
                     iterations: int = 20, damping: float = 0.85,
                     piece_size: int = 1_000_000) -> DataFrame:
@@ -86,15 +101,17 @@ def pagerank_rounds(spark: SparkSession, links: DataFrame, state_dir: str,
     rounds are not recomputed, so a stopped run continues from its last finished
     round with the same final ranks.  The link weights are computed once, in pieces of
     about ``piece_size`` destinations per source, and cached for all rounds in the
-    partitions that the rounds join on, so only the ranks are shuffled.  Returns every round as
-    ``(iteration, node, rank)``.
+    partitions that the rounds join on, so only the ranks are shuffled.  Rounds know pages by
+    number, since addresses would make up most of what they shuffle and write.  Returns every
+    round as ``(iteration, node, rank)``.
     """
-    base = state_dir.rstrip("/")
-    weights = spark.read.parquet(write_once(link_weights(links), f"{base}/weights"))
+    base = f"{state_dir.rstrip('/')}/numbered"
+    numbers = spark.read.parquet(write_once(page_numbers(links), f"{base}/pages"))
+    weights = spark.read.parquet(write_once(numbered_weights(link_weights(links), numbers), f"{base}/weights"))
     heavy = spark.read.parquet(write_once(heavy_sources(weights, piece_size), f"{base}/heavy"))
     with partitions_for(spark, weights.count()) as partitions:
         salted = salted_weights(weights, heavy).repartition(partitions, "src", "salt").persist()
-        ranks = initial_ranks(links)
+        ranks = initial_ranks(weights)
         paths = []
         for r in range(1, iterations + 1):
             path = write_once(pagerank_round(salted, ranks, heavy, damping),
@@ -102,7 +119,8 @@ def pagerank_rounds(spark: SparkSession, links: DataFrame, state_dir: str,
             ranks = spark.read.parquet(path)
             paths.append(path)
     salted.unpersist()
-    return (spark.read.option("basePath", f"{base}/ranks").parquet(*paths)
+    ranked = spark.read.option("basePath", f"{base}/ranks").parquet(*paths)
+    return (ranked.withColumnRenamed("node", "id").join(numbers, "id")
             .select(F.col("iteration").cast("int").alias("iteration"), "node", "rank"))
 
 

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from quarry.jobs import graph as jobs
@@ -67,6 +69,15 @@ def test_pagerank_resumes_from_finished_rounds(spark, scratch_dir):
     assert [r[2] for r in longer] == pytest.approx([r[2] for r in whole])
 
 
+def test_pagerank_rounds_carry_no_addresses(spark, scratch_dir):
+    links = spark.createDataFrame([(f"http://{a}", f"http://{b}") for a, b in LINKS], "src string, dst string")
+    trace = graph.pagerank_rounds(spark, links, scratch_dir, 2)
+    assert {row.node for row in trace.collect()} == {f"http://{page}" for page in "ABCD"}
+    written = spark.read.option("recursiveFileLookup", True).parquet(
+        *map(str, Path(scratch_dir).rglob("ranks/iteration=*")))
+    assert dict(written.dtypes) == {"node": "bigint", "rank": "double"}
+
+
 FRIENDS = [("A1", "A2 A3 A4 A5 A6 A7"), ("A2", "A1 A3 A4"), ("A3", "A1 A2 A4 A5"),
            ("A4", "A1 A2 A3"), ("A5", "A1 A3 A7"), ("A6", "A1"), ("A7", "A2")]
 
