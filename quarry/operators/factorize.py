@@ -28,6 +28,8 @@ from quarry.session import partitions_for, write_once
 # Gram matrices are summed in square tiles of this width, so the number of aggregate
 # columns is the same for every rank.
 TILE = 5
+# Cells of one entity that a task sums on its own.
+CROWDED = 1_000_000
 
 
 def _tiles(rank: int) -> list[tuple[int, int]]:
@@ -36,21 +38,40 @@ def _tiles(rank: int) -> list[tuple[int, int]]:
     return [(row, column) for row in range(n) for column in range(row, n)]
 
 
+def crowded_entities(cells: DataFrame, entity: str, most: int = CROWDED) -> list[int]:
+    """Entities with more than ``most`` cells; there are at most cells / most of them."""
+    counts = cells.groupBy(entity).agg(F.count(F.lit(1)).alias("n"))
+    return [row[0] for row in counts.filter(F.col("n") > most).select(entity).collect()]
+
+
 def normal_equations(cells: DataFrame, fixed: DataFrame, entity: str, other: str,
-                     value: str, rank: int) -> DataFrame:
+                     value: str, rank: int, crowded: list[int] | None = None) -> DataFrame:
     """Per ``entity``: ``tiles``, ``vv`` = sum value^2 and the count ``n``.
 
     ``tiles`` holds, tile after tile, the sums of v_i v_j and then of value * v_i for the
     rows i and columns j of the tile.  ``cells`` holds ``(entity, other, value)``;
     ``fixed`` holds ``(id, features)`` for the other side; cells whose other side has no
     factors drop out.
+
+    Partial sums are several times larger than a cell with its factor.  With the ``crowded``
+    entities named, only theirs are shuffled; the cells of every other entity go to one task.
     """
     v = fixed.select(F.col("id").alias(other), F.col("features").alias("v"))
     places = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(row * TILE).alias("row"),
                                 F.lit(column * TILE).alias("column"))
                        for i, (row, column) in enumerate(_tiles(rank))))
-    spread = (cells.select(entity, other, F.col(value).cast("double").alias("value")).join(v, other)
-              .select(entity, "value", "v", F.explode(places).alias("tile")))
+    valued = (cells.select(entity, other, F.col(value).cast("double").alias("value")).join(v, other)
+              .select(entity, "value", "v"))
+    if crowded is None:
+        return _summed(valued, entity, places)
+    many = F.col(entity).isin(crowded)
+    few = _summed(valued.filter(~many).repartition(entity), entity, places)
+    return few.unionByName(_summed(valued.filter(many), entity, places)) if crowded else few
+
+
+def _summed(valued: DataFrame, entity: str, places: Column) -> DataFrame:
+    """The sums of ``normal_equations`` over rows ``(entity, value, v)``."""
+    spread = valued.select(entity, "value", "v", F.explode(places).alias("tile"))
 
     def factor(start: str, i: int) -> Column:
         # Places beyond the rank count as zero.
@@ -105,19 +126,19 @@ def _solver(entity: str, rank: int, reg: float, with_error: bool = False):
 
 
 def refit(cells: DataFrame, fixed: DataFrame, entity: str, other: str, value: str,
-          rank: int, reg: float) -> DataFrame:
+          rank: int, reg: float, crowded: list[int] | None = None) -> DataFrame:
     """New ``(id, features array<double>)`` for every entity with cells, holding
     ``fixed`` constant."""
-    eq = normal_equations(cells, fixed, entity, other, value, rank)
+    eq = normal_equations(cells, fixed, entity, other, value, rank, crowded)
     return eq.mapInPandas(_solver(entity, rank, reg), "id long, features array<double>")
 
 
 def refit_with_error(cells: DataFrame, fixed: DataFrame, entity: str, other: str, value: str,
-                     rank: int, reg: float) -> DataFrame:
+                     rank: int, reg: float, crowded: list[int] | None = None) -> DataFrame:
     """As ``refit``, plus ``sse`` (squared error of the entity's cells at its new
     factors) and ``n`` (its cell count): the error of the whole refit is then a sum
     over one row per entity, with no second pass over the cells."""
-    eq = normal_equations(cells, fixed, entity, other, value, rank)
+    eq = normal_equations(cells, fixed, entity, other, value, rank, crowded)
     return eq.mapInPandas(_solver(entity, rank, reg, with_error=True),
                           "id long, features array<double>, sse double, n long")
 
@@ -164,15 +185,17 @@ def dense_factorize(spark: SparkSession, cells: DataFrame, state_dir: str, rank:
     with partitions_for(spark, cells.count()) as partitions:
         by_user = cells.repartition(partitions, "user_id").persist()
         by_item = cells.repartition(partitions, "item_id").persist()
+        crowded = {side: crowded_entities(cells, side) for side in ("user_id", "item_id")}
         users = start_factors(cells.select(F.col("user_id").alias("id")), rank, seed)
         items = None
         errors = []
         for r in range(1, rounds + 1):
             path = f"{base}/round={r}"
             items = spark.read.parquet(write_once(
-                refit(by_user, users, "item_id", "user_id", "value", rank, reg), f"{path}/items"))
+                refit(by_user, users, "item_id", "user_id", "value", rank, reg, crowded["item_id"]),
+                f"{path}/items"))
             solved = spark.read.parquet(write_once(
-                refit_with_error(by_item, items, "user_id", "item_id", "value", rank, reg),
+                refit_with_error(by_item, items, "user_id", "item_id", "value", rank, reg, crowded["user_id"]),
                 f"{path}/users"))
             users = solved.select("id", "features")
             rmse = F.sqrt(F.sum("sse") / F.sum("n"))

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -147,6 +149,24 @@ def planted_cells(spark, n_rows=30, n_cols=40, rank=2, seed=1):
     return spark.createDataFrame(cells, "user_id long, item_id long, value double")
 
 
+def test_refit_shuffles_partial_sums_of_crowded_entities_only(spark):
+    rng = np.random.default_rng(5)
+    cells = spark.createDataFrame([(u, i, float(rng.integers(1, 6))) for u in range(12) for i in range(20) if i % (u + 1) < 2],
+                                  "user_id long, item_id long, value double")
+    assert sorted(factorize.crowded_entities(cells, "user_id", most=15)) == [0, 1]
+    items = factorize.start_factors(cells.select(F.col("item_id").alias("id")), 6, 1)
+    plans, found = [], []
+    for crowded in (None, [], [0, 1]):
+        solved = factorize.refit_with_error(cells, items, "user_id", "item_id", "value", 6, 0.1, crowded)
+        found.append({row.id: [*row.features, row.sse, row.n] for row in solved.collect()})
+        prepared = solved._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+        plans.append(len(re.findall(r"Exchange hashpartitioning\(user_id#\d+L?, tile#", prepared)))
+    assert plans == [1, 0, 1]
+    for other in found[1:]:
+        assert other.keys() == found[0].keys() == set(range(12))
+        assert all(other[u] == pytest.approx(found[0][u], abs=1e-9) for u in other)
+
+
 def test_dense_factorize_converges_and_resumes(spark, scratch_dir):
     cells = planted_cells(spark)
     errors, users, items = factorize.dense_factorize(spark, cells, scratch_dir, rank=2, rounds=5,
