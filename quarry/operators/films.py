similar_films: let partitions follow the number of film pairs

Symptom: on 9.6 million ratings (0.1 GB) the query spilled 4,511 MB to disk.
Evidence: 12 tasks summed up 268 million film pairs, up to 587 MB in one task, since partitions followed the small ratings table; both the sums in each task and those after the shuffle spilled.
Fix: write the mean ratings once, count the pairs they will make, and deal the join and the sums into one partition per million pairs.
Effect: at 1 GB of input CPU 1058 -> 829 s, shuffle 2.89 -> 3.73 GB, spill 1.86 -> 0.00 GB, read 0.15 -> 0.30 GB, longest task 58 -> 4 s, peak JVM execution memory of a task 1040 -> 338 MB; at 6 GB of input CPU 4645 -> 3812 s, shuffle 14.76 -> 23.38 GB, spill 11.99 -> 0.23 GB, read 0.88 -> 1.73 GB, longest task 144 -> 28 s, peak JVM execution memory of a task 3657 -> 1049 MB; with hot keys, at 1 GB of input CPU 3019 -> 2184 s, shuffle 13.94 -> 15.82 GB, spill 10.20 -> 0.00 GB, read 0.14 -> 0.23 GB, longest task 206 -> 7 s, peak JVM execution memory of a task 2735 -> 672 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.recommend import title_lookup
+from quarry.session import partitions_for, work_dir, write_once
 
 
 def similar_films(ratings: DataFrame, films: DataFrame, k: int = 10, min_common: int = 5,
@@ -22,10 +23,27 @@ def similar_films(ratings: DataFrame, films: DataFrame, k: int = 10, min_common:
     each pair of pieces is multiplied on its own; the table of such users has at most
     ratings / piece_size rows, so it is safe to broadcast.  Pairs with fewer than ``min_common``
     users are left out; ties go to the lower id.
+
+    A few megabytes of ratings make gigabytes of pairs, so the partitions follow the number of
+    pairs rather than the size of the ratings, and the sums of each task fit its memory.
     """
-    values = (ratings.groupBy("user_id", "item_id").agg(F.avg("rating").alias("value"))
-              .filter(F.col("value") != 0))
-    heavy = (values.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > piece_size)
+    spark = ratings.sparkSession
+    folder = work_dir(spark, "similar_films")
+    values = spark.read.parquet(write_once(
+        ratings.groupBy("user_id", "item_id").agg(F.avg("rating").alias("value")).filter(F.col("value") != 0),
+        f"{folder}/values"))
+    rated = values.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = rated.filter("user_id IS NOT NULL").agg(F.sum(F.expr("n * (n + 1) div 2"))).first()[0] or 0
+    with partitions_for(spark, pairs) as partitions:
+        found = write_once(_most_alike(values, rated, films, k, min_common, piece_size, partitions),
+                           f"{folder}/found")
+    return spark.read.parquet(found)
+
+
+def _most_alike(values: DataFrame, rated: DataFrame, films: DataFrame, k: int, min_common: int,
+                piece_size: int, partitions: int) -> DataFrame:
+    """``similar_films`` from each user's ``value`` for a film and number ``n`` of films."""
+    heavy = (rated.filter(F.col("n") > piece_size)
              .select("user_id", F.ceil(F.col("n") / piece_size).cast("int").alias("pieces")))
     cells = (values.join(F.broadcast(heavy), "user_id", "left")
              .withColumn("pieces", F.coalesce("pieces", F.lit(1)))
@@ -35,7 +53,10 @@ def similar_films(ratings: DataFrame, films: DataFrame, k: int = 10, min_common:
                         F.col("item_id").alias("a"), F.col("value").alias("value_a"))
     right = cells.select("user_id", F.col("other").alias("p"), F.col("own").alias("q"),
                          F.col("item_id").alias("b"), F.col("value").alias("value_b"))
-    pairs = (left.join(right, ["user_id", "p", "q"]).filter("a < b").groupBy("a", "b")
+    # A number of partitions that is given outright isn't lowered when the query runs.
+    by_user = partitions, "user_id", "p", "q"
+    pairs = (left.repartition(*by_user).join(right.repartition(*by_user), ["user_id", "p", "q"])
+             .filter("a < b").groupBy("a", "b")
              .agg(F.sum(F.col("value_a") * F.col("value_b")).alias("product"),
                   F.count(F.lit(1)).alias("common")).filter(F.col("common") >= min_common))
 

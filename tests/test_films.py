@@ -1,6 +1,7 @@
 """Film reports, keywords and station climates against SQL; made-up ratings for the odd cases."""
 
 import datetime
+import re
 
 import pytest
 
@@ -31,6 +32,37 @@ def test_users_with_many_films_in_pieces(spark):
     assert sorted(rows_of(films.similar_films(ratings, titles, piece_size=7)), key=str) == whole
 
 
+def test_partitions_follow_the_pairs(spark, monkeypatch):
+    plans, write = [], films.write_once
+
+    def noted(frame, base):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return write(frame, base)
+
+    monkeypatch.setattr(films, "write_once", noted)
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        # 8,000 ratings make 16 million pairs.
+        ratings = spark.range(8000).selectExpr("id div 4000 AS user_id", "id % 4000 AS item_id", "1D AS rating")
+        titles = spark.createDataFrame([], "item_id long, title string")
+        assert films.similar_films(ratings, titles, min_common=3).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    dealt = re.findall(r"hashpartitioning\(([^()]*), (\d+)\)", plans[-1])
+    assert {int(n) for _, n in dealt} == {17}
+    assert sum(keys.startswith("user_id") and "p#" in keys for keys, _ in dealt) == 2
+
+
+def test_similar_films_of_odd_ratings(spark):
+    titles = spark.createDataFrame([(1, "One")], "item_id long, title string")
+    rows = [(u, i, 2.0) for u in range(5) for i in (1, 2)]
+    rows += [(0, 1, 4.0), (0, 1, 0.0), (None, 1, 4.0), (None, 2, None), (7, None, 3.0), (7, 1, None), (8, 2, 0.0)]
+    found = films.similar_films(spark.createDataFrame(rows, RATED), titles)
+    # The rating without a user only makes film 1 longer: 20 / (sqrt(36) * sqrt(20)).
+    assert set(rows_of(found)) == {(1, 1, 2, None, 5, 0.745356), (2, 1, 1, "One", 5, 0.745356)}
+    assert films.similar_films(spark.createDataFrame([], RATED), titles).count() == 0
+
+
 def write_text(folder, name, lines):
     with open(f"{folder}/{name}.txt", "w", encoding="utf-8") as out:
         out.writelines(f"{line}\n" for line in lines)
