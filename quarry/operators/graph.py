@@ -14,12 +14,12 @@ ids compare as exact strings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import ASCII_WHITESPACE
 from quarry.operators.suggestions import suggest
-from quarry.session import partitions_for, write_once
+from quarry.session import committed_attempt, partitions_for, read_once, write_once
 
 # ---------------------------------------------------------------- PageRank
 
@@ -242,43 +242,57 @@ def friend_suggestions(friend_lists: DataFrame, k: int = 10, piece_size: int = 5
         suggest(k), "person string, pos int, suggestion string, via long")
 
 
+def _write_measured(frame: DataFrame, base: str, figure: Column) -> tuple[DataFrame, int | None]:
+    """Write ``frame`` once at ``base``; returns the table and its ``figure``, an aggregate.  That is
+    taken while writing, so the table is only read for it if an earlier run has written it."""
+    spark = frame.sparkSession
+    if committed_attempt(spark, base):
+        table = read_once(spark, base)
+        return table, table.agg(figure).first()[0]
+    seen = Observation()
+    table = spark.read.parquet(write_once(frame.observe(seen, figure.alias("figure")), base))
+    return table, seen.get["figure"]
+
+
 def friend_cores(spark: SparkSession, friend_lists: DataFrame, state_dir: str) -> DataFrame:
     """Per person: number of mutual friends, and the largest k for which some group of people
     includes them and everyone in it has at least k friends within it.
 
     Everyone starts with their number of friends.  Each round lowers it to the largest k for
-    which k friends still have k or more; the rounds end when nobody changes.  A popular person's
-    friends are counted by value inside each task, so no task gathers them.  Rounds are written
-    under ``state_dir`` and resumed from there.  The friendships stay in the
-    partitions that the rounds join on, and nothing is broadcast: that would pass everybody's core
-    through the driver in every round.
+    which k friends still have k or more.  That never raises anybody's number, so the rounds end
+    when the sum stays the same.  A popular person's friends are counted by value inside each
+    task, so no task gathers them.  Rounds are written under ``state_dir`` and resumed from there,
+    and each reads the one before once.  The friendships stay in the partitions that the rounds
+    join on, and nothing is broadcast: that would pass everybody's core through the driver in
+    every round.
     """
     base = state_dir.rstrip("/")
-    edges = friend_edges(friend_lists)
-    both = (edges.join(edges.select(F.col("friend").alias("person"), F.col("person").alias("friend")).hint("shuffle_hash"),
-                       ["person", "friend"]))
-    pairs = spark.read.parquet(write_once(both, f"{base}/pairs"))
-    friends = pairs.groupBy("person").agg(F.count(F.lit(1)).alias("friends"))
-    with partitions_for(spark, pairs.count()) as partitions:
+    # Listings are distinct, so two people with two of them list each other.
+    mutual = (friend_edges(friend_lists)
+              .groupBy(F.least("person", "friend").alias("a"), F.greatest("person", "friend").alias("b"))
+              .agg(F.count(F.lit(1)).alias("sides")).filter(F.col("sides") == 2))
+    both = mutual.select(F.explode(F.array(
+        F.struct(F.col("a").alias("person"), F.col("b").alias("friend")),
+        F.struct(F.col("b").alias("person"), F.col("a").alias("friend")))).alias("x")).select("x.*")
+    pairs, links = _write_measured(both, f"{base}/pairs", F.count(F.lit(1)))
+    with partitions_for(spark, links) as partitions:
         by_friend = pairs.repartition(partitions, "friend").persist()
-        cores = spark.read.parquet(write_once(
-            friends.select("person", F.col("friends").alias("core"), F.lit(True).alias("changed")),
-            f"{base}/round=0"))
-        rounds = 0
-        while not cores.filter("changed").isEmpty():
-            rounds += 1
+        friends, total = _write_measured(
+            by_friend.groupBy(F.col("friend").alias("person")).agg(F.count(F.lit(1)).alias("core")),
+            f"{base}/round=0", F.sum("core"))
+        cores, before, rounds = friends, None, 0
+        while total != before:
+            before, rounds = total, rounds + 1
             of_friends = cores.select(F.col("person").alias("friend"), "core").hint("shuffle_hash")
             values = (by_friend.join(of_friends, "friend")
                       .groupBy("person", "core").agg(F.count(F.lit(1)).alias("n")))
             # So many friends have at least this value.
             reach = F.sum("n").over(Window.partitionBy("person").orderBy(F.desc("core")))
             lowered = (values.select("person", F.least("core", reach).alias("core"))
-                       .groupBy("person").agg(F.max("core").alias("lowered")))
-            after = cores.join(lowered.hint("shuffle_hash"), "person").select(
-                "person", F.least("core", "lowered").alias("core"),
-                (F.col("lowered") < F.col("core")).alias("changed"))
-            cores = spark.read.parquet(write_once(after, f"{base}/round={rounds}"))
+                       .groupBy("person").agg(F.max("core").alias("core")))
+            cores, total = _write_measured(lowered, f"{base}/round={rounds}", F.sum("core"))
     by_friend.unpersist()
+    friends = friends.select("person", F.col("core").alias("friends"))
     return (friend_lists.select("person").distinct().join(friends.hint("shuffle_hash"), "person", "left")
             .join(cores.select("person", "core").hint("shuffle_hash"), "person", "left")
             .select("person", F.coalesce("friends", F.lit(0)).alias("friends"),

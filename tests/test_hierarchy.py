@@ -128,3 +128,40 @@ def test_core_rounds_broadcast_nothing(spark, scratch_dir, monkeypatch):
     found = {r.person: r.core for r in graph.friend_cores(spark, lists, scratch_dir).collect()}
     assert found == {"a": 2, "b": 2, "c": 2, "d": 1}
     assert len(written) > 2 and not any("Broadcast" in plan for plan in written)
+
+
+def test_core_rounds_read_the_one_before_once(spark, scratch_dir, monkeypatch):
+    written, write = {}, graph.write_once
+
+    def noted(frame, base):
+        written[base.rpartition("/")[2]] = frame._jdf.queryExecution().optimizedPlan().toString()
+        return write(frame, base)
+
+    monkeypatch.setattr(graph, "write_once", noted)
+    # A chain: each round lowers the next two people from its ends.
+    names = [f"p{i:02}" for i in range(12)]
+    lists = [(n, f"{names[i - 1] if i else ''} {' '.join(names[i + 1:i + 2])}") for i, n in enumerate(names)]
+    people = spark.createDataFrame(lists, "person string, friends string")
+
+    def found():
+        return {tuple(r) for r in graph.friend_cores(spark, people, scratch_dir).collect()}
+
+    expected = {(n, 1 if n in ("p00", "p11") else 2, 1) for n in names}
+    assert found() == expected
+    rounds = [plan for base, plan in written.items() if base.startswith("round=") and base != "round=0"]
+    assert len(rounds) == 6 and "Join" not in written["pairs"]
+    assert all(plan.count("Join") == 1 and plan.count("] parquet") == 1 for plan in rounds)
+    # Everything is there already, so nothing is written again.
+    written.clear()
+    assert found() == expected and not written
+
+
+def test_cores_of_odd_lists(spark, scratch_dir):
+    def cores(rows, state):
+        people = spark.createDataFrame(rows, "person string, friends string")
+        return sorted(rows_of(graph.friend_cores(spark, people, f"{scratch_dir}/{state}")), key=str)
+
+    assert cores([], "nobody") == []
+    assert cores([("a", None), ("b", "a"), ("b", "a")], "strangers") == [("a", 0, 0), ("b", 0, 0)]
+    assert cores([(None, "a"), ("a", "b  b a"), ("b", "a"), ("b", "a c")], "odd") == [
+        ("a", 1, 1), ("b", 1, 1), (None, 0, 0)]
