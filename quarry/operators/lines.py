weblog_next_pages: drop repeated lines without a shuffle of their own

Symptom: on 1.6 million log lines (60 MB) the query wrote 293 MB of shuffle data and read 376 MB.
Evidence: all requests were shuffled by every column to drop repeated lines, and at once shuffled again by client and minute to find the next page.
Fix: deal requests by client and minute straight away. Repeated lines follow each other in the order that the next page needs anyway, so each is compared with the one before; the first and last request of a minute come from that order too, without another grouping.
Effect: at 1 GB of input CPU 695 -> 632 s, shuffle 2.94 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 319 -> 285 MB; at 6 GB of input CPU 3003 -> 2865 s, shuffle 17.64 -> 11.69 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 369 -> 285 MB; with hot keys, at 1 GB of input CPU 678 -> 626 s, shuffle 2.94 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 319 -> 285 MB.

@@ -3,7 +3,10 @@ are copies of one line."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quarry.functions import whitespace_fields
@@ -11,7 +14,7 @@ from quarry.functions import whitespace_fields
 LINE_KEY = ["file", "line_no"]
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
+def distinct_lines(df: DataFrame, ordered: WindowSpec | None = None) -> DataFrame:
     """Keep one row per ``(file, line_no)``.
 
     Rows sharing ``(file, line_no)`` are copies, so every column computed from the
@@ -21,11 +24,18 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     to the columns a job needs first: the shuffle then carries only those, and
     map-side partial aggregation drops copies that share a task before anything moves.
 
+    A job that later goes through the rows in an order that puts copies next to each other can
+    give that window as ``ordered``.  Each row is then compared with the one before, in the
+    window's own shuffle and sort.
+
     On a stream the dedup state is keyed by ``(file, line_no)`` alone, so state
     holds two small columns per line rather than whole lines.
     """
     if df.isStreaming:
         return df.dropDuplicates(LINE_KEY)
+    if ordered is not None:
+        same = reduce(and_, [F.col(c).eqNullSafe(F.lag(c).over(ordered)) for c in df.columns])
+        return df.withColumn("is_copy", same).filter(~F.col("is_copy")).drop("is_copy")
     return df.distinct()
 
 

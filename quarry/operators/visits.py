@@ -24,11 +24,18 @@ STEP_SLOT_SECONDS = 60
 ORDER = ["ts", "file", "line_no"]
 
 
-def requests(log: DataFrame) -> DataFrame:
-    """Distinct records with a request time: file, line_no, ts, ip and page."""
+def requests(log: DataFrame, slot_seconds: int | None = None) -> DataFrame:
+    """Distinct records with a request time: file, line_no, ts, ip and page.
+
+    With ``slot_seconds`` they also have their time ``slot``, and those of a client and slot lie in
+    one partition and in order, so that steps which go through them need no shuffle or sort.
+    """
     timed = parse_lines(log).filter("is_record").select(
-        "file", "line_no", request_time("fields").alias("ts"), "ip", "page")
-    return distinct_lines(timed.filter(F.col("ts").isNotNull()))
+        "file", "line_no", request_time("fields").alias("ts"), "ip", "page").filter(F.col("ts").isNotNull())
+    if slot_seconds:
+        slotted = timed.withColumn("slot", _slot(slot_seconds)).repartition("ip", "slot")
+        return distinct_lines(slotted, Window.partitionBy("ip", "slot").orderBy(*ORDER, "page"))
+    return distinct_lines(timed)
 
 
 def _slot(seconds: int) -> Column:
@@ -70,20 +77,18 @@ def next_pages(log: DataFrame) -> DataFrame:
     Within a minute's requests of a client the next one is found by sorting them; the last one of
     a minute looks at the first request of the client's next minute with any.
     """
-    slotted = requests(log).withColumn("slot", _slot(STEP_SLOT_SECONDS))
     within = Window.partitionBy("ip", "slot").orderBy(*ORDER)
-    steps = slotted.select("ip", "slot", "ts", "page", F.lead("page").over(within).alias("next_page"),
-                           F.row_number().over(within).alias("place"))
+    steps = requests(log, STEP_SLOT_SECONDS).select(
+        "ip", "slot", "ts", "page", F.lead("page").over(within).alias("next_page"),
+        F.first("ts").over(within).alias("first_ts"), F.first("page").over(within).alias("first_page"))
     inner = steps.filter("next_page IS NOT NULL").select("page", "next_page")
 
-    ends = steps.filter("place = 1 OR next_page IS NULL").groupBy("ip", "slot").agg(
-        F.min_by(F.struct("ts", "page"), "place").alias("first"),
-        F.max_by(F.struct("ts", "page"), "place").alias("last"))
-    following = F.lead("first").over(Window.partitionBy("ip").orderBy("slot"))
-    outer = ends.select("last", following.alias("following")).select(
-        F.col("last.page").alias("page"),
-        F.when(_seconds_between(F.col("last.ts"), F.col("following.ts")) <= VISIT_GAP_SECONDS,
-               F.col("following.page")).otherwise("").alias("next_page"))
+    history = Window.partitionBy("ip").orderBy("slot")
+    outer = (steps.filter("next_page IS NULL")
+             .select("ts", "page", F.lead("first_ts").over(history).alias("following_ts"),
+                     F.lead("first_page").over(history).alias("following_page"))
+             .select("page", F.when(_seconds_between(F.col("ts"), F.col("following_ts")) <= VISIT_GAP_SECONDS,
+                                    F.col("following_page")).otherwise("").alias("next_page")))
 
     counts = inner.unionByName(outer).groupBy("page", "next_page").agg(F.count(F.lit(1)).alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("page")))

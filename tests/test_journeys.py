@@ -52,6 +52,15 @@ def test_one_client_with_most_requests(spark):
     assert steps[f"/{19_999 % 3}", ""] == 1 and sum(steps.values()) == 20_000 and len(steps) == 4
 
 
+def test_repeated_lines_are_no_steps(spark):
+    log = log_of(spark, [("2024-03-01 10:00:00", "a", "/1"), ("2024-03-01 10:00:00", "a", "/1"),
+                         ("2024-03-01 10:00:30", "a", "/2"), ("2024-03-01 10:05:00", "a", "/1")])
+    odd = spark.createDataFrame([("log", 20, None), ("log", None, "x"), ("log", 21, "")], log.schema)
+    steps = {tuple(r) for r in visits.next_pages(log.union(log).union(odd).union(log)).collect()}
+    assert steps == {("/1", "/1", 1, 1 / 3), ("/1", "/2", 1, 1 / 3), ("/2", "/1", 1, 1), ("/1", "", 1, 1 / 3)}
+    assert visits.next_pages(log.limit(0)).count() == 0
+
+
 def test_audience_counts_days_without_records(spark):
     log = log_of(spark, [("2024-03-01 10:00:00", "a", "/"), ("2024-03-02 10:00:00", "a", "/"),
                          ("2024-03-07 23:59:59", "b", "/"), ("2024-03-08 00:00:00", "b", "/"),

@@ -81,3 +81,9 @@ def test_web_log_is_scanned_once(spark, data_root):
     # Visitors are read back from the pairs of page and client, written in one pass over the log.
     visitors = final_plan(weblog.page_visitors(log))
     assert "FileScan" in visitors and "access_log" not in visitors
+
+
+def test_next_pages_drop_copies_without_a_shuffle_of_their_own(spark, data_root):
+    plan = physical_plan(visits.next_pages(read_table(spark, f"{data_root}/sf0.001", "access_log")))
+    dealt = {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)}
+    assert dealt == {"ip, slot", "ip", "page, next_page", "page"}
